@@ -89,17 +89,22 @@ def _java_quote(text: str) -> str:
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
+def literal_alternation(patterns: list[str]) -> str:
+    """A Java regex matching any of ``patterns`` as literal text."""
+    return "|".join(_java_quote(p) for p in patterns)
+
+
 def contains_any(col: Column, patterns: list[str]) -> Column:
-    """True when ``col`` contains any pattern as a plain substring (null when ``col`` is null)."""
+    """True when ``col`` contains any pattern as a plain substring (null when ``col`` is null).
+
+    One pre-compiled regex of quoted literals per rule set keeps the
+    expression small enough for whole-stage code generation.
+    """
     if not patterns:
         return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
-    if len(patterns) <= 64:
-        expr = None
-        for p in patterns:
-            term = col.contains(p)
-            expr = term if expr is None else (expr | term)
-        return expr
-    return col.rlike("|".join(_java_quote(p) for p in patterns))
+    if len(patterns) == 1:
+        return col.contains(patterns[0])
+    return col.rlike(literal_alternation(patterns))
 
 
 def first_label(col: Column, pairs: list[tuple[str, str | None]]) -> Column:

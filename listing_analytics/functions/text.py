@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .rules import contains_any
+from .rules import literal_alternation
 
 # Character classes kept by the cleaning step.  U+3131 to U+D797 is the span
 # the listing cleaner has always used: it admits CJK ideographs and leaves out
@@ -28,10 +28,17 @@ def strip_ws(col: Column) -> Column:
 
 
 def remove_words_containing(col: Column, patterns: list[str]) -> Column:
-    """Split on spaces, drop empty words and words containing a pattern, rejoin with one space."""
-    words = F.split(col, " ")
-    kept = F.filter(words, lambda w: (w != F.lit("")) & ~F.coalesce(contains_any(w, patterns), F.lit(False)))
-    return F.array_join(kept, " ")
+    """Drop space-separated words that contain any pattern; rejoin the rest with single spaces.
+
+    Equivalent to splitting on spaces, dropping empty words and matching
+    words, and joining with one space, but done with regular expressions so it
+    stays in generated code.  A match may only start at a word start (the
+    look-behind), which keeps the scan linear in the text length.
+    """
+    if patterns:
+        word = f"(?<![^ ])[^ ]*?(?:{literal_alternation(patterns)})[^ ]*"
+        col = F.regexp_replace(col, word, "")
+    return F.regexp_replace(F.regexp_replace(col, " {2,}", " "), "^ | $", "")
 
 
 def strip_tags(col: Column) -> Column:

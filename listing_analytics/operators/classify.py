@@ -30,7 +30,10 @@ def classify_brand(listings: DataFrame, rules: RuleBook) -> DataFrame:
 
 def model_of(title: Column, brand: Column, rules: RuleBook) -> Column:
     """Model label of the first pattern of the brand's model set found in the space-free title."""
-    squeezed = F.replace(title, F.lit(" "), F.lit(""))
+    return model_of_squeezed(F.replace(title, F.lit(" "), F.lit("")), brand, rules)
+
+
+def model_of_squeezed(squeezed: Column, brand: Column, rules: RuleBook) -> Column:
     expr = None
     for b in rules.brands:
         cond = brand == F.lit(b.label)
@@ -39,20 +42,40 @@ def model_of(title: Column, brand: Column, rules: RuleBook) -> Column:
     return F.lit(None).cast("string") if expr is None else expr
 
 
+def has_model(squeezed: Column, brand: Column, rules: RuleBook) -> Column:
+    """True when any pattern of the brand's model set occurs in the space-free title.
+
+    Equivalent to the label being non-null, but one regex per brand: this is
+    the form the optimizer pushes into the scan-side filter, so the long
+    ordered rule chain is evaluated once, in the projection only.
+    """
+    expr = None
+    for b in rules.brands:
+        term = (brand == F.lit(b.label)) & contains_any(squeezed, rules.patterns(b.model_set))
+        expr = term if expr is None else expr | term
+    return F.lit(False) if expr is None else F.coalesce(expr, F.lit(False))
+
+
+def _squeeze(title: Column) -> Column:
+    return F.replace(title, F.lit(" "), F.lit(""))
+
+
 def label_models(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add ``phone_model_name`` (null when no rule matches) to cleaned rows."""
-    return cleaned.withColumn("phone_model_name",
-                              model_of(F.col("product_title"), F.col("product_model"), rules))
+    """Add ``phone_model_name`` (null when no rule matches) and ``labelled`` (the row would be kept)."""
+    sq = cleaned.withColumn("_squeezed", _squeeze(F.col("product_title")))
+    ok = has_model(F.col("_squeezed"), F.col("product_model"), rules) & _required_present()
+    return (sq.withColumn("labelled", ok)
+            .withColumn("phone_model_name", model_of_squeezed(F.col("_squeezed"), F.col("product_model"), rules))
+            .drop("_squeezed"))
 
 
 LABELLED_COLUMNS = ["product_code", "product_domain", "product_title", "product_price",
                     "product_date", "phone_model_name"]
 
-_REQUIRED = ["product_code", "product_title", "product_price", "product_date", "phone_model_name"]
+_REQUIRED = ["product_code", "product_title", "product_price", "product_date"]
 
 
-def is_labelled() -> Column:
-    """True for rows that keep a model label and every column the labelled table needs."""
+def _required_present() -> Column:
     cond = None
     for c in _REQUIRED:
         term = F.col(c).isNotNull()
@@ -61,6 +84,15 @@ def is_labelled() -> Column:
 
 
 def classify_models(cleaned: DataFrame, rules: RuleBook, keep_columns: bool = False) -> DataFrame:
-    """Cleaned rows with a phone model; rows no rule names, or missing key fields, are dropped."""
-    out = label_models(cleaned, rules).where(is_labelled())
+    """Cleaned rows with a phone model; rows no rule names, or missing key fields, are dropped.
+
+    The label column is declared non-null (every kept row has one), so joins
+    and filters on it add no inferred null checks that would re-evaluate the
+    rule chain below the projection.
+    """
+    kept = (cleaned.where(_required_present())
+            .withColumn("_squeezed", _squeeze(F.col("product_title")))
+            .where(has_model(F.col("_squeezed"), F.col("product_model"), rules)))
+    label = F.coalesce(model_of_squeezed(F.col("_squeezed"), F.col("product_model"), rules), F.lit(""))
+    out = kept.withColumn("phone_model_name", label).drop("_squeezed")
     return out if keep_columns else out.select(*LABELLED_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import DOMAIN_HTML
 from ..functions.text import parse_ntz
-from ..operators.classify import LABELLED_COLUMNS, classify_brand, classify_models, is_labelled, label_models
+from ..operators.classify import LABELLED_COLUMNS, classify_brand, classify_models, label_models
 from ..operators.cleaning import CleaningParams, clean_listings, cleaning_rejects
 from ..operators.dedup import first_per_key
 from ..operators.quantiles import approx_price_bounds, median_summary, price_bounds, split_by_bounds, trim_outliers
@@ -128,10 +128,10 @@ def run_cleaning_rejects(spark: SparkSession, tables_dir: str, out_dir: str | No
 def run_rule_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows per brand and how many of them the model rules label."""
     inputs = Inputs(spark, tables_dir)
-    flagged = label_models(cleaned_rows(inputs), inputs.rules).withColumn("ok", is_labelled())
+    flagged = label_models(cleaned_rows(inputs), inputs.rules)
     return (flagged.groupBy("product_model")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.sum(F.col("ok").cast("long")).alias("n_labelled"))
+                 F.sum(F.col("labelled").cast("long")).alias("n_labelled"))
             .withColumn("n_unlabelled", F.col("n_rows") - F.col("n_labelled")))
 
 
