@@ -26,6 +26,8 @@ IPHONE_MODEL = "iphone_model"
 GALAXY_MODEL = "galaxy_model"
 STOP_TAG = "stop_tag"
 
+LABELLED_SETS = frozenset({TITLE_REPLACE, IPHONE_MODEL, GALAXY_MODEL})
+
 BRAND_APPLE = "아이폰"
 BRAND_SAMSUNG = "갤럭시"
 
@@ -62,11 +64,18 @@ class RuleBook:
 
     @staticmethod
     def from_rows(rows, brands: tuple[Brand, ...] = DEFAULT_BRANDS) -> "RuleBook":
-        """Build from ``(rule_set, priority, pattern, label)`` tuples; first copy of a priority wins."""
+        """Build from ``(rule_set, priority, pattern, label)`` tuples; first copy of a priority wins.
+
+        In sets whose rules produce a label (replacements and model names) a
+        rule without a label cannot do its job and is skipped, so the next
+        matching rule decides.
+        """
         grouped: dict[str, dict[int, tuple[str, str | None]]] = {}
         for rule_set, priority, pattern, label in rows:
             if rule_set is None or priority is None or pattern is None:
                 continue
+            if label is None and rule_set in LABELLED_SETS:
+                continue
             grouped.setdefault(rule_set, {}).setdefault(int(priority), (pattern, label))
         sets = {name: tuple(v for _, v in sorted(by_pri.items())) for name, by_pri in grouped.items()}
         return RuleBook(sets=sets, brands=brands)
