@@ -17,7 +17,8 @@ from ..functions.text import parse_ntz
 from ..operators.classify import LABELLED_COLUMNS, classify_brand, classify_models, label_models
 from ..operators.cleaning import CleaningParams, clean_listings, cleaning_rejects
 from ..operators.dedup import first_per_key
-from ..operators.quantiles import approx_price_bounds, median_summary, price_bounds, split_by_bounds, trim_outliers
+from ..operators.quantiles import (approx_price_bounds, exact_quantiles, median_summary, price_bounds,
+                                   quantiles_from_counts, split_by_bounds, trim_outliers, value_counts)
 from ..sources.tables import LISTING_COLUMNS, SnapshotTable, append, insert_new, read_or_empty
 from .context import Inputs, out_or_new
 
@@ -151,19 +152,25 @@ def run_weekly_model_price_trend(spark: SparkSession, tables_dir: str) -> DataFr
     """Median trimmed price per model and calendar week (weeks start on Monday)."""
     trimmed = _trimmed_for_report(spark, tables_dir)
     week = F.to_date(F.date_trunc("week", F.col("product_date")))
-    return (trimmed.where(F.col("product_date").isNotNull()).withColumn("week_start", week)
-            .groupBy("phone_model_name", "week_start")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.percentile(F.col("product_price").cast("double"), F.lit(0.5)).alias("median_price")))
+    dated = trimmed.where(F.col("product_date").isNotNull()).withColumn("week_start", week)
+    q = exact_quantiles(dated, ["phone_model_name", "week_start"], [0.5])
+    return q.select("phone_model_name", "week_start", "n_rows", F.col("q0").alias("median_price"))
 
 
 def run_domain_model_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median trimmed price of each model per marketplace, relative to the model's overall median."""
+    """Median trimmed price of each model per marketplace, relative to the model's overall median.
+
+    Both medians come from one table of price counts per (model, marketplace):
+    the overall one re-aggregates those counts per model instead of reading
+    the rows a second time.
+    """
     trimmed = _trimmed_for_report(spark, tables_dir)
-    median = F.percentile(F.col("product_price").cast("double"), F.lit(0.5))
-    per_domain = trimmed.groupBy("phone_model_name", "product_domain") \
-        .agg(F.count(F.lit(1)).alias("n_rows"), median.alias("median_price"))
-    overall = trimmed.groupBy("phone_model_name").agg(median.alias("model_median"))
+    counts = value_counts(trimmed, ["phone_model_name", "product_domain"])
+    per_domain = quantiles_from_counts(counts, ["phone_model_name", "product_domain"], [0.5]) \
+        .select("phone_model_name", "product_domain", "n_rows", F.col("q0").alias("median_price"))
+    model_counts = counts.groupBy("phone_model_name", "_v").agg(F.sum("_n").alias("_n"))
+    overall = quantiles_from_counts(model_counts, ["phone_model_name"], [0.5]) \
+        .select("phone_model_name", F.col("q0").alias("model_median"))
     return (per_domain.join(F.broadcast(overall), "phone_model_name")
             .withColumn("gap", F.col("median_price") / F.col("model_median") - F.lit(1.0))
             .select("phone_model_name", "product_domain", "n_rows", "median_price", "gap"))
