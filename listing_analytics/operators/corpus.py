@@ -1,11 +1,14 @@
 """Training-corpus operators: split, tokenise, tag, count, prune, encode and pad.
 
-Token arrays are never edited row by row in Python.  Texts are de-duplicated,
-exploded once into a ``(text, pos, token)`` table, joined to the lexicon,
-stopwords and vocabulary with ordinary joins, and regrouped by text with the
-positions restoring order.  Because tokens depend only on the text, the
-regrouped arrays join back to every row carrying that text, which keeps the
-result independent of partitioning and recomputation.
+Token arrays are never edited row by row in Python.  Each text is named by
+its SHA-256 (``text_id``), texts are de-duplicated by that name, exploded once
+into a ``(text_id, pos, token)`` table, joined to the lexicon, stopwords and
+vocabulary with ordinary joins, and regrouped by ``text_id`` with the positions
+restoring order.  The exploded table carries the 64-character name, never the
+text itself, so a long description does not repeat once per token.  Because
+tokens depend only on the text, the regrouped arrays join back to every row
+carrying that text, which keeps the result independent of partitioning and
+recomputation.
 """
 
 from __future__ import annotations
@@ -19,6 +22,14 @@ HANGUL = "\\x{1100}-\\x{11FF}\\x{3131}-\\x{318E}\\x{AC00}-\\x{D7A3}"
 TOKEN_PATTERN = f"[{HANGUL}]+|[a-z]+|[0-9]+"
 
 SPLIT_KEY = ["product_domain", "product_code"]
+TEXT_ID = "text_id"
+
+
+def with_text_id(rows: DataFrame) -> DataFrame:
+    """Add ``text_id``, the hex SHA-256 of ``text`` (null for a null text), unless it is there already."""
+    if TEXT_ID in rows.columns:
+        return rows
+    return rows.withColumn(TEXT_ID, F.sha2(F.col("text"), 256))
 
 
 def split_hash(seed: int, cols: list[str] = SPLIT_KEY) -> Column:
@@ -58,30 +69,42 @@ def script_tag(token: Column) -> Column:
 
 
 def exploded_lemmas(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(text, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them."""
-    ex = texts.select("text").distinct().select("text", F.posexplode(raw_tokens(F.col("text"))).alias("pos", "raw"))
+    """``(text_id, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them."""
+    distinct = with_text_id(texts).where(F.col(TEXT_ID).isNotNull()).select(TEXT_ID, "text") \
+        .dropDuplicates([TEXT_ID])
+    ex = distinct.select(TEXT_ID, F.posexplode(raw_tokens(F.col("text"))).alias("pos", "raw"))
     lem = lemma_table(lexicon)
     return (ex.join(lem, ex["raw"] == lem["surface"], "left")
-            .select("text", "pos", F.coalesce(F.col("lemma"), F.col("raw")).alias("token")))
+            .select(TEXT_ID, "pos", F.coalesce(F.col("lemma"), F.col("raw")).alias("token")))
 
 
 def regroup(exploded: DataFrame, value: str, alias: str) -> DataFrame:
-    """Per text, ``value`` of its exploded rows as an array in ``pos`` order."""
-    return (exploded.groupBy("text")
+    """Per text, ``value`` of its exploded rows as an array in ``pos`` order.
+
+    One group holds the tokens of one text, so its size is bounded by the
+    longest text, whatever the number of rows.
+    """
+    return (exploded.groupBy(TEXT_ID)
             .agg(F.array_sort(F.collect_list(F.struct("pos", value))).alias("_a"))
-            .select("text", F.transform("_a", lambda s: s[value]).alias(alias)))
+            .select(TEXT_ID, F.transform("_a", lambda s: s[value]).alias(alias)))
 
 
 def attach_by_text(rows: DataFrame, per_text: DataFrame, alias: str, element: str) -> DataFrame:
     """Join a per-text array back to the rows; texts with no tokens get an empty array."""
     empty = F.array().cast(f"array<{element}>")
-    return rows.join(per_text, "text", "left").withColumn(alias, F.coalesce(F.col(alias), empty))
+    return with_text_id(rows).join(per_text, TEXT_ID, "left").withColumn(alias, F.coalesce(F.col(alias), empty))
 
 
 def weighted_counts(exploded: DataFrame, rows: DataFrame, split: str = "train") -> DataFrame:
-    """Occurrences of each token over rows of ``split`` (a text on two rows counts twice)."""
-    weights = rows.where(F.col("split") == F.lit(split)).groupBy("text").agg(F.count(F.lit(1)).alias("w"))
-    return (exploded.join(weights, "text").groupBy("token")
+    """Occurrences of each token over rows of ``split`` (a text on two rows counts twice).
+
+    Row weights per text are one row per distinct text; the token counts are
+    aggregated partially before the shuffle, so a frequent token is summed
+    map-side rather than in one task.
+    """
+    weights = with_text_id(rows).where(F.col("split") == F.lit(split)) \
+        .groupBy(TEXT_ID).agg(F.count(F.lit(1)).alias("w"))
+    return (exploded.join(weights, TEXT_ID).groupBy("token")
             .agg(F.sum("w").alias("count")))
 
 
@@ -132,4 +155,4 @@ def encode(kept: DataFrame, vocab: DataFrame) -> DataFrame:
     """
     v = F.broadcast(vocab.select(F.col("token").alias("_t"), "id"))
     return (kept.join(v, kept["token"] == v["_t"], "left")
-            .select("text", "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")))
+            .select(TEXT_ID, "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")))

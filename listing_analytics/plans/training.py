@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ..functions.rules import STOP_TAG
 from ..functions.text import concat_text
 from ..operators import corpus as K
+from ..operators.classify import classify_models
 from ..operators.quantiles import price_bounds, trim_outliers
 from ..sources.tables import SnapshotTable
 from .context import Inputs, out_or_new
-from .prices import cleaned_rows, labelled_rows
+from .prices import cleaned_rows
 
 KEY = ["product_domain", "product_code"]
 DATASET_COLUMNS = ["product_domain", "product_code", "split", "ids", "product_price"]
@@ -34,35 +35,55 @@ class TrainingParams:
     length: int = 150
 
 
-def training_pairs(inputs: Inputs) -> DataFrame:
-    """Trimmed rows joined on (domain, code) to distinct cleaned descriptions; text is title + description."""
-    labelled = labelled_rows(inputs)
+def training_pairs(inputs: Inputs, cleaned: DataFrame | None = None) -> DataFrame:
+    """Trimmed rows joined on (domain, code) to distinct cleaned descriptions; text is title + description.
+
+    ``cleaned`` may be a stored copy of the cleaned listings; the labelled,
+    trimmed and description sides are then all derived from it.
+    """
+    cleaned = cleaned_rows(inputs) if cleaned is None else cleaned
+    labelled = classify_models(cleaned, inputs.rules)
     trimmed = trim_outliers(labelled, price_bounds(labelled))
-    infos = cleaned_rows(inputs).select(*KEY, "product_info").distinct()
+    infos = cleaned.select(*KEY, "product_info").distinct()
     return (trimmed.join(infos, KEY)
             .select("product_domain", "product_code", "product_title", "product_info",
                     concat_text(F.col("product_title"), F.col("product_info")).alias("text"),
                     "product_price"))
 
 
-def split_pairs(inputs: Inputs, params: TrainingParams = TrainingParams()) -> DataFrame:
-    return K.train_test_split(training_pairs(inputs), params.seed, params.test_share)
+def split_pairs(inputs: Inputs, params: TrainingParams = TrainingParams(),
+                cleaned: DataFrame | None = None) -> DataFrame:
+    return K.train_test_split(training_pairs(inputs, cleaned), params.seed, params.test_share)
 
 
 class Corpus:
-    """The pieces of one training-set build, sharing one exploded token table."""
+    """The pieces of one training-set build, sharing one exploded token table.
+
+    Without ``stage`` every piece is a lazy plan (used by the single-step
+    queries).  With a ``stage`` folder, the pieces that later steps read again
+    (split pairs, exploded tokens, stopwords, vocabulary) are written there
+    once and read back, so the cleaning and labelling plan runs once per build
+    and lineage stays short if an executor is lost.
+    """
 
-    def __init__(self, inputs: Inputs, params: TrainingParams = TrainingParams(), checkpoint: str | None = None):
+    def __init__(self, inputs: Inputs, params: TrainingParams = TrainingParams(), stage: str | None = None):
         self.inputs = inputs
         self.params = params
-        self.rows = split_pairs(inputs, params)
-        lexicon = inputs.table("morph_lexicon")
-        exploded = K.exploded_lemmas(self.rows, lexicon)
-        if checkpoint:
-            exploded.write.mode("errorifexists").parquet(checkpoint)
-            exploded = inputs.spark.read.parquet(checkpoint)
-        self.exploded = exploded
-        self.lexicon = lexicon
+        self.stage = stage
+        self.lexicon = inputs.table("morph_lexicon")
+        cleaned = self._kept_as("cleaned", lambda: cleaned_rows(inputs)) if stage else None
+        self.rows = self._kept_as("pairs", lambda: K.with_text_id(split_pairs(inputs, params, cleaned)))
+        self.exploded = self._kept_as("exploded", lambda: K.exploded_lemmas(self.rows, self.lexicon))
+        self._stopwords: DataFrame | None = None
+        self._vocabulary: DataFrame | None = None
+
+    def _kept_as(self, name: str, build) -> DataFrame:
+        df = build()
+        if not self.stage:
+            return df
+        path = f"{self.stage}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.inputs.spark.read.parquet(path)
 
     def tokens(self) -> DataFrame:
         per_text = K.regroup(self.exploded, "token", "tokens")
@@ -76,8 +97,10 @@ class Corpus:
         return K.weighted_counts(self.exploded, self.rows, "train")
 
     def stopwords(self) -> DataFrame:
-        return K.stopwords(self.tag_counts(), self.token_counts(), self.inputs.rules.patterns(STOP_TAG),
-                           self.params.rare_max)
+        if self._stopwords is None:
+            self._stopwords = self._kept_as("stopwords", lambda: K.stopwords(
+                self.tag_counts(), self.token_counts(), self.inputs.rules.patterns(STOP_TAG), self.params.rare_max))
+        return self._stopwords
 
     def kept(self) -> DataFrame:
         stop = self.stopwords().select(F.col("token").alias("_s"))
@@ -90,10 +113,13 @@ class Corpus:
                 .select("product_domain", "product_code", "split", "tokens", "clean_text", "product_price"))
 
     def vocabulary(self) -> DataFrame:
-        return K.vocabulary(K.weighted_counts(self.kept(), self.rows, "train"), self.params.vocab_cap)
+        if self._vocabulary is None:
+            self._vocabulary = self._kept_as("vocabulary", lambda: K.vocabulary(
+                K.weighted_counts(self.kept(), self.rows, "train"), self.params.vocab_cap))
+        return self._vocabulary
 
-    def dataset(self, vocab: DataFrame | None = None) -> DataFrame:
-        encoded = K.encode(self.kept(), self.vocabulary() if vocab is None else vocab)
+    def dataset(self) -> DataFrame:
+        encoded = K.encode(self.kept(), self.vocabulary())
         per_text = K.regroup(encoded, "id", "ids")
         return (K.attach_by_text(self.rows, per_text, "ids", "int")
                 .withColumn("ids", K.pad_left(F.col("ids"), self.params.length))
@@ -157,12 +183,10 @@ def export_training_set(spark: SparkSession, tables_dir: str, out: str,
     version = snap.current_path()
     n = int(version.rsplit("=", 1)[1]) + 1 if version else 1
     stage = f"{out}/training_set_build/v={n:08d}"
-    corpus = Corpus(Inputs(spark, tables_dir), params, checkpoint=f"{stage}/exploded")
+    corpus = Corpus(Inputs(spark, tables_dir), params, stage=stage)
     corpus.token_counts().write.mode("errorifexists").parquet(f"{stage}/token_counts")
-    corpus.stopwords().write.mode("errorifexists").parquet(f"{stage}/stopwords")
-    corpus.vocabulary().write.mode("errorifexists").parquet(f"{stage}/vocabulary")
-    vocab = spark.read.parquet(f"{stage}/vocabulary")
-    dataset_path = snap.write(corpus.dataset(vocab), partition_by=["split"])
+    corpus.vocabulary()
+    dataset_path = snap.write(corpus.dataset(), partition_by=["split"])
     data = spark.read.parquet(dataset_path)
     labels = data.select("product_domain", "product_code", "split", "product_price")
     labels.write.mode("errorifexists").partitionBy("split").parquet(f"{stage}/labels")

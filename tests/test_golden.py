@@ -205,7 +205,7 @@ def test_tokens_stopwords_vocabulary_padding(spark):
     vocab = K.vocabulary(counts.where("token in ('a','b','c')"), cap=4)
     assert {r.token: r.id for r in vocab.collect()} == {"a": 2, "b": 3}
     seq = spark.createDataFrame([("t", 0, "a"), ("t", 1, "b"), ("t", 2, "c"), ("t", 3, "z")],
-                                "text string, pos int, token string")
+                                "text_id string, pos int, token string")
     ids = K.regroup(K.encode(seq, vocab), "id", "ids").collect()[0].ids
     assert ids == [2, 3, 1, 1]
 
