@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import join_lookup
+
 # Token pattern: maximal runs of Hangul (jamo, compatibility jamo, syllables),
 # of Latin a-z, or of digits, read from lower-cased text.
 HANGUL = "\\x{1100}-\\x{11FF}\\x{3131}-\\x{318E}\\x{AC00}-\\x{D7A3}"
@@ -150,9 +152,9 @@ def pad_left(ids: Column, length: int) -> Column:
 def encode(kept: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per-token ids: vocabulary id, or 1 for unknown tokens.
 
-    The vocabulary has at most ``cap - 2`` rows by construction, so it is
-    broadcast.
+    The vocabulary has at most ``cap - 2`` rows, so with the default cap it
+    is broadcast; see :func:`join_lookup`.
     """
-    v = F.broadcast(vocab.select(F.col("token").alias("_t"), "id"))
-    return (kept.join(v, kept["token"] == v["_t"], "left")
+    v = vocab.select(F.col("token"), F.col("id"))
+    return (join_lookup(kept, v, "token", "left")
             .select(TEXT_ID, "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")))

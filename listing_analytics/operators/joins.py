@@ -1,0 +1,26 @@
+"""Joining a derived lookup table (bounds, totals, a vocabulary) back to the rows it came from."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+"""Largest lookup table, in rows, that is copied to every executor instead of shuffled."""
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``lookup`` to ``rows``, broadcasting it only when its row count is proven small.
+
+    The lookup is checkpointed to the session's checkpoint folder first, so it
+    is computed once, counting it is cheap and the join reads the same copy.
+    Up to ``max_broadcast_rows`` rows it is broadcast (no shuffle of
+    ``rows``); above that, the join falls back to a shuffle join, which adaptive
+    execution can still split when a key is skewed.
+    """
+    lookup = lookup.checkpoint(eager=True)
+    small = lookup.count() <= max_broadcast_rows
+    return rows.join(F.broadcast(lookup) if small else lookup, on, how)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import join_lookup
+
 GROUP = "phone_model_name"
 VALUE = "product_price"
 
@@ -76,7 +78,7 @@ def price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
     """Exact interpolated quantiles per group, rounded to ``decimals``.
 
     The result has one row per group; groups are model labels from the rule
-    table, so it stays small enough to broadcast back to the rows.
+    table, so it is small enough to be broadcast back to the rows.
     """
     q = exact_quantiles(rows, [group], [lower_q, upper_q], value)
     return q.select(group, "n_rows",
@@ -89,15 +91,16 @@ def approx_price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
                         accuracy: int = 10_000, decimals: int = 4) -> DataFrame:
     """Quantile sketches for large groups, exact quantiles for groups under ``exact_below`` rows.
 
-    Group sizes are counted first (one small row per group, broadcast back);
+    Group sizes are counted first (one small row per group, joined back);
     then one aggregation feeds each row either to the exact buffer (small
-    groups, at most ``exact_below`` values) or to the fixed-size sketch.
+    groups, at most ``exact_below`` values) or to the fixed-size sketch, so no
+    buffer grows with the data.
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n_rows"))
     v = F.col(value).cast("double")
     small = F.col("n_rows") < F.lit(exact_below)
     qs = F.array(F.lit(lower_q), F.lit(upper_q))
-    agg = (rows.join(F.broadcast(sizes), group)
+    agg = (join_lookup(rows, sizes, group)
            .groupBy(group)
            .agg(F.first("n_rows").alias("n_rows"),
                 F.percentile(F.when(small, v), qs).alias("exact"),
@@ -111,18 +114,18 @@ def approx_price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
 def split_by_bounds(rows: DataFrame, bounds: DataFrame, group: str = GROUP, value: str = VALUE) -> DataFrame:
     """Attach each row's group bounds and a ``side``: null inside (inclusive), 'low' or 'high' outside.
 
-    ``bounds`` has one row per group, and groups are model labels taken from
-    the rule table, so it is bounded by the rule count and safe to broadcast.
+    ``bounds`` has one row per group (model labels come from the rule table),
+    so it is normally broadcast; see :func:`join_lookup`.
     """
     v = F.col(value).cast("double")
     side = F.when(v < F.col("lower"), F.lit("low")).when(v > F.col("upper"), F.lit("high"))
-    return rows.join(F.broadcast(bounds.select(group, "lower", "upper")), group).withColumn("side", side)
+    return join_lookup(rows, bounds.select(group, "lower", "upper"), group).withColumn("side", side)
 
 
 def trim_outliers(rows: DataFrame, bounds: DataFrame, group: str = GROUP, value: str = VALUE) -> DataFrame:
     """Rows priced within their group's bounds, both inclusive; columns unchanged."""
     v = F.col(value).cast("double")
-    kept = rows.join(F.broadcast(bounds.select(group, "lower", "upper")), group) \
+    kept = join_lookup(rows, bounds.select(group, "lower", "upper"), group) \
         .where((v >= F.col("lower")) & (v <= F.col("upper")))
     return kept.select(*rows.columns)
 

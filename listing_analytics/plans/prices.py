@@ -17,6 +17,7 @@ from ..functions.text import parse_ntz
 from ..operators.classify import LABELLED_COLUMNS, classify_brand, classify_models, label_models
 from ..operators.cleaning import CleaningParams, clean_listings, cleaning_rejects
 from ..operators.dedup import first_per_key
+from ..operators.joins import join_lookup
 from ..operators.quantiles import (approx_price_bounds, exact_quantiles, median_summary, price_bounds,
                                    quantiles_from_counts, split_by_bounds, trim_outliers, value_counts)
 from ..sources.tables import LISTING_COLUMNS, SnapshotTable, append, insert_new, read_or_empty
@@ -171,7 +172,7 @@ def run_domain_model_price_gap(spark: SparkSession, tables_dir: str) -> DataFram
     model_counts = counts.groupBy("phone_model_name", "_v").agg(F.sum("_n").alias("_n"))
     overall = quantiles_from_counts(model_counts, ["phone_model_name"], [0.5]) \
         .select("phone_model_name", F.col("q0").alias("model_median"))
-    return (per_domain.join(F.broadcast(overall), "phone_model_name")
+    return (join_lookup(per_domain, overall, "phone_model_name")
             .withColumn("gap", F.col("median_price") / F.col("model_median") - F.lit(1.0))
             .select("phone_model_name", "product_domain", "n_rows", "median_price", "gap"))
 
