@@ -98,8 +98,13 @@ def run_trim_model_prices(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def _trimmed_for_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trimmed rows as one lazy plan (reports do not write the trimmed table)."""
-    labelled = labelled_rows(Inputs(spark, tables_dir))
+    """Trimmed rows for the reports, which do not replace the trimmed table.
+
+    The labelled rows (six narrow columns) are written once to a new run
+    folder under the work folder: the bounds and the trimming both read that
+    copy, so the listings are cleaned and labelled in one pass, not two.
+    """
+    labelled = _labelled_checkpoint(spark, Inputs(spark, tables_dir), out_or_new(spark, None, "price_reports"))
     return trim_outliers(labelled, price_bounds(labelled))
 
 

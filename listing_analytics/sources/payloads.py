@@ -28,6 +28,18 @@ def pages_of(pages: DataFrame, source: str, kind: str) -> DataFrame:
     return pages.where((F.col("source") == F.lit(source)) & (F.col("kind") == F.lit(kind)))
 
 
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` for which ``cond`` holds, evaluated on ``df``'s computed columns.
+
+    A plain ``where`` would be pushed below the projection that computes the
+    columns, and each parse or regular expression it mentions would run twice
+    per payload.  Exploding a one-element array (none when ``cond`` fails)
+    keeps the projection below it, so every payload is parsed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.explode(F.when(cond, F.array(row))).alias("_r")).select("_r.*")
+
+
 # ---------------------------------------------------------------- JSON helpers
 
 def _v(expr: str) -> Column:
@@ -91,7 +103,7 @@ def json_listing_details(pages: DataFrame) -> DataFrame:
 
 
 def json_details_of(pages: DataFrame) -> DataFrame:
-    p = _parsed(pages).where(F.col("_v").isNotNull())
+    p = rows_where(_parsed(pages), F.col("_v").isNotNull())
     ii = "$.item_info"
     epoch = F.when(_is_number("_v", f"{ii}.update_time"),
                    F.floor(_get("_v", f"{ii}.update_time", "double")).cast("bigint"))
@@ -184,10 +196,15 @@ def _attr(tag: Column, name: str) -> Column:
 
 
 def meta_content(html: Column, name: str) -> Column:
-    """Entity-decoded ``content`` of the first ``meta`` tag with the given ``name``, in any attribute order."""
-    metas = F.regexp_extract_all(html, F.lit("<meta\\b[^>]*>"), F.lit(0))
-    named = F.filter(metas, lambda t: _attr(t, "name") == F.lit(name))
-    first = F.get(named, 0)
+    """Entity-decoded ``content`` of the first ``meta`` tag with the given ``name``, in any attribute order.
+
+    One regular expression finds the first ``meta`` tag whose first ``name``
+    attribute is ``name`` (the tempered prefix stops at the first ``name=``),
+    so the whole extraction stays in generated code.
+    """
+    quoted = "\\Q" + name + "\\E"
+    tag = "(?s)<meta\\b(?:(?!\\sname\\s*=)[^>])*\\sname\\s*=\\s*[\"']" + quoted + "[\"'][^>]*>"
+    first = F.when(html.rlike(tag), F.regexp_extract(html, tag, 0))
     return decode_entities(_attr(first, "content"))
 
 
@@ -221,33 +238,44 @@ CATEGORY_RUN = "\n          \n           "
 
 
 def html_details_of(pages: DataFrame) -> DataFrame:
-    """Twelve-field raw rows of HTML detail pages; a page missing any field gives no row."""
+    """Twelve-field raw rows of HTML detail pages; a page missing any field gives no row.
+
+    Each element is extracted once, in one projection; fields are derived
+    from those strings in a second projection, and :func:`rows_where` keeps
+    complete rows without running the expressions again.
+    """
     body = F.col("body")
-    category_text = F.replace(strip_ws(element_text(body, "article-category")), F.lit(CATEGORY_RUN), F.lit(""))
-    parts = F.split(category_text, " ∙ ")
-    counts = F.split(element_text(body, "article-counts"), "∙")
+    raw = pages.select(
+        "payload_id", "product_code", "fetched_at",
+        element_text(body, "article-title").alias("_title"),
+        element_text(body, "article-price").alias("_price"),
+        F.split(F.replace(strip_ws(element_text(body, "article-category")), F.lit(CATEGORY_RUN), F.lit("")),
+                " ∙ ").alias("_category"),
+        first_child_p_text(body, "article-detail").alias("_detail"),
+        F.split(element_text(body, "article-counts"), "∙").alias("_counts"),
+        element_text(body, "region-name").alias("_region"),
+        meta_content(body, "product:availability").alias("_availability"))
 
     def count_at(i: int) -> Column:
-        return parse_int(F.get(F.split(strip_ws(F.get(counts, i)), " "), 1))
+        return parse_int(F.get(F.split(strip_ws(F.get(F.col("_counts"), i)), " "), 1))
 
-    availability = meta_content(body, "product:availability")
-    out = pages.select(
+    out = raw.select(
         "payload_id",
         F.col("product_code").alias("store_code"),
-        element_text(body, "article-title").alias("title"),
-        parse_price(element_text(body, "article-price")).alias("price"),
-        F.get(parts, 0).alias("category"),
+        F.col("_title").alias("title"),
+        parse_price(F.col("_price")).alias("price"),
+        F.get(F.col("_category"), 0).alias("category"),
         format_crawl_time(F.col("fetched_at")).alias("crawl_time"),
-        F.get(parts, 1).alias("elapsed_time"),
-        F.replace(first_child_p_text(body, "article-detail"), F.lit("\n"), F.lit("")).alias("content"),
+        F.get(F.col("_category"), 1).alias("elapsed_time"),
+        F.replace(F.col("_detail"), F.lit("\n"), F.lit("")).alias("content"),
         count_at(0).alias("like_count"), count_at(1).alias("chat_count"), count_at(2).alias("view_count"),
-        element_text(body, "region-name").alias("location"),
-        (availability == F.lit("oos")).alias("product_state"))
+        F.col("_region").alias("location"),
+        (F.col("_availability") == F.lit("oos")).alias("product_state"))
     complete = None
     for c in ["store_code"] + HTML_DETAIL_COLUMNS[1:]:
         term = F.col(c).isNotNull()
         complete = term if complete is None else complete & term
-    return out.where(complete)
+    return rows_where(out, complete)
 
 
 def html_listing_details(pages: DataFrame) -> DataFrame:
@@ -259,8 +287,8 @@ def html_meta_description(pages: DataFrame) -> DataFrame:
     """Feed listing descriptions from the ``description`` meta tag in the head of description pages."""
     desc = pages_of(pages, DOMAIN_FEED, "description")
     info = feed_whitespace(meta_content(head_of(F.col("body")), "description"))
-    return desc.select("payload_id", "product_code", info.alias("product_info")) \
-        .where(F.col("product_info").isNotNull())
+    return rows_where(desc.select("payload_id", "product_code", info.alias("product_info")),
+                      F.col("product_info").isNotNull())
 
 
 # ---------------------------------------------------------------- quarantine
