@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import DOMAIN_HTML
 from ..functions.text import parse_ntz
 from ..operators.classify import LABELLED_COLUMNS, classify_brand, classify_models, label_models
-from ..operators.cleaning import CleaningParams, clean_listings, cleaning_rejects
+from ..operators.cleaning import CLEANED_COLUMNS, CleaningParams, clean_listings, cleaning_rejects
 from ..operators.dedup import first_per_key
 from ..operators.joins import join_lookup
 from ..operators.quantiles import (approx_price_bounds, exact_quantiles, median_summary, price_bounds,
@@ -41,12 +41,18 @@ def _insert_by_key(spark: SparkSession, rows: DataFrame, table_dir: str, order:
     append(new, table_dir)
 
 
+def _staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` once and read them back, so the insert and the caller share one computation."""
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_clean_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned listings (repeats kept); new keys are inserted into the cleaned table."""
     out = out_or_new(spark, out_dir, "clean_listings")
-    cleaned = cleaned_rows(Inputs(spark, tables_dir))
+    cleaned = _staged(spark, cleaned_rows(Inputs(spark, tables_dir)), f"{out}/run_rows")
     _insert_by_key(spark, cleaned, f"{out}/cleaned", ["product_date"])
-    return cleaned
+    return cleaned.select(*CLEANED_COLUMNS)
 
 
 def run_classify_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +64,9 @@ def run_classify_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_classify_listing_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned listings with a phone model name; new keys are inserted into the labelled table."""
     out = out_or_new(spark, out_dir, "classify_listing_models")
-    labelled = labelled_rows(Inputs(spark, tables_dir))
+    labelled = _staged(spark, labelled_rows(Inputs(spark, tables_dir)), f"{out}/run_rows")
     _insert_by_key(spark, labelled, f"{out}/labelled", ["product_date"])
-    return labelled
+    return labelled.select(*LABELLED_COLUMNS)
 
 
 def _labelled_checkpoint(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
