@@ -247,3 +247,38 @@ SELECT f.product_code, f.product_title, f.product_price, f.product_info, f.produ
             ELSE f.product_state END AS product_state,
        f.product_location
 FROM feed_products f"""
+
+RECENT_FEED_LISTINGS = f"""
+SELECT {LISTING_COLS} FROM (
+  SELECT product_code, '중고나라' AS product_domain, product_title, product_price, product_info, product_date,
+         CASE product_state WHEN '판매완료' THEN true WHEN '판매중' THEN false END AS product_state, product_location
+  FROM feed_products WHERE product_date > {AS_OF} - INTERVAL 4 DAY) r
+WHERE product_state IS NOT NULL AND product_code IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY product_date, product_title, product_price, product_info,
+                                                               product_location, product_state) = 1"""
+
+UPSERTED_CANONICAL_LISTINGS = f"""
+WITH added AS (
+  SELECT * FROM ({CONFORMED_JSON_SOURCE})
+  UNION ALL SELECT * FROM ({CONFORMED_HTML_SOURCE})
+  UNION ALL SELECT * FROM ({RECENT_FEED_LISTINGS}))
+SELECT {LISTING_COLS} FROM listing_master
+UNION ALL
+SELECT {LISTING_COLS} FROM added a
+WHERE NOT EXISTS (SELECT 1 FROM listing_master m WHERE m.product_domain = a.product_domain
+                  AND m.product_code = a.product_code)"""
+
+CONFORMED_FEED_LISTINGS = f"""
+WITH stored AS (SELECT {LISTING_COLS} FROM listing_master WHERE product_domain = '중고나라'),
+rows AS (
+  SELECT * FROM stored
+  UNION ALL
+  SELECT * FROM ({RECENT_FEED_LISTINGS}) r
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.product_code = r.product_code)),
+sold AS (SELECT DISTINCT product_code FROM feed_products
+         WHERE product_state = '판매완료' AND product_date > {AS_OF} - INTERVAL 21 DAY)
+SELECT product_code, product_domain, product_title, product_price, product_info, product_date,
+       CASE WHEN product_state = false AND product_date > {AS_OF} - INTERVAL 21 DAY
+             AND product_code IN (SELECT product_code FROM sold) THEN true ELSE product_state END AS product_state,
+       product_location
+FROM rows"""

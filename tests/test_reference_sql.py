@@ -32,6 +32,8 @@ CASES = [
     ("json_sold_feed_ids", ingest.run_json_sold_feed_ids, R.SOLD_FEED_IDS),
     ("sold_transitions", ingest.run_sold_transitions, R.SOLD_TRANSITIONS),
     ("update_feed_sold_state", ingest.run_update_feed_sold_state, R.UPDATED_FEED_SOLD_STATE),
+    ("upsert_canonical_listings", ingest.run_upsert_canonical_listings, R.UPSERTED_CANONICAL_LISTINGS),
+    ("conform_feed_source", ingest.run_conform_feed_source, R.CONFORMED_FEED_LISTINGS),
 ]
 
 
