@@ -291,3 +291,63 @@ def run_approx_distinct_listings_per_day(spark: SparkSession, tables_dir: str) -
     lm = Inputs(spark, tables_dir).table("listing_master").where(F.col("product_date").isNotNull())
     return (lm.groupBy("product_domain", F.to_date("product_date").alias("day"))
             .agg(F.approx_count_distinct("product_code", 0.01).cast("double").alias("approx_listings")))
+
+
+# ---------------------------------------------------------------- source quality reports
+
+def run_feed_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed products read more than once with different prices: how far the price moved and whether it sold.
+
+    Re-reads carry no read time, so the report is order-free: per product
+    code, the number of reads, of distinct prices, the highest and lowest
+    price, the drop from highest to lowest as a share of the highest, and
+    whether any read shows it sold.  One partial aggregation per code; a code
+    read very often is reduced map-side.
+    """
+    feed = Inputs(spark, tables_dir).table("feed_products").where(F.col("product_price").isNotNull())
+    per_code = feed.groupBy("product_code").agg(
+        F.count(F.lit(1)).alias("n_reads"),
+        F.count_distinct("product_price").alias("n_prices"),
+        F.max("product_price").alias("max_price"),
+        F.min("product_price").alias("min_price"),
+        F.max(F.coalesce(F.col("product_state") == F.lit(P.SOLD_LABEL), F.lit(False))).alias("sold"))
+    drop = F.when(F.col("max_price") > 0,
+                  (F.col("max_price") - F.col("min_price")).cast("double") / F.col("max_price").cast("double"))
+    return (per_code.where(F.col("n_prices") > 1)
+            .select("product_code", "n_reads", "n_prices", "max_price", "min_price", drop.alias("drop_share"), "sold"))
+
+
+def run_seller_listing_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct listings and sold listings per feed seller, with the seller's share of all rows.
+
+    Sellers are aggregated partially before the shuffle (one dealer may hold a
+    large share of the rows); the table total is one scalar.
+    """
+    feed = Inputs(spark, tables_dir).table("feed_products")
+    per_code = feed.groupBy("product_store_code", "product_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.coalesce(F.col("product_state") == F.lit(P.SOLD_LABEL), F.lit(False))).alias("sold"))
+    per_seller = per_code.groupBy("product_store_code").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_listings"),
+        F.sum(F.col("sold").cast("long")).alias("n_sold"))
+    total = feed.count()
+    share = F.col("n_rows").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return per_seller.select("product_store_code", "n_rows", "n_listings", "n_sold", share.alias("row_share"))
+
+
+UNIT_LOSS_BELOW = 1000
+"""HTML-source prices under this many won are read as having lost the ten-thousand (만) unit."""
+
+
+def run_html_price_unit_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTML-source rows whose price looks like a count of ten-thousands (``35만원`` stored as 35).
+
+    The extraction keeps such prices as they are; this quarantine report lists
+    them with the price they would have with the unit applied.
+    """
+    raw = Inputs(spark, tables_dir).table("html_listings_raw")
+    price = F.col("price")
+    return (raw.where((price > 0) & (price < F.lit(UNIT_LOSS_BELOW)))
+            .select("store_code", "title", "price", (price * F.lit(10_000)).alias("implied_price"),
+                    "crawl_time", "product_state"))

@@ -282,3 +282,24 @@ SELECT product_code, product_domain, product_title, product_price, product_info,
              AND product_code IN (SELECT product_code FROM sold) THEN true ELSE product_state END AS product_state,
        product_location
 FROM rows"""
+
+FEED_PRICE_REVISIONS = """
+SELECT product_code, count(*) AS n_reads, count(DISTINCT product_price) AS n_prices, max(product_price) AS max_price,
+       min(product_price) AS min_price,
+       CASE WHEN max(product_price) > 0
+            THEN (max(product_price) - min(product_price)) / max(product_price)::DOUBLE END AS drop_share,
+       bool_or(coalesce(product_state = '판매완료', false)) AS sold
+FROM feed_products WHERE product_price IS NOT NULL
+GROUP BY product_code HAVING count(DISTINCT product_price) > 1"""
+
+SELLER_LISTING_SHARE = """
+SELECT product_store_code, count(*) AS n_rows, count(DISTINCT product_code) + max(CASE WHEN product_code IS NULL
+       THEN 1 ELSE 0 END) AS n_listings,
+       count(DISTINCT CASE WHEN product_state = '판매완료' THEN product_code END)
+         + max(CASE WHEN product_code IS NULL AND product_state = '판매완료' THEN 1 ELSE 0 END) AS n_sold,
+       count(*) / (SELECT count(*) FROM feed_products)::DOUBLE AS row_share
+FROM feed_products GROUP BY product_store_code"""
+
+HTML_PRICE_UNIT_SUSPECTS = """
+SELECT store_code, title, price, price * 10000 AS implied_price, crawl_time, product_state
+FROM html_listings_raw WHERE price > 0 AND price < 1000"""

@@ -34,6 +34,9 @@ CASES = [
     ("update_feed_sold_state", ingest.run_update_feed_sold_state, R.UPDATED_FEED_SOLD_STATE),
     ("upsert_canonical_listings", ingest.run_upsert_canonical_listings, R.UPSERTED_CANONICAL_LISTINGS),
     ("conform_feed_source", ingest.run_conform_feed_source, R.CONFORMED_FEED_LISTINGS),
+    ("feed_price_revisions", ingest.run_feed_price_revisions, R.FEED_PRICE_REVISIONS),
+    ("seller_listing_share", ingest.run_seller_listing_share, R.SELLER_LISTING_SHARE),
+    ("html_price_unit_suspects", ingest.run_html_price_unit_suspects, R.HTML_PRICE_UNIT_SUSPECTS),
 ]
 
 
