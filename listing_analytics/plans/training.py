@@ -17,6 +17,7 @@ from ..functions.rules import STOP_TAG
 from ..functions.text import concat_text
 from ..operators import corpus as K
 from ..operators.classify import classify_models
+from ..operators.joins import join_lookup
 from ..operators.quantiles import price_bounds, trim_outliers
 from ..sources.tables import SnapshotTable
 from .context import Inputs, out_or_new
@@ -75,6 +76,7 @@ class Corpus:
         self.rows = self._kept_as("pairs", lambda: K.with_text_id(split_pairs(inputs, params, cleaned)))
         self.exploded = self._kept_as("exploded", lambda: K.exploded_lemmas(self.rows, self.lexicon))
         self._stopwords: DataFrame | None = None
+        self._kept: DataFrame | None = None
         self._vocabulary: DataFrame | None = None
 
     def _kept_as(self, name: str, build) -> DataFrame:
@@ -103,8 +105,10 @@ class Corpus:
         return self._stopwords
 
     def kept(self) -> DataFrame:
-        stop = self.stopwords().select(F.col("token").alias("_s"))
-        return self.exploded.join(stop, self.exploded["token"] == stop["_s"], "left_anti")
+        """Exploded tokens without stopwords; the stopword table is broadcast only when its size allows."""
+        if self._kept is None:
+            self._kept = join_lookup(self.exploded, self.stopwords().select("token"), "token", "left_anti")
+        return self._kept
 
     def without_stopwords(self) -> DataFrame:
         per_text = K.regroup(self.kept(), "token", "tokens")
