@@ -71,12 +71,17 @@ def script_tag(token: Column) -> Column:
 
 
 def exploded_lemmas(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(text_id, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them."""
+    """``(text_id, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them.
+
+    The token occurrences are the largest table of a build; the lexicon is
+    joined to them by :func:`join_lookup`, so a lexicon of dictionary size is
+    broadcast and a larger one is shuffled instead.
+    """
     distinct = with_text_id(texts).where(F.col(TEXT_ID).isNotNull()).select(TEXT_ID, "text") \
         .dropDuplicates([TEXT_ID])
     ex = distinct.select(TEXT_ID, F.posexplode(raw_tokens(F.col("text"))).alias("pos", "raw"))
-    lem = lemma_table(lexicon)
-    return (ex.join(lem, ex["raw"] == lem["surface"], "left")
+    lem = lemma_table(lexicon).withColumnRenamed("surface", "raw")
+    return (join_lookup(ex, lem, "raw", "left")
             .select(TEXT_ID, "pos", F.coalesce(F.col("lemma"), F.col("raw")).alias("token")))
 
 
