@@ -303,3 +303,40 @@ FROM feed_products GROUP BY product_store_code"""
 HTML_PRICE_UNIT_SUSPECTS = """
 SELECT store_code, title, price, price * 10000 AS implied_price, crawl_time, product_state
 FROM html_listings_raw WHERE price > 0 AND price < 1000"""
+
+# Detail payloads: invalid JSON gives no row; ids and prices only when all digits; tags stripped, then
+# entities decoded; epoch seconds shown as Seoul wall clock (UTC+9).
+JSON_LISTING_DETAILS = r"""
+WITH p AS (
+  SELECT payload_id, CAST(body AS JSON) AS j FROM fetched_pages
+  WHERE source = '번개장터' AND kind = 'detail' AND json_valid(body)),
+f AS (
+  SELECT payload_id,
+         json_extract_string(j, '$.item_info.pid') AS pid,
+         json_type(j, '$.item_info.pid') AS pid_t,
+         json_extract_string(j, '$.item_info.location') AS location,
+         json_extract_string(j, '$.item_info.name') AS title,
+         json_extract_string(j, '$.item_info.price') AS price,
+         json_type(j, '$.item_info.price') AS price_t,
+         json_extract_string(j, '$.item_info.description') AS description,
+         json_extract(j, '$.item_info.image_count') AS image_count,
+         json_type(j, '$.item_info.image_count') AS image_t,
+         json_extract_string(j, '$.item_info.keyword') AS keyword,
+         json_type(j, '$.item_info.update_time') AS ut_t,
+         json_extract(j, '$.item_info.update_time') AS ut
+  FROM p)
+SELECT payload_id,
+  CASE WHEN regexp_full_match(pid, '[0-9]+') THEN TRY_CAST(pid AS BIGINT) END AS store_code,
+  location, title,
+  CASE WHEN regexp_full_match(price, '[0-9]+') THEN TRY_CAST(price AS BIGINT) END AS price,
+  replace(replace(replace(replace(replace(replace(replace(replace(
+    regexp_replace(description, '<[^>]*>', '', 'g'),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&#x27;', ''''), '&apos;', ''''), '&nbsp;', chr(160)),
+    '&amp;', '&') AS content,
+  CASE WHEN image_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(image_count AS INTEGER)
+       WHEN image_t = 'VARCHAR' AND regexp_full_match(json_extract_string(image_count, '$'), '\s*[+-]?[0-9]+\s*')
+         THEN TRY_CAST(trim(json_extract_string(image_count, '$')) AS INTEGER) END AS image_count,
+  keyword,
+  CASE WHEN ut_t IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TIMESTAMP '1970-01-01 09:00:00' + to_seconds(floor(CAST(ut AS DOUBLE))::BIGINT) END AS update_time
+FROM f"""

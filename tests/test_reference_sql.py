@@ -37,6 +37,7 @@ CASES = [
     ("feed_price_revisions", ingest.run_feed_price_revisions, R.FEED_PRICE_REVISIONS),
     ("seller_listing_share", ingest.run_seller_listing_share, R.SELLER_LISTING_SHARE),
     ("html_price_unit_suspects", ingest.run_html_price_unit_suspects, R.HTML_PRICE_UNIT_SUSPECTS),
+    ("json_listing_details", ingest.run_json_listing_details, R.JSON_LISTING_DETAILS),
 ]
 
 
