@@ -340,3 +340,71 @@ SELECT payload_id,
   CASE WHEN ut_t IN ('BIGINT', 'UBIGINT', 'DOUBLE')
        THEN TIMESTAMP '1970-01-01 09:00:00' + to_seconds(floor(CAST(ut AS DOUBLE))::BIGINT) END AS update_time
 FROM f"""
+
+# Category feed items of the last two days with state 3 (sold) or 0 (on sale); the first location or
+# the no-region label.
+CATEGORY_FEED_ROWS = rf"""
+WITH pages AS (
+  SELECT payload_id, CAST(body AS JSON) AS j FROM fetched_pages
+  WHERE source = '중고나라' AND kind = 'feed' AND json_valid(body) AND json_type(CAST(body AS JSON), '$.data.items') = 'ARRAY'),
+items AS (
+  SELECT payload_id, CAST(generate_subscripts(from_json(json_extract(j, '$.data.items'), '["json"]'), 1) - 1 AS INTEGER) AS item_pos,
+         unnest(from_json(json_extract(j, '$.data.items'), '["json"]')) AS i
+  FROM pages),
+typed AS (
+  SELECT payload_id, item_pos, i,
+    CASE WHEN json_type(i, '$.state') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(i, '$.state') AS DOUBLE) END AS state,
+    json_extract_string(i, '$.sortDate') AS sort_date
+  FROM items)
+SELECT payload_id, item_pos,
+  TRY_CAST(json_extract_string(i, '$.seq') AS BIGINT) AS product_code,
+  json_extract_string(i, '$.title') AS product_title,
+  TRY_CAST(json_extract_string(i, '$.price') AS BIGINT) AS product_price,
+  CAST(sort_date AS TIMESTAMP) AS product_date,
+  TRY_CAST(json_extract_string(i, '$.storeSeq') AS BIGINT) AS product_store_code,
+  TRY_CAST(json_extract(i, '$.jnPayBadgeFlag') AS BOOLEAN) AS safety_pay,
+  CASE WHEN trunc(state) = 3 THEN '판매완료' ELSE '판매중' END AS product_state,
+  CASE WHEN json_type(i, '$.locationNames') <> 'ARRAY' THEN NULL
+       WHEN json_array_length(i, '$.locationNames') = 0 THEN '지역없음'
+       ELSE json_extract_string(i, '$.locationNames[0]') END AS product_location
+FROM typed
+WHERE trunc(state) IN (0, 3)
+  AND regexp_full_match(sort_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND TRY_CAST(sort_date AS TIMESTAMP) >= {AS_OF} - INTERVAL 2 DAY"""
+
+# Description pages: content of the first head meta tag named description, entities decoded, newlines
+# turned into spaces and pairs of spaces halved in one pass.
+META_DESCRIPTIONS = r"""
+WITH pages AS (
+  SELECT payload_id, product_code,
+         CASE WHEN regexp_matches(body, '<head\b')
+              THEN coalesce(regexp_extract(body, '(?s)<head\b[^>]*>(.*?)(?:</head\s*>|$)', 1), '') END AS head
+  FROM fetched_pages WHERE source = '중고나라' AND kind = 'description'),
+tags AS (
+  SELECT payload_id, product_code, unnest(regexp_extract_all(head, '<meta\b[^>]*>')) AS tag,
+         generate_subscripts(regexp_extract_all(head, '<meta\b[^>]*>'), 1) AS k
+  FROM pages),
+named AS (
+  SELECT payload_id, product_code, k, tag FROM tags
+  WHERE regexp_matches(regexp_extract(tag, '(?s)\sname\s*=(.*)$', 1), '^\s*["'']description["'']')
+    AND regexp_matches(tag, '(?s)\sname\s*=')),
+firsts AS (
+  SELECT payload_id, product_code, arg_min(tag, k) AS tag FROM named GROUP BY payload_id, product_code),
+content AS (
+  SELECT payload_id, product_code,
+         CASE WHEN regexp_matches(tag, '(?s)\scontent\s*=\s*["''][^"'']*["'']')
+              THEN regexp_extract(tag, '(?s)\scontent\s*=\s*["'']([^"'']*)["'']', 1) END AS c
+  FROM firsts)
+SELECT payload_id, product_code,
+  replace(replace(
+    replace(replace(replace(replace(replace(replace(replace(replace(c,
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&#x27;', ''''), '&apos;', ''''),
+      '&nbsp;', chr(160)), '&amp;', '&'),
+    chr(10), ' '), '  ', ' ') AS product_info
+FROM content WHERE c IS NOT NULL"""
+
+FEED_ITEMS_WITH_DESCRIPTIONS = f"""
+SELECT d.payload_id AS desc_payload_id, f.payload_id AS feed_payload_id, f.item_pos, d.product_code,
+       f.product_title, f.product_price, d.product_info, f.product_date, f.product_store_code, f.safety_pay,
+       f.product_state, f.product_location
+FROM ({META_DESCRIPTIONS}) d LEFT JOIN ({CATEGORY_FEED_ROWS}) f ON d.product_code = f.product_code"""

@@ -38,6 +38,9 @@ CASES = [
     ("seller_listing_share", ingest.run_seller_listing_share, R.SELLER_LISTING_SHARE),
     ("html_price_unit_suspects", ingest.run_html_price_unit_suspects, R.HTML_PRICE_UNIT_SUSPECTS),
     ("json_listing_details", ingest.run_json_listing_details, R.JSON_LISTING_DETAILS),
+    ("json_category_feed", ingest.run_json_category_feed, R.CATEGORY_FEED_ROWS),
+    ("html_meta_description", ingest.run_html_meta_description, R.META_DESCRIPTIONS),
+    ("attach_feed_descriptions", ingest.run_attach_feed_descriptions, R.FEED_ITEMS_WITH_DESCRIPTIONS),
 ]
 
 
