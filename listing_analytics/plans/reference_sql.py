@@ -408,3 +408,27 @@ SELECT d.payload_id AS desc_payload_id, f.payload_id AS feed_payload_id, f.item_
        f.product_title, f.product_price, d.product_info, f.product_date, f.product_store_code, f.safety_pay,
        f.product_state, f.product_location
 FROM ({META_DESCRIPTIONS}) d LEFT JOIN ({CATEGORY_FEED_ROWS}) f ON d.product_code = f.product_code"""
+
+INGESTED_JSON_ROWS = f"""
+WITH new_ids AS (
+  SELECT product_code FROM ({JSON_SEARCH_IDS}) c
+  WHERE NOT EXISTS (SELECT 1 FROM seen_codes s WHERE s.product_domain = '번개장터' AND s.product_code = c.product_code)),
+latest AS (
+  SELECT arg_max(p.payload_id, (p.fetched_at, p.payload_id)) AS payload_id
+  FROM fetched_pages p JOIN new_ids n ON p.product_code = n.product_code
+  WHERE p.source = '번개장터' AND p.kind = 'detail'
+  GROUP BY p.product_code)
+SELECT d.store_code, d.location, d.title, d.price, d.content, d.image_count, d.keyword, d.update_time
+FROM ({JSON_LISTING_DETAILS}) d JOIN latest l ON d.payload_id = l.payload_id"""
+
+INGESTED_FEED_ROWS = f"""
+WITH joined AS (SELECT * FROM ({FEED_ITEMS_WITH_DESCRIPTIONS})),
+best AS (
+  SELECT * FROM joined
+  QUALIFY row_number() OVER (PARTITION BY product_code
+                             ORDER BY product_date DESC NULLS LAST, feed_payload_id NULLS LAST,
+                                      desc_payload_id NULLS LAST, item_pos NULLS LAST) = 1)
+SELECT product_code, product_title, product_price, product_info, product_date, product_store_code, safety_pay,
+       product_state, product_location
+FROM best b
+WHERE NOT EXISTS (SELECT 1 FROM feed_products f WHERE f.product_code = b.product_code)"""

@@ -41,6 +41,8 @@ CASES = [
     ("json_category_feed", ingest.run_json_category_feed, R.CATEGORY_FEED_ROWS),
     ("html_meta_description", ingest.run_html_meta_description, R.META_DESCRIPTIONS),
     ("attach_feed_descriptions", ingest.run_attach_feed_descriptions, R.FEED_ITEMS_WITH_DESCRIPTIONS),
+    ("ingest_json_source", ingest.run_ingest_json_source, R.INGESTED_JSON_ROWS),
+    ("ingest_feed_source", ingest.run_ingest_feed_source, R.INGESTED_FEED_ROWS),
 ]
 
 
