@@ -432,3 +432,99 @@ SELECT product_code, product_title, product_price, product_info, product_date, p
        product_state, product_location
 FROM best b
 WHERE NOT EXISTS (SELECT 1 FROM feed_products f WHERE f.product_code = b.product_code)"""
+
+# Training corpus.  Tokens are maximal runs of Hangul (jamo, compatibility jamo, syllables), of a-z or of
+# digits in the lower-cased text; the split is 'test' when the first 32 bits of md5('42:domain:code') fall
+# below 0.3 * 2^32.
+TOKEN_REGEX = r"'[\x{1100}-\x{11FF}\x{3131}-\x{318E}\x{AC00}-\x{D7A3}]+|[a-z]+|[0-9]+'"
+
+TRAINING_CTES = _with(labels=True).rstrip() + """,
+pairs AS (
+  SELECT t.product_domain, t.product_code, t.product_title, i.product_info,
+         t.product_title || i.product_info AS text, t.product_price
+  FROM trimmed t
+  JOIN (SELECT DISTINCT product_domain, product_code, clean_info AS product_info FROM cleaned) i
+    ON t.product_domain = i.product_domain AND t.product_code = i.product_code),
+split_pairs AS MATERIALIZED (
+  SELECT *, row_number() OVER () AS pid,
+         CASE WHEN ('0x' || substr(md5('42:' || product_domain || ':' || CAST(product_code AS VARCHAR)), 1, 8))::UBIGINT
+                   < 0.3 * 4294967296 THEN 'test' ELSE 'train' END AS split
+  FROM pairs),
+lemmas AS (SELECT surface, min(lemma) AS lemma FROM morph_lexicon GROUP BY surface),
+lex_tags AS (SELECT surface, min(tag) AS tag FROM morph_lexicon GROUP BY surface),
+raw_tokens AS (
+  SELECT pid, unnest(regexp_extract_all(lower(text), """ + TOKEN_REGEX + """)) AS tok,
+         generate_subscripts(regexp_extract_all(lower(text), """ + TOKEN_REGEX + """), 1) AS pos
+  FROM split_pairs),
+lemma_tokens AS MATERIALIZED (
+  SELECT r.pid, r.pos, coalesce(l.lemma, r.tok) AS tok FROM raw_tokens r LEFT JOIN lemmas l ON l.surface = r.tok),
+tokenized AS (
+  SELECT s.pid, s.product_domain, s.product_code, s.split,
+         coalesce((SELECT list(t.tok ORDER BY t.pos) FROM lemma_tokens t WHERE t.pid = s.pid), []::VARCHAR[]) AS tokens,
+         s.product_price
+  FROM split_pairs s),
+train_counts AS (
+  SELECT t.tok AS token, count(*) AS count FROM lemma_tokens t JOIN split_pairs s USING (pid)
+  WHERE s.split = 'train' GROUP BY t.tok),
+field_tokens AS (
+  SELECT unnest(regexp_extract_all(lower(product_title), """ + TOKEN_REGEX + """)) AS token FROM split_pairs
+  UNION ALL
+  SELECT unnest(regexp_extract_all(lower(product_info), """ + TOKEN_REGEX + """)) FROM split_pairs),
+tag_counts AS (
+  SELECT f.token, coalesce(min(x.tag), CASE WHEN regexp_full_match(f.token, '[a-z]+') THEN 'Alpha'
+                                            WHEN regexp_full_match(f.token, '[0-9]+') THEN 'Number'
+                                            ELSE 'Noun' END) AS tag, count(*) AS count
+  FROM field_tokens f LEFT JOIN lex_tags x ON x.surface = f.token GROUP BY f.token),
+stopwords AS (
+  SELECT token, max(source) AS source FROM (
+    SELECT token, 'tag' AS source FROM tag_counts
+    WHERE tag IN (SELECT pattern FROM rules WHERE rule_set = 'stop_tag')
+    UNION ALL
+    SELECT token, 'rare' FROM train_counts WHERE count <= 30) GROUP BY token),
+kept_tokens AS MATERIALIZED (
+  SELECT t.* FROM lemma_tokens t WHERE NOT EXISTS (SELECT 1 FROM stopwords s WHERE s.token = t.tok)),
+without_stopwords AS (
+  SELECT s.pid, s.product_domain, s.product_code, s.split,
+         coalesce((SELECT list(k.tok ORDER BY k.pos) FROM kept_tokens k WHERE k.pid = s.pid), []::VARCHAR[]) AS tokens,
+         s.product_price
+  FROM split_pairs s),
+vocab_counts AS (
+  SELECT k.tok AS token, count(*) AS count FROM kept_tokens k JOIN split_pairs s USING (pid)
+  WHERE s.split = 'train' GROUP BY k.tok),
+vocabulary AS (
+  SELECT token, CAST(row_number() OVER (ORDER BY count DESC, token) + 1 AS INTEGER) AS id, count FROM vocab_counts
+  QUALIFY row_number() OVER (ORDER BY count DESC, token) <= 10655),
+encoded AS (
+  SELECT s.pid, s.product_domain, s.product_code, s.split,
+         list_slice(coalesce((SELECT list(coalesce(v.id, 1) ORDER BY k.pos) FROM kept_tokens k
+                              LEFT JOIN vocabulary v ON v.token = k.tok WHERE k.pid = s.pid), []::INTEGER[]),
+                    1, 150) AS head,
+         s.product_price
+  FROM split_pairs s)
+"""
+
+TRAINING_PAIRS = TRAINING_CTES + """
+SELECT product_domain, product_code, product_title, product_info, text, product_price FROM pairs"""
+
+TRAIN_TEST_SPLIT = TRAINING_CTES + """
+SELECT product_domain, product_code, split, text, product_price FROM split_pairs"""
+
+TOKENIZED_CORPUS = TRAINING_CTES + """
+SELECT product_domain, product_code, split, tokens, product_price FROM tokenized"""
+
+TRAIN_TOKEN_COUNTS = TRAINING_CTES + "SELECT token, count FROM train_counts"
+
+TOKEN_TAG_COUNTS = TRAINING_CTES + "SELECT token, tag, count FROM tag_counts"
+
+STOPWORDS = TRAINING_CTES + "SELECT token, source FROM stopwords"
+
+STOPWORDS_REMOVED = TRAINING_CTES + """
+SELECT product_domain, product_code, split, tokens, array_to_string(tokens, ' ') AS clean_text, product_price
+FROM without_stopwords"""
+
+VOCABULARY = TRAINING_CTES + "SELECT token, id, count FROM vocabulary"
+
+PADDED_SEQUENCES = TRAINING_CTES + """
+SELECT product_domain, product_code, split,
+       list_concat(list_transform(range(greatest(0, 150 - len(head))), lambda x: 0), head) AS ids, product_price
+FROM encoded"""

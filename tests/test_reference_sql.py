@@ -2,7 +2,7 @@
 
 import pytest
 
-from listing_analytics.plans import ingest, prices
+from listing_analytics.plans import ingest, prices, training
 from listing_analytics.plans import reference_sql as R
 from tests.compare import assert_same, duck
 
@@ -43,6 +43,16 @@ CASES = [
     ("attach_feed_descriptions", ingest.run_attach_feed_descriptions, R.FEED_ITEMS_WITH_DESCRIPTIONS),
     ("ingest_json_source", ingest.run_ingest_json_source, R.INGESTED_JSON_ROWS),
     ("ingest_feed_source", ingest.run_ingest_feed_source, R.INGESTED_FEED_ROWS),
+    ("training_pairs", training.run_training_pairs, R.TRAINING_PAIRS),
+    ("train_test_split", training.run_train_test_split, R.TRAIN_TEST_SPLIT),
+    ("tokenize_corpus", training.run_tokenize_corpus, R.TOKENIZED_CORPUS),
+    ("token_counts", training.run_token_counts, R.TRAIN_TOKEN_COUNTS),
+    ("token_tag_counts", training.run_token_tag_counts, R.TOKEN_TAG_COUNTS),
+    ("build_stopwords", training.run_build_stopwords, R.STOPWORDS),
+    ("remove_stopwords", training.run_remove_stopwords, R.STOPWORDS_REMOVED),
+    ("build_vocabulary", training.run_build_vocabulary, R.VOCABULARY),
+    ("encode_pad_sequences", training.run_encode_pad_sequences, R.PADDED_SEQUENCES),
+    ("build_training_set", training.run_build_training_set, R.PADDED_SEQUENCES),
 ]
 
 
