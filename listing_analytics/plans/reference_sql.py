@@ -528,3 +528,8 @@ PADDED_SEQUENCES = TRAINING_CTES + """
 SELECT product_domain, product_code, split,
        list_concat(list_transform(range(greatest(0, 150 - len(head))), lambda x: 0), head) AS ids, product_price
 FROM encoded"""
+
+FEED_STATE = """
+SELECT product_code, bool_or(coalesce(product_state = '판매완료', false)) AS sold, max(product_date) AS last_date,
+       count(*) AS n_rows
+FROM feed_products GROUP BY product_code"""

@@ -3,6 +3,7 @@
 import pytest
 
 from listing_analytics.plans import ingest, prices, training
+from listing_analytics.streaming import jobs as streaming
 from listing_analytics.plans import reference_sql as R
 from tests.compare import assert_same, duck
 
@@ -53,6 +54,11 @@ CASES = [
     ("build_vocabulary", training.run_build_vocabulary, R.VOCABULARY),
     ("encode_pad_sequences", training.run_encode_pad_sequences, R.PADDED_SEQUENCES),
     ("build_training_set", training.run_build_training_set, R.PADDED_SEQUENCES),
+    ("stream_clean_listings", streaming.run_stream_clean_listings, R.CLEANED_LISTINGS),
+    ("process_pending_listings", streaming.run_process_pending_listings, R.LABELLED_LISTINGS),
+    ("stream_json_listing_details", streaming.run_stream_json_listing_details, R.JSON_LISTING_DETAILS),
+    ("ingest_unseen_stream", streaming.run_ingest_unseen_stream, R.NEW_LISTING_CODES),
+    ("stream_feed_state_upsert", streaming.run_stream_feed_state_upsert, R.FEED_STATE),
 ]
 
 
