@@ -533,3 +533,166 @@ FEED_STATE = """
 SELECT product_code, bool_or(coalesce(product_state = '판매완료', false)) AS sold, max(product_date) AS last_date,
        count(*) AS n_rows
 FROM feed_products GROUP BY product_code"""
+
+# HTML detail pages.  RE2 has no back-references, so each element is found by its opening tag and
+# closed by a pattern built from that tag's name; trims use Unicode white space as Python does.
+
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(x):
+    """Trim Unicode white space (and the ASCII separators) at both ends."""
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_decode(x):
+    out = x
+    for ent, rep in [("&lt;", "'<'"), ("&gt;", "'>'"), ("&quot;", "'\"'"), ("&#39;", "''''"), ("&#x27;", "''''"),
+                     ("&apos;", "''''"), ("&nbsp;", "chr(160)"), ("&amp;", "'&'")]:
+        out = f"replace({out}, '{ent}', {rep})"
+    return out
+
+
+def _sql_opening(elem_id):
+    return f"""regexp_extract(body, '(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*?\\sid\\s*=\\s*["'']{elem_id}["''][^>]*>', 0)"""
+
+
+def _sql_element(elem_id, alias):
+    """Inner HTML of the element with ``id=elem_id``, closed by the same tag name; null when absent or unclosed."""
+    o = _sql_opening(elem_id)
+    name = f"""regexp_extract({o}, '^<([a-zA-Z][a-zA-Z0-9]*)', 1)"""
+    rest = f"substr(body, instr(body, {o}) + length({o}))"
+    close = f"""'(?s)^(.*?)</' || {name} || '\\s*>'"""
+    return f"""CASE WHEN {o} <> '' AND regexp_matches({rest}, {close}) THEN regexp_extract({rest}, {close}, 1) END AS {alias}"""
+
+
+def _sql_first_p(elem_id, alias):
+    """Inner HTML of the first ``p`` that opens inside the element with ``id=elem_id``."""
+    o = _sql_opening(elem_id)
+    name = f"""regexp_extract({o}, '^<([a-zA-Z][a-zA-Z0-9]*)', 1)"""
+    rest = f"substr(body, instr(body, {o}) + length({o}))"
+    prefix = f"""CASE WHEN regexp_matches({rest}, '</' || {name}) THEN regexp_extract({rest}, '(?s)^(.*?)</' || {name}, 1) ELSE {rest} END"""
+    p_at = f"""substr({rest}, length(regexp_extract({prefix}, '(?s)^(.*?)<p\\b', 1)) + 1)"""
+    pat = """'(?s)^<p\\b[^>]*>(.*?)</p\\s*>'"""
+    return (f"""CASE WHEN {o} <> '' AND regexp_matches({prefix}, '<p\\b') AND regexp_matches({p_at}, {pat})
+              THEN regexp_extract({p_at}, {pat}, 1) END AS {alias}""")
+
+
+def _sql_text(x):
+    return _sql_decode(f"regexp_replace({x}, '<[^>]*>', '', 'g')")
+
+
+_AVAILABILITY = """
+  (SELECT CASE WHEN regexp_matches(t.tag, '(?s)\\scontent\\s*=\\s*["''][^"'']*["'']')
+               THEN regexp_extract(t.tag, '(?s)\\scontent\\s*=\\s*["'']([^"'']*)["'']', 1) END
+   FROM (SELECT tag, k FROM (SELECT unnest(regexp_extract_all(body, '<meta\\b[^>]*>')) AS tag,
+                                    generate_subscripts(regexp_extract_all(body, '<meta\\b[^>]*>'), 1) AS k)
+         WHERE regexp_matches(tag, '(?s)\\sname\\s*=')
+           AND regexp_matches(regexp_extract(tag, '(?s)\\sname\\s*=(.*)$', 1), '^\\s*["'']product:availability["'']')
+         ORDER BY k LIMIT 1) t)"""
+
+
+def _sql_count_at(i):
+    part = f"{_sql_strip('list_extract(_counts, ' + str(i + 1) + ')')}"
+    word = f"list_extract(string_split({part}, ' '), 2)"
+    w = _sql_strip(word)
+    return f"CASE WHEN regexp_full_match({w}, '[+-]?[0-9]+') THEN TRY_CAST({w} AS INTEGER) END"
+
+
+_CATEGORY_RUN = "chr(10) || '          ' || chr(10) || '           '"
+
+HTML_LISTING_DETAILS = f"""
+WITH pages AS (SELECT payload_id, product_code, fetched_at, body FROM fetched_pages
+               WHERE source = '당근마켓' AND kind = 'detail'),
+raw AS (
+  SELECT payload_id, product_code, fetched_at,
+    {_sql_element('article-title', '_title')},
+    {_sql_element('article-price', '_price')},
+    {_sql_element('article-category', '_category')},
+    {_sql_first_p('article-detail', '_detail')},
+    {_sql_element('article-counts', '_counts_text')},
+    {_sql_element('region-name', '_region')},
+    decode_meta AS _availability
+  FROM (SELECT *, {_sql_decode(_AVAILABILITY)} AS decode_meta FROM pages)),
+fields AS (
+  SELECT payload_id, product_code, fetched_at,
+    {_sql_text('_title')} AS _title_t,
+    {_sql_strip('translate(' + _sql_strip(_sql_text('_price')) + ", ',원만', '')")} AS _price_s,
+    string_split(replace({_sql_strip(_sql_text('_category'))}, {_CATEGORY_RUN}, ''), ' ∙ ') AS _cat,
+    replace({_sql_text('_detail')}, chr(10), '') AS _content,
+    string_split({_sql_text('_counts_text')}, '∙') AS _counts,
+    {_sql_text('_region')} AS _region_t,
+    _availability
+  FROM raw),
+rows AS (
+  SELECT payload_id, product_code AS store_code, _title_t AS title,
+    CASE WHEN regexp_full_match(_price_s, '[+-]?[0-9]+') THEN TRY_CAST(_price_s AS BIGINT) END AS price,
+    list_extract(_cat, 1) AS category, strftime(fetched_at, '%Y-%m-%d-%H:%M') AS crawl_time,
+    list_extract(_cat, 2) AS elapsed_time, _content AS content,
+    {_sql_count_at(0)} AS like_count, {_sql_count_at(1)} AS chat_count, {_sql_count_at(2)} AS view_count,
+    _region_t AS location, _availability = 'oos' AS product_state
+  FROM fields)
+SELECT * FROM rows
+WHERE store_code IS NOT NULL AND title IS NOT NULL AND price IS NOT NULL AND category IS NOT NULL
+  AND crawl_time IS NOT NULL AND elapsed_time IS NOT NULL AND content IS NOT NULL AND like_count IS NOT NULL
+  AND chat_count IS NOT NULL AND view_count IS NOT NULL AND location IS NOT NULL AND product_state IS NOT NULL"""
+
+
+
+INGESTED_HTML_ROWS = f"""
+WITH new_ids AS (
+  SELECT product_code FROM ({HTML_LINK_IDS}) c
+  WHERE NOT EXISTS (SELECT 1 FROM seen_codes s WHERE s.product_domain = '당근마켓' AND s.product_code = c.product_code)),
+latest AS (
+  SELECT arg_max(p.payload_id, (p.fetched_at, p.payload_id)) AS payload_id
+  FROM fetched_pages p JOIN new_ids n ON p.product_code = n.product_code
+  WHERE p.source = '당근마켓' AND p.kind = 'detail'
+  GROUP BY p.product_code)
+SELECT d.store_code, d.title, d.price, d.category, d.crawl_time, d.elapsed_time, d.content, d.like_count,
+       d.chat_count, d.view_count, d.location, d.product_state
+FROM ({HTML_LISTING_DETAILS}) d JOIN latest l ON d.payload_id = l.payload_id
+WHERE d.product_state"""
+
+# Payloads whose extraction yields nothing.  Feed items count when their state is 0 or 3, whatever their date.
+PAYLOAD_QUARANTINE = f"""
+WITH search_items AS (
+  SELECT payload_id, unnest(from_json(json_extract(body, '$.list'), '["json"]')) AS item FROM fetched_pages
+  WHERE source = '번개장터' AND kind = 'search' AND json_valid(body) AND json_type(body, '$.list') = 'ARRAY'),
+anchors AS (
+  SELECT payload_id, unnest(regexp_extract_all(body, '<a\\s[^>]*>')) AS tag FROM fetched_pages
+  WHERE source = '당근마켓' AND kind = 'search'),
+feed_items AS (
+  SELECT payload_id, kind, unnest(from_json(json_extract(body, '$.data.items'), '["json"]')) AS i FROM fetched_pages
+  WHERE source = '중고나라' AND kind IN ('feed', 'sold_feed') AND json_valid(body)
+    AND json_type(CAST(body AS JSON), '$.data.items') = 'ARRAY'),
+produced AS (
+  SELECT payload_id FROM search_items
+  WHERE json_type(item, '$.status') = 'VARCHAR' AND json_extract_string(item, '$.status') = '1'
+    AND json_type(item, '$.pid') IN ('VARCHAR', 'UBIGINT', 'BIGINT')
+    AND regexp_full_match(json_extract_string(item, '$.pid'), '[0-9]{{1,18}}')
+  UNION SELECT payload_id FROM ({JSON_LISTING_DETAILS})
+  UNION SELECT payload_id FROM anchors
+  WHERE regexp_matches(regexp_extract(tag, '\\sclass\\s*=\\s*["'']([^"'']*)["'']', 1),
+                       '(^|\\s)flea-market-article-link(\\s|$)')
+    AND regexp_full_match(regexp_extract(regexp_extract(tag, '\\shref\\s*=\\s*["'']([^"'']*)["'']', 1),
+                                         '([^/]*)$', 1), '[0-9]{{1,18}}')
+  UNION SELECT payload_id FROM ({HTML_LISTING_DETAILS})
+  UNION SELECT payload_id FROM feed_items
+  WHERE kind = 'feed' AND json_type(i, '$.state') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND trunc(TRY_CAST(json_extract(i, '$.state') AS DOUBLE)) IN (0, 3)
+  UNION SELECT payload_id FROM feed_items
+  WHERE kind = 'sold_feed' AND TRY_CAST(json_extract(i, '$.seq') AS BIGINT) IS NOT NULL
+  UNION SELECT payload_id FROM ({META_DESCRIPTIONS})),
+known AS (
+  SELECT payload_id, source, kind, body,
+         (source = '번개장터' AND kind IN ('search', 'detail'))
+           OR (source = '중고나라' AND kind IN ('feed', 'sold_feed')) AS json_kind
+  FROM fetched_pages
+  WHERE (source IN ('번개장터', '당근마켓') AND kind IN ('search', 'detail'))
+     OR (source = '중고나라' AND kind IN ('feed', 'sold_feed', 'description')))
+SELECT payload_id, source, kind,
+       CASE WHEN length({_sql_strip('body')}) = 0 THEN 'empty'
+            WHEN json_kind AND NOT json_valid(body) THEN 'invalid_json'
+            WHEN kind IN ('search', 'feed', 'sold_feed') THEN 'no_items'
+            ELSE 'missing_field' END AS reason
+FROM known k WHERE NOT EXISTS (SELECT 1 FROM produced p WHERE p.payload_id = k.payload_id)"""

@@ -59,6 +59,9 @@ CASES = [
     ("stream_json_listing_details", streaming.run_stream_json_listing_details, R.JSON_LISTING_DETAILS),
     ("ingest_unseen_stream", streaming.run_ingest_unseen_stream, R.NEW_LISTING_CODES),
     ("stream_feed_state_upsert", streaming.run_stream_feed_state_upsert, R.FEED_STATE),
+    ("html_listing_details", ingest.run_html_listing_details, R.HTML_LISTING_DETAILS),
+    ("ingest_html_source", ingest.run_ingest_html_source, R.INGESTED_HTML_ROWS),
+    ("payload_quarantine", ingest.run_payload_quarantine, R.PAYLOAD_QUARANTINE),
 ]
 
 
