@@ -58,12 +58,18 @@ def run_json_sold_feed_ids(spark: SparkSession, tables_dir: str, as_of: str | No
 
 
 def run_payload_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Payloads that yield no row, written as a quarantine table beside the extracted detail rows."""
+    """Payloads that yield no row, written as a quarantine table beside the extracted detail rows.
+
+    The detail rows are written first and the quarantine reads their payload
+    ids back, so every detail page is parsed once.
+    """
     out = out_or_new(spark, out_dir, "payload_quarantine")
     pages = Inputs(spark, tables_dir).table("fetched_pages")
     P.json_listing_details(pages).write.mode("errorifexists").parquet(f"{out}/json_listing_details")
     P.html_listing_details(pages).write.mode("errorifexists").parquet(f"{out}/html_listing_details")
-    P.payload_quarantine(pages).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    quarantine = P.payload_quarantine(pages, spark.read.parquet(f"{out}/json_listing_details"),
+                                      spark.read.parquet(f"{out}/html_listing_details"))
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -293,21 +293,25 @@ def html_meta_description(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- quarantine
 
-def payload_quarantine(pages: DataFrame) -> DataFrame:
+def payload_quarantine(pages: DataFrame, json_details: DataFrame | None = None,
+                       html_details: DataFrame | None = None) -> DataFrame:
     """Payloads whose extraction yields nothing, with a reason, so they can be fetched again.
 
     The extracted payload ids of every kind are anti-joined from the pages;
     the reason is 'empty', 'invalid_json' (JSON kinds), 'no_items' (search and
     feed pages) or 'missing_field' (detail and description pages).  Feed items
-    are judged without the date window.
+    are judged without the date window.  Detail rows already extracted (with
+    their ``payload_id``) can be passed in, so the pages are not parsed again.
     """
+    json_details = json_listing_details(pages) if json_details is None else json_details
+    html_details = html_listing_details(pages) if html_details is None else html_details
     produced = (
         json_search_items(_parsed(pages_of(pages, DOMAIN_JSON, "search"))
                           .select("payload_id", F.explode(_get("_v", "$.list", "array<variant>")).alias("_i")))
         .select("payload_id")
-        .unionByName(json_listing_details(pages).select("payload_id"))
+        .unionByName(json_details.select("payload_id"))
         .unionByName(html_link_rows(pages_of(pages, DOMAIN_HTML, "search")).select("payload_id"))
-        .unionByName(html_listing_details(pages).select("payload_id"))
+        .unionByName(html_details.select("payload_id"))
         .unionByName(feed_rows(feed_items(pages, "feed")).select("payload_id"))
         .unionByName(feed_items(pages, "sold_feed")
                      .where(_get("_i", "$.seq", "bigint").isNotNull()).select("payload_id"))
