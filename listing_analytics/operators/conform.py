@@ -16,6 +16,7 @@ from ..functions.text import parse_ntz
 from ..sources.payloads import ON_SALE_LABEL, SOLD_LABEL, since
 from ..sources.tables import LISTING_COLUMNS
 from .dedup import first_per_key
+from .joins import join_lookup
 
 KEY = ["product_domain", "product_code"]
 ROW_ORDER = ["product_date", "product_title", "product_price", "product_info", "product_location"]
@@ -132,8 +133,16 @@ def cross_domain_collisions(master: DataFrame) -> DataFrame:
 
 
 def new_ids(candidates: DataFrame, ledger: DataFrame, keys: list[str]) -> DataFrame:
-    """Candidate keys absent from the ledger (ledger repeats do not matter)."""
-    return candidates.select(*keys).distinct().join(ledger.select(*keys), keys, "left_anti")
+    """Candidate keys absent from the ledger (ledger repeats do not matter).
+
+    The ledger only grows, while a run's candidates are few.  The ledger is
+    therefore filtered down to the candidates it holds with a semi join that
+    broadcasts the candidates when their count allows (so the ledger is scanned,
+    not shuffled); the candidates then drop those seen keys.
+    """
+    cands = candidates.select(*keys).distinct()
+    seen = join_lookup(ledger.select(*keys), cands, keys, "left_semi").distinct()
+    return cands.join(seen, keys, "left_anti")
 
 
 def update_feed_sold_state(raw_feed: DataFrame, sold_ids: DataFrame, as_of: str, days: int = 14) -> DataFrame:

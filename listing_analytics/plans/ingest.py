@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import DOMAIN_FEED, DOMAIN_HTML, DOMAIN_JSON
 from ..operators import conform as C
 from ..operators.dedup import first_per_key
+from ..operators.joins import join_lookup
 from ..sources import payloads as P
 from ..sources.tables import LISTING_COLUMNS, AppendTable, SnapshotTable, append, insert_new, schema_of, table_path
 from .context import Inputs, as_of_or_default, out_or_new
@@ -90,14 +91,16 @@ def run_new_listing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_detail_pages(pages: DataFrame, source: str, ids: DataFrame) -> DataFrame:
     """For each id, its detail page with the latest ``fetched_at`` (ties: larger ``payload_id``).
 
-    The choice is made on page metadata only; bodies are joined back by
-    ``payload_id`` so that large strings never pass through the aggregation.
+    The choice is made on page metadata only, and the chosen ids are joined
+    back to the pages with :func:`join_lookup`: with a run's worth of ids they
+    are broadcast, so page bodies are filtered where they are read and never
+    shuffled.
     """
-    meta = (P.pages_of(pages, source, "detail").select("product_code", "fetched_at", "payload_id")
-            .join(ids.select("product_code"), "product_code", "left_semi"))
+    meta = join_lookup(P.pages_of(pages, source, "detail").select("product_code", "fetched_at", "payload_id"),
+                       ids.select("product_code").distinct(), "product_code", "left_semi")
     latest = meta.groupBy("product_code").agg(F.max(F.struct("fetched_at", "payload_id")).alias("m")) \
         .select(F.col("m.payload_id").alias("payload_id"))
-    return P.pages_of(pages, source, "detail").join(latest, "payload_id", "left_semi")
+    return join_lookup(P.pages_of(pages, source, "detail"), latest, "payload_id", "left_semi")
 
 
 def _ledger(spark: SparkSession, tables_dir: str, out: str) -> AppendTable:
