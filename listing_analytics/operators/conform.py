@@ -16,7 +16,7 @@ from ..functions.text import parse_ntz
 from ..sources.payloads import ON_SALE_LABEL, SOLD_LABEL, since
 from ..sources.tables import LISTING_COLUMNS
 from .dedup import first_per_key
-from .joins import join_lookup
+from .joins import without_stored_keys
 
 KEY = ["product_domain", "product_code"]
 ROW_ORDER = ["product_date", "product_title", "product_price", "product_info", "product_location"]
@@ -101,8 +101,8 @@ def conform_feed_source(master: DataFrame, raw_feed: DataFrame, as_of: str,
     becomes sold.  Re-running on the result changes nothing.
     """
     stored = master.where(F.col("product_domain") == F.lit(DOMAIN_FEED)).select(*LISTING_COLUMNS)
-    new = recent_feed_listings(raw_feed, as_of, insert_days) \
-        .join(stored.select("product_code").distinct(), "product_code", "left_anti").select(*LISTING_COLUMNS)
+    new = without_stored_keys(recent_feed_listings(raw_feed, as_of, insert_days), stored, ["product_code"]) \
+        .select(*LISTING_COLUMNS)
     return mark_sold(stored.unionByName(new), sold_codes_since(raw_feed, as_of, sync_days), as_of, sync_days)
 
 
@@ -115,7 +115,7 @@ def upsert_listings(master: DataFrame, *new_sources: DataFrame) -> DataFrame:
     stored = master.select(*LISTING_COLUMNS)
     if new is None:
         return stored
-    added = new.join(stored.select(*KEY).distinct(), KEY, "left_anti").select(*LISTING_COLUMNS)
+    added = without_stored_keys(new, stored, KEY).select(*LISTING_COLUMNS)
     return stored.unionByName(added)
 
 
@@ -135,14 +135,11 @@ def cross_domain_collisions(master: DataFrame) -> DataFrame:
 def new_ids(candidates: DataFrame, ledger: DataFrame, keys: list[str]) -> DataFrame:
     """Candidate keys absent from the ledger (ledger repeats do not matter).
 
-    The ledger only grows, while a run's candidates are few.  The ledger is
-    therefore filtered down to the candidates it holds with a semi join that
-    broadcasts the candidates when their count allows (so the ledger is scanned,
-    not shuffled); the candidates then drop those seen keys.
+    The ledger only grows while a run's candidates are few, so the ledger is
+    scanned against the broadcast candidates rather than shuffled; see
+    :func:`without_stored_keys`.
     """
-    cands = candidates.select(*keys).distinct()
-    seen = join_lookup(ledger.select(*keys), cands, keys, "left_semi").distinct()
-    return cands.join(seen, keys, "left_anti")
+    return without_stored_keys(candidates.select(*keys).distinct(), ledger, keys)
 
 
 def update_feed_sold_state(raw_feed: DataFrame, sold_ids: DataFrame, as_of: str, days: int = 14) -> DataFrame:

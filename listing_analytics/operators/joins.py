@@ -24,3 +24,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     lookup = lookup.checkpoint(eager=True)
     small = lookup.count() <= max_broadcast_rows
     return rows.join(F.broadcast(lookup) if small else lookup, on, how)
+
+
+def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str],
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``rows`` whose key does not occur in ``stored`` (a table that only grows).
+
+    When the distinct keys of ``rows`` are few (checked by counting a
+    checkpointed copy), they are broadcast and ``stored`` is only scanned for
+    the keys it shares with them; the few keys found are then broadcast back
+    to drop those rows.  Neither the stored table nor the rows are shuffled.
+    With many keys, one anti join on the keys shuffles both sides instead.
+    """
+    keys = list(keys)
+    candidates = rows.select(*keys).distinct().checkpoint(eager=True)
+    if candidates.count() > max_broadcast_rows:
+        return rows.join(stored.select(*keys).distinct(), keys, "left_anti")
+    seen = stored.select(*keys).join(F.broadcast(candidates), keys, "left_semi").distinct()
+    return rows.join(F.broadcast(seen), keys, "left_anti")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import without_stored_keys
+
 LISTING_COLUMNS = ["product_code", "product_domain", "product_title", "product_price",
                    "product_info", "product_date", "product_state", "product_location"]
 
@@ -147,12 +149,13 @@ class SnapshotTable:
 def insert_new(df: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``existing``: inserting them means the first write of a key wins.
 
-    ``df`` must already hold one row per key.  The anti join shuffles both sides
-    on the key (or broadcasts one side when adaptive execution finds it small).
+    ``df`` must already hold one row per key.  The stored table is scanned,
+    not shuffled, when the new keys are few enough to broadcast (see
+    :func:`listing_analytics.operators.joins.without_stored_keys`).
     """
     if existing is None:
         return df
-    return df.join(existing.select(*keys).distinct(), keys, "left_anti")
+    return without_stored_keys(df, existing, keys)
 
 
 class AppendTable:
