@@ -16,7 +16,7 @@ from ..functions.text import parse_ntz
 from ..sources.payloads import ON_SALE_LABEL, SOLD_LABEL, since
 from ..sources.tables import LISTING_COLUMNS
 from .dedup import first_per_key
-from .joins import without_stored_keys
+from .joins import join_lookup, without_stored_keys
 
 KEY = ["product_domain", "product_code"]
 ROW_ORDER = ["product_date", "product_title", "product_price", "product_info", "product_location"]
@@ -85,8 +85,13 @@ def sync_sold_state(master: DataFrame, raw_feed: DataFrame, as_of: str, days: in
 
 
 def mark_sold(rows: DataFrame, sold_codes: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Set ``product_state`` true on recent unsold rows whose code is in ``sold_codes``; never the reverse."""
-    flagged = rows.join(sold_codes.select("product_code", F.lit(True).alias("_sold")), "product_code", "left")
+    """Set ``product_state`` true on recent unsold rows whose code is in ``sold_codes``; never the reverse.
+
+    The sold codes are a recent window and the rows a whole history, so the
+    codes go through :func:`join_lookup` (broadcast when their count allows).
+    """
+    codes = sold_codes.select("product_code").distinct().withColumn("_sold", F.lit(True))
+    flagged = join_lookup(rows, codes, "product_code", "left")
     change = (F.col("product_state") == F.lit(False)) & after(as_of, days) & F.coalesce(F.col("_sold"), F.lit(False))
     return flagged.withColumn("product_state", F.when(change, F.lit(True)).otherwise(F.col("product_state"))) \
         .select(*rows.columns)
@@ -143,8 +148,13 @@ def new_ids(candidates: DataFrame, ledger: DataFrame, keys: list[str]) -> DataFr
 
 
 def update_feed_sold_state(raw_feed: DataFrame, sold_ids: DataFrame, as_of: str, days: int = 14) -> DataFrame:
-    """Every feed product row; recent on-sale rows listed in the sold feed become sold."""
-    flagged = raw_feed.join(sold_ids.select("product_code", F.lit(True).alias("_sold")), "product_code", "left")
+    """Every feed product row; recent on-sale rows listed in the sold feed become sold.
+
+    The sold ids (a 30-day feed) are joined to the whole table through
+    :func:`join_lookup`, so the table is not shuffled when they are few.
+    """
+    ids = sold_ids.select("product_code").distinct().withColumn("_sold", F.lit(True))
+    flagged = join_lookup(raw_feed, ids, "product_code", "left")
     change = (F.col("product_state") == F.lit(ON_SALE_LABEL)) & after(as_of, days) \
         & F.coalesce(F.col("_sold"), F.lit(False))
     return flagged.withColumn("product_state", F.when(change, F.lit(SOLD_LABEL)).otherwise(F.col("product_state"))) \
