@@ -7,21 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 MAX_BROADCAST_ROWS = 200_000
 """Largest lookup table, in rows, that is copied to every executor instead of shuffled."""
 
 
+def written(df: DataFrame, job: str = "lookup") -> DataFrame:
+    """``df`` computed once and written to a new folder under the shared work folder, then read back.
+
+    Counting the copy reads only file metadata, and every later use reads the
+    same rows without recomputing the plan (or losing it with an executor).
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``lookup`` to ``rows``, broadcasting it only when its row count is proven small.
 
-    The lookup is checkpointed to the session's checkpoint folder first, so it
-    is computed once, counting it is cheap and the join reads the same copy.
+    The lookup is written once to the shared work folder (:func:`written`),
+    so counting it is cheap and the join reads the same copy.
     Up to ``max_broadcast_rows`` rows it is broadcast (no shuffle of
     ``rows``); above that, the join falls back to a shuffle join, which adaptive
     execution can still split when a key is skewed.
     """
-    lookup = lookup.checkpoint(eager=True)
+    lookup = written(lookup)
     small = lookup.count() <= max_broadcast_rows
     return rows.join(F.broadcast(lookup) if small else lookup, on, how)
 
@@ -31,13 +44,13 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str],
     """Rows of ``rows`` whose key does not occur in ``stored`` (a table that only grows).
 
     When the distinct keys of ``rows`` are few (checked by counting a
-    checkpointed copy), they are broadcast and ``stored`` is only scanned for
+    written copy), they are broadcast and ``stored`` is only scanned for
     the keys it shares with them; the few keys found are then broadcast back
     to drop those rows.  Neither the stored table nor the rows are shuffled.
     With many keys, one anti join on the keys shuffles both sides instead.
     """
     keys = list(keys)
-    candidates = rows.select(*keys).distinct().checkpoint(eager=True)
+    candidates = written(rows.select(*keys).distinct(), "keys")
     if candidates.count() > max_broadcast_rows:
         return rows.join(stored.select(*keys).distinct(), keys, "left_anti")
     seen = stored.select(*keys).join(F.broadcast(candidates), keys, "left_semi").distinct()
