@@ -1,0 +1,31 @@
+"""Both branches of the size-checked joins (broadcast and shuffle) return the same rows."""
+
+from collections import Counter
+
+from listing_analytics.operators.joins import join_lookup, without_stored_keys
+
+
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_lookup_join_same_rows_broadcast_or_shuffled(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, None), (None, "z")], "k int, v string")
+    lookup = spark.createDataFrame([(1, 10.0), (2, 20.0), (4, 40.0)], "k int, x double")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        small = join_lookup(rows, lookup, "k", how)
+        large = join_lookup(rows, lookup, "k", how, max_broadcast_rows=0)
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert _rows(small) == _rows(large)
+    assert _rows(join_lookup(rows, lookup, "k", "left_anti")) == Counter({(3, None): 1, (None, "z"): 1})
+
+
+def test_stored_keys_dropped_either_way(spark):
+    new = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z"), ("b", 9, "w")],
+                                "d string, c bigint, v string")
+    stored = spark.createDataFrame([("a", 1), ("a", 1), ("b", 9), ("c", 5)], "d string, c bigint")
+    want = Counter({("a", 2, "y"): 1, ("b", 1, "z"): 1})
+    assert _rows(without_stored_keys(new, stored, ["d", "c"])) == want
+    assert _rows(without_stored_keys(new, stored, ["d", "c"], max_broadcast_rows=0)) == want
+    empty = spark.createDataFrame([], "d string, c bigint")
+    assert _rows(without_stored_keys(new, empty, ["d", "c"])) == _rows(new)
