@@ -124,8 +124,8 @@ def tag_counts(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
     title = pairs.select(F.explode(raw_tokens(F.col("product_title"))).alias("token"))
     info = pairs.select(F.explode(raw_tokens(F.col("product_info"))).alias("token"))
     counts = title.unionByName(info).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
-    tags = tag_table(lexicon)
-    return (counts.join(tags, counts["token"] == tags["surface"], "left")
+    tags = tag_table(lexicon).withColumnRenamed("surface", "token")
+    return (join_lookup(counts, tags, "token", "left")
             .select("token", F.coalesce(F.col("lex_tag"), script_tag(F.col("token"))).alias("tag"), "count"))
 
 
