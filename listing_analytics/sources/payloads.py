@@ -217,13 +217,18 @@ def head_of(body: Column) -> Column:
 # ---------------------------------------------------------------- HTML source
 
 def html_link_rows(pages: DataFrame, css_class: str = "flea-market-article-link") -> DataFrame:
-    """``(payload_id, product_code)`` for anchors of ``css_class`` whose href ends in an all-digit segment."""
-    anchors = F.regexp_extract_all(F.col("body"), F.lit("<a\\s[^>]*>"), F.lit(0))
+    """``(payload_id, product_code)`` for anchors of ``css_class`` whose href ends in an all-digit segment.
+
+    Anchor tags are exploded to one row each and read with plain column
+    expressions (no array lambdas), so the stage stays in generated code.
+    """
     cls_re = "(^|\\s)" + css_class.replace("-", "\\-") + "(\\s|$)"
-    marked = F.filter(anchors, lambda t: F.coalesce(_attr(t, "class").rlike(cls_re), F.lit(False)))
-    codes = F.transform(marked, lambda t: digits_to_long(F.substring_index(_attr(t, "href"), "/", -1)))
-    return (pages.select("payload_id", F.explode(codes).alias("product_code"))
-            .where(F.col("product_code").isNotNull()))
+    tags = pages.select("payload_id",
+                        F.explode(F.regexp_extract_all(F.col("body"), F.lit("<a\\s[^>]*>"), F.lit(0))).alias("_tag"))
+    marked = tags.where(F.coalesce(_attr(F.col("_tag"), "class").rlike(cls_re), F.lit(False)))
+    codes = marked.select("payload_id",
+                          digits_to_long(F.substring_index(_attr(F.col("_tag"), "href"), "/", -1)).alias("product_code"))
+    return codes.where(F.col("product_code").isNotNull())
 
 
 def html_link_ids(pages: DataFrame, css_class: str = "flea-market-article-link") -> DataFrame:
