@@ -154,12 +154,12 @@ def pad_left(ids: Column, length: int) -> Column:
     return F.concat(pad, head)
 
 
-def encode(kept: DataFrame, vocab: DataFrame) -> DataFrame:
+def encode(kept: DataFrame, vocab: DataFrame, vocab_stored: bool = False) -> DataFrame:
     """Per-token ids: vocabulary id, or 1 for unknown tokens.
 
     The vocabulary has at most ``cap - 2`` rows, so with the default cap it
     is broadcast; see :func:`join_lookup`.
     """
     v = vocab.select(F.col("token"), F.col("id"))
-    return (join_lookup(kept, v, "token", "left")
+    return (join_lookup(kept, v, "token", "left", stored=vocab_stored)
             .select(TEXT_ID, "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")))

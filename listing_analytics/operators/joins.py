@@ -25,16 +25,17 @@ def written(df: DataFrame, job: str = "lookup") -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, stored: bool = False) -> DataFrame:
     """Join ``lookup`` to ``rows``, broadcasting it only when its row count is proven small.
 
     The lookup is written once to the shared work folder (:func:`written`),
-    so counting it is cheap and the join reads the same copy.
+    so counting it is cheap and the join reads the same copy; pass
+    ``stored=True`` when it is already a read of a written table.
     Up to ``max_broadcast_rows`` rows it is broadcast (no shuffle of
     ``rows``); above that, the join falls back to a shuffle join, which adaptive
     execution can still split when a key is skewed.
     """
-    lookup = written(lookup)
+    lookup = lookup if stored else written(lookup)
     small = lookup.count() <= max_broadcast_rows
     return rows.join(F.broadcast(lookup) if small else lookup, on, how)
 

@@ -107,7 +107,8 @@ class Corpus:
     def kept(self) -> DataFrame:
         """Exploded tokens without stopwords; the stopword table is broadcast only when its size allows."""
         if self._kept is None:
-            self._kept = join_lookup(self.exploded, self.stopwords().select("token"), "token", "left_anti")
+            self._kept = join_lookup(self.exploded, self.stopwords().select("token"), "token", "left_anti",
+                                     stored=bool(self.stage))
         return self._kept
 
     def without_stopwords(self) -> DataFrame:
@@ -123,7 +124,7 @@ class Corpus:
         return self._vocabulary
 
     def dataset(self) -> DataFrame:
-        encoded = K.encode(self.kept(), self.vocabulary())
+        encoded = K.encode(self.kept(), self.vocabulary(), vocab_stored=bool(self.stage))
         per_text = K.regroup(encoded, "id", "ids")
         return (K.attach_by_text(self.rows, per_text, "ids", "int")
                 .withColumn("ids", K.pad_left(F.col("ids"), self.params.length))
