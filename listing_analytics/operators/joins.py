@@ -44,14 +44,16 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str],
                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``rows`` whose key does not occur in ``stored`` (a table that only grows).
 
-    When the distinct keys of ``rows`` are few (checked by counting a
-    written copy), they are broadcast and ``stored`` is only scanned for
-    the keys it shares with them; the few keys found are then broadcast back
-    to drop those rows.  Neither the stored table nor the rows are shuffled.
-    With many keys, one anti join on the keys shuffles both sides instead.
+    ``rows`` is written once (:func:`written`), so its plan runs a single time
+    whichever way the join goes.  When its distinct keys are few, they are
+    broadcast and ``stored`` is only scanned for the keys it shares with them;
+    the few keys found are then broadcast back to drop those rows, and the
+    stored table is never shuffled.  With many keys, one anti join on the keys
+    shuffles both sides instead.
     """
     keys = list(keys)
-    candidates = written(rows.select(*keys).distinct(), "keys")
+    rows = written(rows, "rows")
+    candidates = rows.select(*keys).distinct()
     if candidates.count() > max_broadcast_rows:
         return rows.join(stored.select(*keys).distinct(), keys, "left_anti")
     seen = stored.select(*keys).join(F.broadcast(candidates), keys, "left_semi").distinct()
