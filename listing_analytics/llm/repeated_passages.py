@@ -88,12 +88,17 @@ def _recurring(table: pa.Table) -> pa.Table:
                                                  ("first", pa.binary()), ("source", pa.binary())]))
 
 
-def _letter(number: int) -> str:
-    return chr(number + 1 if number < 0xD000 else number + 0x1000)
+def _letters(number: int) -> str:
+    """Two letters for a word, from separate alphabets, as nodes with very many branches are slow."""
+    return chr(1 + number % 128) + chr(256 + number // 128)
+
+
+UNKNOWN = "\0\0"
+"""Stands for a word that is in none of the passages."""
 
 
 def _automaton(docs: pa.Table, told: pa.Table) -> tuple[ahocorasick.Automaton, dict[bytes, str]]:
-    """The automaton of a shard's recurring passages, over an alphabet with one letter for each word in them.
+    """The automaton of a shard's recurring passages, over an alphabet with two letters for each word in them.
 
     Each 13-word window leads to the smallest id that has it.  Passages are read
     from the one document of the shard that is named as their source.
@@ -116,7 +121,7 @@ def _automaton(docs: pa.Table, told: pa.Table) -> tuple[ahocorasick.Automaton, d
         if text != at:
             words, begins, at = texts[text].split(), int(before[text]), text
         phrase = words[begin - begins:begin - begins + WINDOW_WORDS]
-        automaton.add_word("".join([letters.get(w) or letters.setdefault(w, _letter(len(letters)))
+        automaton.add_word("".join([letters.get(w) or letters.setdefault(w, _letters(len(letters)))
                                     for w in phrase]), first_id)
     automaton.make_automaton()
     return automaton, letters
@@ -130,13 +135,16 @@ def _strip(docs: pa.Table, told: pa.Table) -> pa.Table:
         words = (text or b"").split()
         parts, done, removed = [], 0, 0
         if letters and len(words) >= WINDOW_WORDS:
-            coded = "".join([letters.get(w, "\0") for w in words])
-            for end, first in automaton.iter(coded):
-                if first < doc:
-                    begin = max(end + 1 - WINDOW_WORDS, done)
-                    parts += words[done:begin]
-                    removed += end + 1 - begin
-                    done = end + 1
+            at = 0
+            for known in "".join([letters.get(w, UNKNOWN) for w in words]).split(UNKNOWN):
+                for end, first in automaton.iter(known) if len(known) >= 2 * WINDOW_WORDS else ():
+                    if first < doc:
+                        end = at + end // 2 + 1
+                        begin = max(end - WINDOW_WORDS, done)
+                        parts += words[done:begin]
+                        removed += end - begin
+                        done = end
+                at += len(known) // 2 + 1
         n_words.append(len(words))
         n_removed.append(removed)
         kept.append(b" ".join(parts + words[done:]) if removed else text)
