@@ -20,10 +20,10 @@ BANDS = 32
 ROWS_PER_BAND = 4
 """With 32 bands of 4 values, a pair at the least similarity shares no band once in 190,000 times."""
 
-SKETCH_VALUES = 256
-LEAST_AGREEING = 164
-"""How many of the 256 sketch values agree before two full sets are compared: four standard deviations below
-the 192 expected at the least similarity."""
+SKETCH_VALUES = 512
+LEAST_AGREEING = 345
+"""How many of the 512 sketch values agree before two full sets are compared: four standard deviations below
+the 384 expected at the least similarity."""
 BLOCK = 512
 CELL_ROWS = 50_000
 
@@ -42,7 +42,7 @@ def sketch(owner: np.ndarray, shingles: np.ndarray, n_texts: int, size: int) ->
             break
         value = mix(shingles ^ mix(np.array([turn + 1], np.uint64)))
         at = (value & np.uint64(size - 1)).astype(np.int64) if turn < size else turn - size
-        np.minimum.at(places, owner * size + at, (value >> np.uint64(9)) | np.uint64(turn << 55))
+        np.minimum.at(places, owner * size + at, (value >> np.uint64(10)) | np.uint64(turn << 54))
         open_texts = (places.reshape(n_texts, size) == np.iinfo(np.uint64).max).any(axis=1)
         stay = open_texts[owner]
         owner, shingles = owner[stay], shingles[stay]

@@ -17,7 +17,7 @@ from .words import hash_words, slices, texts_of, words_of
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 """Words whose token ids a task keeps; when there are more, it starts anew."""
 
 
@@ -56,7 +56,8 @@ class WordTokens:
         hashes, first, which = np.unique(hash_words(texts, words), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
             self.clear()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes)
         if len(new):
             data = texts.data.tobytes()
             self._add(hashes[new], [data[a:b].decode("utf-8", "replace") for a, b in
@@ -129,7 +130,11 @@ class SequencePacker:
 def _pack(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens, packer = WordTokens(tokenizer.value), SequencePacker()
+        # The broadcast value lives as long as the worker process, so later tasks find the words of earlier ones.
+        kept = tokenizer.value
+        if "tokens" not in kept:
+            kept["tokens"] = WordTokens(kept["tokenizer"])
+        tokens, packer = kept["tokens"], SequencePacker()
         number = TaskContext.get().partitionId() << 36
         done: list[list[Piece]] = []
 
@@ -174,7 +179,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
     unsigned 32-bit integers), ``doc_tokens, sequence_id, offset`` (place in the sequence).  A
     null or empty text is one end-of-document id.  Null ids and repeated rows are packed like others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")) \
         .mapInArrow(_pack(shared), "doc_id long, start long, length long, ids binary, doc_tokens long, "
                                    "sequence_id long, offset long")
