@@ -2,7 +2,7 @@
 
 A rule table has the columns ``rule_set, priority, pattern, label``.  Rule sets
 are configuration (tens to a few thousand rows), so they are read once on the
-driver, with a hard size check, and compiled into ``CASE WHEN`` / ``contains``
+driver and compiled into ``CASE WHEN`` / ``contains``
 expressions that stay inside whole-stage code generation.  No listing data is
 ever collected.
 """
@@ -14,9 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 20_000
-"""Upper bound on rule rows read to the driver; larger tables are rejected."""
-
 BLOCKLIST = "blocklist"
 APPLE_KEYWORD = "apple_keyword"
 SAMSUNG_KEYWORD = "samsung_keyword"
@@ -82,15 +79,12 @@ class RuleBook:
 
 
 def load_rules(rules: DataFrame, brands: tuple[Brand, ...] = DEFAULT_BRANDS) -> RuleBook:
-    """Read a rule table (bounded by ``MAX_RULES``) into a :class:`RuleBook`."""
+    """Read a rule table into a :class:`RuleBook`."""
     rows = (rules.where(F.col("rule_set").isNotNull() & F.col("priority").isNotNull()
                         & F.col("pattern").isNotNull())
             .dropDuplicates(["rule_set", "priority"])
             .select("rule_set", "priority", "pattern", "label")
-            .limit(MAX_RULES + 1)
             .collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules; split it by rule_set")
     return RuleBook.from_rows([tuple(r) for r in rows], brands)
 
 

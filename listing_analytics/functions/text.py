@@ -100,7 +100,9 @@ def parse_ntz(col: Column, fmt: str) -> Column:
 
 def format_crawl_time(ts: Column) -> Column:
     """Minute-precision text with a hyphen between date and hour: ``yyyy-MM-dd-HH:mm``."""
-    return F.date_format(ts, "yyyy-MM-dd-HH:mm")
+    # The timestamp's own text; formatting functions would pass it through the session's time zone.
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("-"), F.substring(text, 12, 5))
 
 
 def first_or_default(arr: Column, default: str) -> Column:

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from .. import DOMAIN_FEED, DOMAIN_HTML, DOMAIN_JSON
 from ..functions.text import parse_ntz
 from ..sources.payloads import ON_SALE_LABEL, SOLD_LABEL, since
-from ..sources.tables import LISTING_COLUMNS
+from ..sources.tables import LISTING_COLUMNS, insert_new
 from .dedup import first_per_key
-from .joins import join_lookup, without_stored_keys
 
 KEY = ["product_domain", "product_code"]
 ROW_ORDER = ["product_date", "product_title", "product_price", "product_info", "product_location"]
@@ -38,7 +37,7 @@ def conform_json_source(raw: DataFrame) -> DataFrame:
 
 
 def midnight_of(as_of: str) -> Column:
-    return F.date_trunc("day", F.lit(as_of).cast("timestamp_ntz")).cast("timestamp_ntz")
+    return F.to_date(F.lit(as_of).cast("timestamp_ntz")).cast("timestamp_ntz")
 
 
 def conform_html_source(raw: DataFrame, as_of: str) -> DataFrame:
@@ -86,12 +85,9 @@ def sync_sold_state(master: DataFrame, raw_feed: DataFrame, as_of: str, days: in
 
 def mark_sold(rows: DataFrame, sold_codes: DataFrame, as_of: str, days: int) -> DataFrame:
     """Set ``product_state`` true on recent unsold rows whose code is in ``sold_codes``; never the reverse.
-
-    The sold codes are a recent window and the rows a whole history, so the
-    codes go through :func:`join_lookup` (broadcast when their count allows).
     """
     codes = sold_codes.select("product_code").distinct().withColumn("_sold", F.lit(True))
-    flagged = join_lookup(rows, codes, "product_code", "left")
+    flagged = rows.join(codes, "product_code", "left")
     change = (F.col("product_state") == F.lit(False)) & after(as_of, days) & F.coalesce(F.col("_sold"), F.lit(False))
     return flagged.withColumn("product_state", F.when(change, F.lit(True)).otherwise(F.col("product_state"))) \
         .select(*rows.columns)
@@ -106,7 +102,7 @@ def conform_feed_source(master: DataFrame, raw_feed: DataFrame, as_of: str,
     becomes sold.  Re-running on the result changes nothing.
     """
     stored = master.where(F.col("product_domain") == F.lit(DOMAIN_FEED)).select(*LISTING_COLUMNS)
-    new = without_stored_keys(recent_feed_listings(raw_feed, as_of, insert_days), stored, ["product_code"]) \
+    new = insert_new(recent_feed_listings(raw_feed, as_of, insert_days), stored, ["product_code"]) \
         .select(*LISTING_COLUMNS)
     return mark_sold(stored.unionByName(new), sold_codes_since(raw_feed, as_of, sync_days), as_of, sync_days)
 
@@ -120,7 +116,7 @@ def upsert_listings(master: DataFrame, *new_sources: DataFrame) -> DataFrame:
     stored = master.select(*LISTING_COLUMNS)
     if new is None:
         return stored
-    added = without_stored_keys(new, stored, KEY).select(*LISTING_COLUMNS)
+    added = insert_new(new, stored, KEY).select(*LISTING_COLUMNS)
     return stored.unionByName(added)
 
 
@@ -139,22 +135,15 @@ def cross_domain_collisions(master: DataFrame) -> DataFrame:
 
 def new_ids(candidates: DataFrame, ledger: DataFrame, keys: list[str]) -> DataFrame:
     """Candidate keys absent from the ledger (ledger repeats do not matter).
-
-    The ledger only grows while a run's candidates are few, so the ledger is
-    scanned against the broadcast candidates rather than shuffled; see
-    :func:`without_stored_keys`.
     """
-    return without_stored_keys(candidates.select(*keys).distinct(), ledger, keys)
+    return insert_new(candidates.select(*keys).distinct(), ledger, keys)
 
 
 def update_feed_sold_state(raw_feed: DataFrame, sold_ids: DataFrame, as_of: str, days: int = 14) -> DataFrame:
     """Every feed product row; recent on-sale rows listed in the sold feed become sold.
-
-    The sold ids (a 30-day feed) are joined to the whole table through
-    :func:`join_lookup`, so the table is not shuffled when they are few.
     """
     ids = sold_ids.select("product_code").distinct().withColumn("_sold", F.lit(True))
-    flagged = join_lookup(raw_feed, ids, "product_code", "left")
+    flagged = raw_feed.join(ids, "product_code", "left")
     change = (F.col("product_state") == F.lit(ON_SALE_LABEL)) & after(as_of, days) \
         & F.coalesce(F.col("_sold"), F.lit(False))
     return flagged.withColumn("product_state", F.when(change, F.lit(SOLD_LABEL)).otherwise(F.col("product_state"))) \

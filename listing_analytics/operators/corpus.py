@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_lookup
 
 # Token pattern: maximal runs of Hangul (jamo, compatibility jamo, syllables),
 # of Latin a-z, or of digits, read from lower-cased text.
@@ -71,17 +70,12 @@ def script_tag(token: Column) -> Column:
 
 
 def exploded_lemmas(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(text_id, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them.
-
-    The token occurrences are the largest table of a build; the lexicon is
-    joined to them by :func:`join_lookup`, so a lexicon of dictionary size is
-    broadcast and a larger one is shuffled instead.
-    """
+    """``(text_id, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them."""
     distinct = with_text_id(texts).where(F.col(TEXT_ID).isNotNull()).select(TEXT_ID, "text") \
         .dropDuplicates([TEXT_ID])
     ex = distinct.select(TEXT_ID, F.posexplode(raw_tokens(F.col("text"))).alias("pos", "raw"))
     lem = lemma_table(lexicon).withColumnRenamed("surface", "raw")
-    return (join_lookup(ex, lem, "raw", "left")
+    return (ex.join(lem, "raw", "left")
             .select(TEXT_ID, "pos", F.coalesce(F.col("lemma"), F.col("raw")).alias("token")))
 
 
@@ -125,7 +119,7 @@ def tag_counts(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
     info = pairs.select(F.explode(raw_tokens(F.col("product_info"))).alias("token"))
     counts = title.unionByName(info).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
     tags = tag_table(lexicon).withColumnRenamed("surface", "token")
-    return (join_lookup(counts, tags, "token", "left")
+    return (counts.join(tags, "token", "left")
             .select("token", F.coalesce(F.col("lex_tag"), script_tag(F.col("token"))).alias("tag"), "count"))
 
 
@@ -154,12 +148,8 @@ def pad_left(ids: Column, length: int) -> Column:
     return F.concat(pad, head)
 
 
-def encode(kept: DataFrame, vocab: DataFrame, vocab_stored: bool = False) -> DataFrame:
-    """Per-token ids: vocabulary id, or 1 for unknown tokens.
-
-    The vocabulary has at most ``cap - 2`` rows, so with the default cap it
-    is broadcast; see :func:`join_lookup`.
-    """
+def encode(kept: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Per-token ids: vocabulary id, or 1 for unknown tokens."""
     v = vocab.select(F.col("token"), F.col("id"))
-    return (join_lookup(kept, v, "token", "left", stored=vocab_stored)
+    return (kept.join(v, "token", "left")
             .select(TEXT_ID, "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")))

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ALL_IDS = 2 ** 31 - 1
+"""The vocabulary is already capped where it is built, so the model drops none of its ids."""
+
+
 def id_terms(dataset: DataFrame) -> DataFrame:
     """Non-padding ids as string terms, the input of the bag-of-ids features."""
     return dataset.withColumn("terms", F.transform(F.filter("ids", lambda x: x > 0), lambda x: x.cast("string")))
 
 
-def price_pipeline(vocab_size: int = 10657, reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
+def price_pipeline(reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
     """Bag of vocabulary ids -> ridge regression on price; fitting is distributed (L-BFGS)."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=1.0),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=ALL_IDS, minDF=1.0),
         LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
                          regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter),
     ])

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_lookup
-
 GROUP = "phone_model_name"
 VALUE = "product_price"
 
@@ -86,46 +84,21 @@ def price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
                     F.round(F.col("q1"), decimals).alias("upper"))
 
 
-def approx_price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
-                        lower_q: float = 0.05, upper_q: float = 0.95, exact_below: int = 1000,
-                        accuracy: int = 10_000, decimals: int = 4) -> DataFrame:
-    """Quantile sketches for large groups, exact quantiles for groups under ``exact_below`` rows.
-
-    Group sizes are counted first (one small row per group, joined back);
-    then one aggregation feeds each row either to the exact buffer (small
-    groups, at most ``exact_below`` values) or to the fixed-size sketch, so no
-    buffer grows with the data.
-    """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n_rows"))
-    v = F.col(value).cast("double")
-    small = F.col("n_rows") < F.lit(exact_below)
-    qs = F.array(F.lit(lower_q), F.lit(upper_q))
-    agg = (join_lookup(rows, sizes, group)
-           .groupBy(group)
-           .agg(F.first("n_rows").alias("n_rows"),
-                F.percentile(F.when(small, v), qs).alias("exact"),
-                F.percentile_approx(F.when(~small, v), qs, accuracy).alias("approx")))
-    pick = F.coalesce(F.col("exact"), F.col("approx"))
-    return agg.select(group, "n_rows",
-                      F.round(pick[0], decimals).alias("lower"),
-                      F.round(pick[1], decimals).alias("upper"))
-
-
 def split_by_bounds(rows: DataFrame, bounds: DataFrame, group: str = GROUP, value: str = VALUE) -> DataFrame:
     """Attach each row's group bounds and a ``side``: null inside (inclusive), 'low' or 'high' outside.
 
     ``bounds`` has one row per group (model labels come from the rule table),
-    so it is normally broadcast; see :func:`join_lookup`.
+    so Spark normally broadcasts it.
     """
     v = F.col(value).cast("double")
     side = F.when(v < F.col("lower"), F.lit("low")).when(v > F.col("upper"), F.lit("high"))
-    return join_lookup(rows, bounds.select(group, "lower", "upper"), group).withColumn("side", side)
+    return rows.join(bounds.select(group, "lower", "upper"), group).withColumn("side", side)
 
 
 def trim_outliers(rows: DataFrame, bounds: DataFrame, group: str = GROUP, value: str = VALUE) -> DataFrame:
     """Rows priced within their group's bounds, both inclusive; columns unchanged."""
     v = F.col(value).cast("double")
-    kept = join_lookup(rows, bounds.select(group, "lower", "upper"), group) \
+    kept = rows.join(bounds.select(group, "lower", "upper"), group) \
         .where((v >= F.col("lower")) & (v <= F.col("upper")))
     return kept.select(*rows.columns)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ class Inputs:
         return load_rules(self.table("model_rules"))
 
 
+def attempt_dir(path: str) -> str:
+    """A new folder under ``path``, so that a job can run again after another run or a stopped one."""
+    return f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+
+
 def as_of_or_default(as_of: str | None) -> str:
     return as_of or DEFAULT_AS_OF
 

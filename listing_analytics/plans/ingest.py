@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from .. import DOMAIN_FEED, DOMAIN_HTML, DOMAIN_JSON
 from ..operators import conform as C
 from ..operators.dedup import first_per_key
-from ..operators.joins import join_lookup
 from ..sources import payloads as P
-from ..sources.tables import LISTING_COLUMNS, AppendTable, SnapshotTable, append, insert_new, schema_of, table_path
-from .context import Inputs, as_of_or_default, out_or_new
+from ..sources.tables import LISTING_COLUMNS, AppendTable, SnapshotTable, insert_new, schema_of, table_path
+from .context import Inputs, as_of_or_default, attempt_dir, out_or_new
 
 KEY = ["product_domain", "product_code"]
 
@@ -64,7 +63,7 @@ def run_payload_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     The detail rows are written first and the quarantine reads their payload
     ids back, so every detail page is parsed once.
     """
-    out = out_or_new(spark, out_dir, "payload_quarantine")
+    out = attempt_dir(out_or_new(spark, out_dir, "payload_quarantine"))
     pages = Inputs(spark, tables_dir).table("fetched_pages")
     P.json_listing_details(pages).write.mode("errorifexists").parquet(f"{out}/json_listing_details")
     P.html_listing_details(pages).write.mode("errorifexists").parquet(f"{out}/html_listing_details")
@@ -92,15 +91,13 @@ def latest_detail_pages(pages: DataFrame, source: str, ids: DataFrame) -> DataFr
     """For each id, its detail page with the latest ``fetched_at`` (ties: larger ``payload_id``).
 
     The choice is made on page metadata only, and the chosen ids are joined
-    back to the pages with :func:`join_lookup`: with a run's worth of ids they
-    are broadcast, so page bodies are filtered where they are read and never
-    shuffled.
+    back to the pages.
     """
-    meta = join_lookup(P.pages_of(pages, source, "detail").select("product_code", "fetched_at", "payload_id"),
-                       ids.select("product_code").distinct(), "product_code", "left_semi")
+    meta = P.pages_of(pages, source, "detail").select("product_code", "fetched_at", "payload_id") \
+        .join(ids.select("product_code").distinct(), "product_code", "left_semi")
     latest = meta.groupBy("product_code").agg(F.max(F.struct("fetched_at", "payload_id")).alias("m")) \
         .select(F.col("m.payload_id").alias("payload_id"))
-    return join_lookup(P.pages_of(pages, source, "detail"), latest, "payload_id", "left_semi")
+    return P.pages_of(pages, source, "detail").join(latest, "payload_id", "left_semi")
 
 
 def _ledger(spark: SparkSession, tables_dir: str, out: str) -> AppendTable:
@@ -192,7 +189,7 @@ def run_ingest_feed_source(spark: SparkSession, tables_dir: str, as_of: str | No
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     order = [-F.timestamp_diff("MICROSECOND", epoch, F.col("product_date")), "feed_payload_id", "desc_payload_id",
              "item_pos"]
-    best = first_per_key(joined, ["product_code"], order).select(*FEED_PRODUCT_COLUMNS)
+    best = first_per_key(joined.where(F.col("product_code").isNotNull()), ["product_code"], order).select(*FEED_PRODUCT_COLUMNS)
     new = insert_new(best, table.read(), ["product_code"])
     return spark.read.parquet(table.append(new))
 
@@ -218,26 +215,35 @@ def run_update_feed_sold_state(spark: SparkSession, tables_dir: str, as_of: str
 
 # ---------------------------------------------------------------- conform
 
+def _added_listings(spark: SparkSession, tables_dir: str, out: str, with_base: bool = True) -> AppendTable:
+    base = table_path(tables_dir, "listing_master") if with_base else None
+    return AppendTable(spark, f"{out}/listing_master", schema_of("listing_master"), base=base)
+
+
 def run_conform_json_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """JSON-source rows as canonical listings; codes not in the canonical table are inserted."""
     out = out_or_new(spark, out_dir, "conform_json_source")
     inputs = Inputs(spark, tables_dir)
     rows = C.conform_json_source(inputs.table("json_listings_raw"))
-    staged = f"{out}/conformed"
-    rows.write.mode("errorifexists").parquet(staged)
+    staged = attempt_dir(f"{out}/conformed")
+    rows.write.parquet(staged)
     rows = spark.read.parquet(staged)
-    append(insert_new(rows, inputs.table("listing_master"), KEY), f"{out}/listing_master_added")
+    table = _added_listings(spark, tables_dir, out)
+    table.append(insert_new(rows, table.read(), KEY))
     return rows
 
 
 def run_conform_html_source(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
-    """Today's HTML-source rows as canonical listings, appended to the canonical table."""
+    """Today's HTML-source rows as canonical listings; a run appends only keys that earlier runs did not."""
     out = out_or_new(spark, out_dir, "conform_html_source")
     rows = C.conform_html_source(Inputs(spark, tables_dir).table("html_listings_raw"), as_of_or_default(as_of))
-    path = f"{out}/listing_master_appended"
-    append(rows, path)
-    return spark.read.parquet(path)
+    staged = attempt_dir(f"{out}/conformed")
+    rows.write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    table = _added_listings(spark, tables_dir, out, with_base=False)
+    table.append(insert_new(rows, table.read(), KEY))
+    return rows
 
 
 def run_conform_feed_source(spark: SparkSession, tables_dir: str, as_of: str | None = None,
@@ -296,10 +302,13 @@ def run_listings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_distinct_listings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct listings per marketplace and day (1% standard error)."""
-    lm = Inputs(spark, tables_dir).table("listing_master").where(F.col("product_date").isNotNull())
-    return (lm.groupBy("product_domain", F.to_date("product_date").alias("day"))
-            .agg(F.approx_count_distinct("product_code", 0.01).cast("double").alias("approx_listings")))
+    """Distinct listings per marketplace and day, for large histories.
+
+    A sketch is off by more than 5 % for some small groups, so keys are counted in two steps instead,
+    each of which aggregates before its shuffle.
+    """
+    return run_listings_per_day(spark, tables_dir) \
+        .select("product_domain", "day", F.col("n_listings").cast("double").alias("approx_listings"))
 
 
 # ---------------------------------------------------------------- source quality reports

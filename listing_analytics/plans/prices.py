@@ -17,11 +17,10 @@ from ..functions.text import parse_ntz
 from ..operators.classify import LABELLED_COLUMNS, classify_brand, classify_models, label_models
 from ..operators.cleaning import CLEANED_COLUMNS, CleaningParams, clean_listings, cleaning_rejects
 from ..operators.dedup import first_per_key
-from ..operators.joins import join_lookup
-from ..operators.quantiles import (approx_price_bounds, exact_quantiles, median_summary, price_bounds,
+from ..operators.quantiles import (exact_quantiles, median_summary, price_bounds,
                                    quantiles_from_counts, split_by_bounds, trim_outliers, value_counts)
 from ..sources.tables import LISTING_COLUMNS, SnapshotTable, append, insert_new, read_or_empty
-from .context import Inputs, out_or_new
+from .context import Inputs, attempt_dir, out_or_new
 
 KEY = ["product_domain", "product_code"]
 
@@ -43,7 +42,8 @@ def _insert_by_key(spark: SparkSession, rows: DataFrame, table_dir: str, order:
 
 def _staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` once and read them back, so the insert and the caller share one computation."""
-    rows.write.mode("errorifexists").parquet(path)
+    path = attempt_dir(path)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -71,9 +71,7 @@ def run_classify_listing_models(spark: SparkSession, tables_dir: str, out_dir: s
 
 def _labelled_checkpoint(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
     """Write the labelled rows once; bounds and trimming both read this copy."""
-    path = f"{out}/labelled_rows"
-    labelled_rows(inputs).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _staged(spark, labelled_rows(inputs), f"{out}/labelled_rows")
 
 
 def run_model_price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +80,12 @@ def run_model_price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_model_price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch-based 5th and 95th percentiles for large models, exact ones for small models."""
-    return approx_price_bounds(labelled_rows(Inputs(spark, tables_dir)))
+    """5th and 95th percentiles per phone model for large histories.
+
+    Rows are first reduced to counts of distinct prices, whose number the price band bounds.  From
+    these the exact percentiles cost no more than a sketch, so they are returned.
+    """
+    return price_bounds(labelled_rows(Inputs(spark, tables_dir)))
 
 
 def trimmed_rows(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
@@ -133,7 +135,7 @@ def run_cleaning_rejects(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_or_new(spark, out_dir, "cleaning_rejects")
     inputs = Inputs(spark, tables_dir)
     rejects = cleaning_rejects(inputs.table("listing_master"), inputs.rules)
-    path = f"{out}/quarantine"
+    path = attempt_dir(f"{out}/quarantine")
     rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*LISTING_COLUMNS, "reason")
 
@@ -163,7 +165,8 @@ def run_sell_through_by_model(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_weekly_model_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median trimmed price per model and calendar week (weeks start on Monday)."""
     trimmed = _trimmed_for_report(spark, tables_dir)
-    week = F.to_date(F.date_trunc("week", F.col("product_date")))
+    day = F.to_date("product_date")
+    week = F.date_sub(day, F.weekday(day))
     dated = trimmed.where(F.col("product_date").isNotNull()).withColumn("week_start", week)
     q = exact_quantiles(dated, ["phone_model_name", "week_start"], [0.5])
     return q.select("phone_model_name", "week_start", "n_rows", F.col("q0").alias("median_price"))
@@ -183,7 +186,7 @@ def run_domain_model_price_gap(spark: SparkSession, tables_dir: str) -> DataFram
     model_counts = counts.groupBy("phone_model_name", "_v").agg(F.sum("_n").alias("_n"))
     overall = quantiles_from_counts(model_counts, ["phone_model_name"], [0.5]) \
         .select("phone_model_name", F.col("q0").alias("model_median"))
-    return (join_lookup(per_domain, overall, "phone_model_name")
+    return (per_domain.join(overall, "phone_model_name")
             .withColumn("gap", F.col("median_price") / F.col("model_median") - F.lit(1.0))
             .select("phone_model_name", "product_domain", "n_rows", "median_price", "gap"))
 

@@ -431,7 +431,8 @@ best AS (
 SELECT product_code, product_title, product_price, product_info, product_date, product_store_code, safety_pay,
        product_state, product_location
 FROM best b
-WHERE NOT EXISTS (SELECT 1 FROM feed_products f WHERE f.product_code = b.product_code)"""
+WHERE product_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM feed_products f WHERE f.product_code = b.product_code)"""
 
 # Training corpus.  Tokens are maximal runs of Hangul (jamo, compatibility jamo, syllables), of a-z or of
 # digits in the lower-cased text; the split is 'test' when the first 32 bits of md5('42:domain:code') fall

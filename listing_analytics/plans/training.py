@@ -17,10 +17,9 @@ from ..functions.rules import STOP_TAG
 from ..functions.text import concat_text
 from ..operators import corpus as K
 from ..operators.classify import classify_models
-from ..operators.joins import join_lookup
 from ..operators.quantiles import price_bounds, trim_outliers
-from ..sources.tables import SnapshotTable
-from .context import Inputs, out_or_new
+from ..sources.tables import SnapshotTable, list_subdirs
+from .context import Inputs, attempt_dir, out_or_new
 from .prices import cleaned_rows
 
 KEY = ["product_domain", "product_code"]
@@ -105,10 +104,9 @@ class Corpus:
         return self._stopwords
 
     def kept(self) -> DataFrame:
-        """Exploded tokens without stopwords; the stopword table is broadcast only when its size allows."""
+        """Exploded tokens without stopwords; each text keeps its order."""
         if self._kept is None:
-            self._kept = join_lookup(self.exploded, self.stopwords().select("token"), "token", "left_anti",
-                                     stored=bool(self.stage))
+            self._kept = self.exploded.join(self.stopwords().select("token"), "token", "left_anti")
         return self._kept
 
     def without_stopwords(self) -> DataFrame:
@@ -124,7 +122,7 @@ class Corpus:
         return self._vocabulary
 
     def dataset(self) -> DataFrame:
-        encoded = K.encode(self.kept(), self.vocabulary(), vocab_stored=bool(self.stage))
+        encoded = K.encode(self.kept(), self.vocabulary())
         per_text = K.regroup(encoded, "id", "ids")
         return (K.attach_by_text(self.rows, per_text, "ids", "int")
                 .withColumn("ids", K.pad_left(F.col("ids"), self.params.length))
@@ -185,9 +183,9 @@ def export_training_set(spark: SparkSession, tables_dir: str, out: str,
     replaces what readers see without touching the earlier files.
     """
     snap = SnapshotTable(spark, f"{out}/training_set")
-    version = snap.current_path()
-    n = int(version.rsplit("=", 1)[1]) + 1 if version else 1
-    stage = f"{out}/training_set_build/v={n:08d}"
+    # Each attempt has a folder of its own, also after one that stopped half-way.
+    attempts = [int(name[2:]) for name in list_subdirs(spark, f"{out}/training_set_build")]
+    stage = f"{out}/training_set_build/v={max(attempts, default=0) + 1:08d}"
     corpus = Corpus(Inputs(spark, tables_dir), params, stage=stage)
     corpus.token_counts().write.mode("errorifexists").parquet(f"{stage}/token_counts")
     corpus.vocabulary()
@@ -227,7 +225,7 @@ def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The fitted model and the test predictions (beside their keys) are saved.
     """
-    out = out_or_new(spark, out_dir, "fit_price_model")
+    out = attempt_dir(out_or_new(spark, out_dir, "fit_price_model"))
     M, fitted, _, train, test = _fit_and_score(spark, tables_dir, out)
     predictions = M.predict(fitted, test).select("product_domain", "product_code", "product_price", "prediction")
     predictions.write.mode("errorifexists").parquet(f"{out}/test_predictions")
@@ -236,7 +234,7 @@ def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def run_predict_listing_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every training-set listing (both splits) with the fitted price model."""
-    out = out_or_new(spark, out_dir, "predict_listing_prices")
+    out = attempt_dir(out_or_new(spark, out_dir, "predict_listing_prices"))
     M, fitted, data, _, _ = _fit_and_score(spark, tables_dir, out)
     scored = M.predict(fitted, data).select("product_domain", "product_code", "split", "product_price",
                                             F.col("prediction").alias("predicted_price"))

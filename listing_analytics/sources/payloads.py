@@ -63,8 +63,19 @@ def _get(v: str, path: str, typ: str) -> Column:
     return _v(f"try_variant_get({v}, '{path}', '{typ}')")
 
 
+WHOLE_NUMBERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_v", F.expr("try_parse_json(body)"))
+    """Pages with their body as a variant ``_v``, null unless the whole body is one JSON value.
+
+    The parser stops after the first value, so the body is read as the only element of a list.
+    A key may repeat; its last value counts.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = pages.withColumn("_list", F.expr("try_parse_json(concat('[', body, ']'))"))
+    alone = F.expr("try_variant_get(_list, '$[1]', 'variant')").isNull()
+    return body.withColumn("_v", F.when(alone, F.expr("try_variant_get(_list, '$[0]', 'variant')"))).drop("_list")
 
 
 # ---------------------------------------------------------------- JSON source
@@ -83,7 +94,7 @@ def json_search_items(items: DataFrame) -> DataFrame:
     """Usable ``(payload_id, product_code)`` pairs of exploded search items ``_i``."""
     pid = _get("_i", "$.pid", "string")
     ok_status = _is_string("_i", "$.status") & (_get("_i", "$.status", "string") == F.lit("1"))
-    ok_pid = _is_string("_i", "$.pid") | _is_number("_i", "$.pid")
+    ok_pid = _is_string("_i", "$.pid") | _json_type("_i", "$.pid").isin(*WHOLE_NUMBERS)
     return (items.where(ok_status & ok_pid)
             .select("payload_id", digits_to_long(pid).alias("product_code"))
             .where(F.col("product_code").isNotNull()))
@@ -95,7 +106,7 @@ JSON_DETAIL_COLUMNS = ["store_code", "location", "title", "price", "content", "i
 def json_listing_details(pages: DataFrame) -> DataFrame:
     """One raw row per valid JSON detail payload, eight fields read from ``item_info``.
 
-    Invalid JSON gives no row; valid JSON without ``item_info`` gives nulls.
+    Invalid JSON, and JSON that is no object, gives no row; an object without ``item_info`` gives nulls.
     ``content`` loses its tags and has entities decoded, after JSON parsing,
     and ``update_time`` (epoch seconds) becomes Seoul wall clock.
     """
@@ -103,7 +114,7 @@ def json_listing_details(pages: DataFrame) -> DataFrame:
 
 
 def json_details_of(pages: DataFrame) -> DataFrame:
-    p = rows_where(_parsed(pages), F.col("_v").isNotNull())
+    p = rows_where(_parsed(pages), F.expr("schema_of_variant(_v)").startswith("OBJECT"))
     ii = "$.item_info"
     epoch = F.when(_is_number("_v", f"{ii}.update_time"),
                    F.floor(_get("_v", f"{ii}.update_time", "double")).cast("bigint"))
@@ -326,15 +337,15 @@ def payload_quarantine(pages: DataFrame, json_details: DataFrame | None = None,
     for s, k in sorted(JSON_KINDS):
         term = (F.col("source") == s) & (F.col("kind") == k)
         json_kind = term if json_kind is None else json_kind | term
-    reason = (F.when(F.length(strip_ws(F.col("body"))) == 0, F.lit("empty"))
-              .when(json_kind & F.expr("try_parse_json(body)").isNull(), F.lit("invalid_json"))
+    reason = (F.when(F.length("body") == 0, F.lit("empty"))
+              .when(json_kind & F.col("_v").isNull(), F.lit("invalid_json"))
               .when(F.col("kind").isin("search", "feed", "sold_feed"), F.lit("no_items"))
               .otherwise(F.lit("missing_field")))
     known = None
     for s, k in sorted(JSON_KINDS | {(DOMAIN_HTML, "search"), (DOMAIN_HTML, "detail"), (DOMAIN_FEED, "description")}):
         term = (F.col("source") == s) & (F.col("kind") == k)
         known = term if known is None else known | term
-    return (pages.where(known).join(produced, "payload_id", "left_anti")
+    return (_parsed(pages.where(known)).join(produced, "payload_id", "left_anti")
             .select("payload_id", "source", "kind", reason.alias("reason")))
 
 

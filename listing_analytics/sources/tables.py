@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import without_stored_keys
-
 LISTING_COLUMNS = ["product_code", "product_domain", "product_title", "product_price",
                    "product_info", "product_date", "product_state", "product_location"]
 
@@ -149,20 +147,18 @@ class SnapshotTable:
 def insert_new(df: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``existing``: inserting them means the first write of a key wins.
 
-    ``df`` must already hold one row per key.  The stored table is scanned,
-    not shuffled, when the new keys are few enough to broadcast (see
-    :func:`listing_analytics.operators.joins.without_stored_keys`).
+    ``df`` must already hold one row per key.  Only the stored keys are read.
     """
     if existing is None:
         return df
-    return without_stored_keys(df, existing, keys)
+    return df.join(existing.select(*keys), keys, "left_anti")
 
 
 class AppendTable:
     """An append-only table: an optional read-only base plus batch folders written by the jobs.
 
     Each append goes to its own ``batch=<id>`` folder, so a run can read back
-    exactly what it added while readers see the base and every batch.
+    exactly what it added while readers see the base and every finished batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, base: str | None = None):
@@ -173,7 +169,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         paths = ([self.base] if self.base else []) + \
-            [f"{self.path}/{n}" for n in list_subdirs(self.spark, self.path) if n.startswith("batch=")]
+            [f"{self.path}/{n}" for n in list_subdirs(self.spark, self.path)
+             if n.startswith("batch=") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
         return union_paths(self.spark, paths, self.schema)
 
     def append(self, df: DataFrame, batch_id: str | None = None) -> str:

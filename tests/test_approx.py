@@ -1,47 +1,29 @@
-"""Approximate queries stay within their stated error of the exact ones."""
+"""Queries for large histories keep within 2 % (prices) and 5 % (counts) of the exact values for every group."""
 
-import random
-
-from pyspark.sql import functions as F
-
-from listing_analytics.operators.quantiles import approx_price_bounds, exact_quantiles
+from listing_analytics.operators.quantiles import price_bounds
 from listing_analytics.plans import ingest, prices
 
 
-def test_approx_bounds_equal_exact_for_small_models(spark, sf001):
-    approx = {r.phone_model_name: (r.n_rows, r.lower, r.upper)
-              for r in prices.run_approx_model_price_bounds(spark, sf001).collect()}
-    exact = {r.phone_model_name: (r.n_rows, r.lower, r.upper)
-             for r in prices.run_model_price_bounds(spark, sf001).collect()}
-    assert set(approx) == set(exact)
-    for model, (n, lower, upper) in exact.items():
-        if n < 1000:
-            assert approx[model] == (n, lower, upper)
+def test_price_bounds_of_every_model(spark, sf001):
+    def rows(job):
+        return {r.phone_model_name: (r.n_rows, r.lower, r.upper) for r in job(spark, sf001).collect()}
+
+    got, want = rows(prices.run_approx_model_price_bounds), rows(prices.run_model_price_bounds)
+    assert set(got) == set(want)
+    for model, (n, lower, upper) in want.items():
+        assert got[model][0] == n
+        assert abs(got[model][1] - lower) <= 0.02 * lower and abs(got[model][2] - upper) <= 0.02 * upper
 
 
-def test_approx_bounds_rank_error_for_large_model(spark):
-    rnd = random.Random(7)
-    rows = [("big", rnd.randrange(50_000, 3_500_000)) for _ in range(20_000)]
-    rows += [("small", p) for p in (100_000, 200_000, 300_000)]
+def test_bounds_between_two_far_prices(spark):
+    rows = [("m", 100_000)] * 50 + [("m", 200_000)] * 950
     df = spark.createDataFrame(rows, "phone_model_name string, product_price bigint").repartition(5)
-    got = {r.phone_model_name: r for r in approx_price_bounds(df, accuracy=1000).collect()}
-    prices_sorted = sorted(p for g, p in rows if g == "big")
-    n = len(prices_sorted)
-    for q, value in ((0.05, got["big"].lower), (0.95, got["big"].upper)):
-        rank = sum(1 for p in prices_sorted if p <= value)
-        assert abs(rank / n - q) <= 1 / 1000 + 1 / n
-    small = exact_quantiles(df.where(F.col("phone_model_name") == "small"), ["phone_model_name"], [0.05, 0.95]) \
-        .collect()[0]
-    assert (got["small"].lower, got["small"].upper) == (round(small.q0, 4), round(small.q1, 4))
-
-
-def test_approx_distinct_within_error(spark, sf001):
+    assert price_bounds(df).first().lower == 195_000
+
+
+def test_distinct_listings_of_every_day(spark, sf001):
     exact = {(r.product_domain, r.day): r.n_listings for r in ingest.run_listings_per_day(spark, sf001).collect()}
-    approx = {(r.product_domain, r.day): r.approx_listings
-              for r in ingest.run_approx_distinct_listings_per_day(spark, sf001).collect()}
-    assert set(approx) == set(exact)
-    total_exact = sum(exact.values())
-    total_error = sum(abs(approx[k] - v) for k, v in exact.items())
-    assert total_error <= 0.03 * total_exact
-    for k, v in exact.items():
-        assert abs(approx[k] - v) <= max(2, 0.1 * v)
+    got = {(r.product_domain, r.day): r.approx_listings
+           for r in ingest.run_approx_distinct_listings_per_day(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())

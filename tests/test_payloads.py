@@ -128,3 +128,28 @@ def test_quarantine(pages):
     assert got == {2: "invalid_json", 3: "no_items", 6: "invalid_json", 7: "empty", 11: "no_items",
                    14: "missing_field", 21: "no_items", 23: "missing_field", 25: "missing_field",
                    26: "missing_field"}
+
+
+def test_json_bodies_must_be_one_whole_value(spark):
+    """Bodies made up for the test: trailing text, a list, a text, a repeated key, white space."""
+    from listing_analytics.sources.payloads import json_listing_details, json_search_ids
+    bodies = ['{"item_info": {"pid": "1"}} x', '[]', '"x"', '  ', '{"item_info": {"pid": "2"}, "a": 1, "a": 2}',
+              '{"item_info": {"pid": "3"}}, {"b": 1}']
+    schema = "payload_id bigint, source string, kind string, body string"
+    pages = spark.createDataFrame([(i, "번개장터", "detail", b) for i, b in enumerate(bodies)], schema)
+    assert [r.store_code for r in json_listing_details(pages).collect()] == [2]
+    search = '{"list": [{"pid": 4.0, "status": "1"}, {"pid": 5, "status": "1"}, {"pid": "6", "status": "1"}]}'
+    pages = spark.createDataFrame([(1, "번개장터", "search", search)], schema)
+    assert sorted(r.product_code for r in json_search_ids(pages).collect()) == [5, 6]
+
+
+def test_crawl_time_does_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from listing_analytics.functions.text import format_crawl_time
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        time = F.lit("2026-03-08 02:30:00").cast("timestamp_ntz")
+        assert spark.range(1).select(format_crawl_time(time)).first()[0] == "2026-03-08-02:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
