@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .words import hash_words, slices, texts_of, words_of
+from .words import hash_words, lower, slices, texts_of, words_of
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -22,7 +22,7 @@ CACHED_WORDS = 2_000_000
 
 
 class WordTokens:
-    """Token ids of whole texts for tokenizers that never join words across white space.
+    """Token ids of whole texts for lower-casing tokenizers that never join words across white space.
 
     Each distinct word is encoded once.  Its ids stand in one long array, and a
     text is put together by looking its words up there.
@@ -51,7 +51,7 @@ class WordTokens:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by the end-of-document id, and the texts' offsets in them."""
-        texts = texts_of(column)
+        texts = lower(texts_of(column))
         words = words_of(texts)
         hashes, first, which = np.unique(hash_words(texts, words), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
@@ -169,7 +169,7 @@ def _pack(tokenizer):
 def packed_sequences(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of documents in sequences of 4096 tokens.
 
-    ``tokenizer`` is the text of a ``tokenizers`` file whose tokens never span white space.
+    ``tokenizer`` is the text of a ``tokenizers`` file that lower-cases and whose tokens never span white space.
     Each document, its ids and then the end-of-document id 2, is cut into whole
     sequences and a rest.  Rests are packed as they come.  At its end, a task joins
     the sequences that it has still open, and cuts them into full ones and
