@@ -47,9 +47,8 @@ def strip_tags(col: Column) -> Column:
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode the common named and numeric HTML entities (``&amp;`` last, so it is decoded once)."""
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                         ("&#x27;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
+    """Decode the five entities that listing texts in JSON use (``&amp;`` last, so it is decoded once)."""
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         col = F.replace(col, F.lit(entity), F.lit(char))
     return col
 

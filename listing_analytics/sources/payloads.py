@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import DOMAIN_FEED, DOMAIN_HTML, DOMAIN_JSON
-from ..functions.text import (clean_markup, decode_entities, digits_to_long, epoch_to_seoul, feed_whitespace,
+from ..functions import html
+from ..functions.text import (clean_markup, digits_to_long, epoch_to_seoul, feed_whitespace,
                               first_or_default, format_crawl_time, parse_int, parse_ntz, parse_price, strip_tags,
                               strip_ws)
 
@@ -178,67 +179,16 @@ def json_sold_feed_ids(pages: DataFrame, as_of: str, days: int = 30) -> DataFram
             .where(F.col("product_code").isNotNull()).distinct())
 
 
-# ---------------------------------------------------------------- HTML helpers
-
-def _tag_re(elem_id: str) -> str:
-    return "<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*?\\sid\\s*=\\s*[\"']" + elem_id + "[\"'][^>]*>"
-
-
-def element_inner(body: Column, elem_id: str) -> Column:
-    """Inner HTML of the element with ``id=elem_id`` (null when absent or unclosed)."""
-    pattern = "(?s)" + _tag_re(elem_id) + "(.*?)</\\1\\s*>"
-    return F.when(body.rlike(pattern), F.regexp_extract(body, pattern, 2))
-
-
-def element_text(body: Column, elem_id: str) -> Column:
-    """Text of the element with ``id=elem_id``: tags dropped without separator, entities decoded."""
-    return clean_markup(element_inner(body, elem_id))
-
-
-def first_child_p_text(body: Column, elem_id: str) -> Column:
-    """Text of the first ``p`` inside the element with ``id=elem_id``."""
-    pattern = "(?s)" + _tag_re(elem_id) + "(?:(?!</\\1).)*?<p\\b[^>]*>(.*?)</p\\s*>"
-    return F.when(body.rlike(pattern), clean_markup(F.regexp_extract(body, pattern, 2)))
-
-
-def _attr(tag: Column, name: str) -> Column:
-    pattern = "(?s)\\s" + name + "\\s*=\\s*[\"']([^\"']*)[\"']"
-    return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
-
-
-def meta_content(html: Column, name: str) -> Column:
-    """Entity-decoded ``content`` of the first ``meta`` tag with the given ``name``, in any attribute order.
-
-    One regular expression finds the first ``meta`` tag whose first ``name``
-    attribute is ``name`` (the tempered prefix stops at the first ``name=``),
-    so the whole extraction stays in generated code.
-    """
-    quoted = "\\Q" + name + "\\E"
-    tag = "(?s)<meta\\b(?:(?!\\sname\\s*=)[^>])*\\sname\\s*=\\s*[\"']" + quoted + "[\"'][^>]*>"
-    first = F.when(html.rlike(tag), F.regexp_extract(html, tag, 0))
-    return decode_entities(_attr(first, "content"))
-
-
-def head_of(body: Column) -> Column:
-    """The document head: from ``<head>`` to ``</head>`` or, when unclosed, to the end."""
-    pattern = "(?s)<head\\b[^>]*>(.*?)(?:</head\\s*>|$)"
-    return F.when(body.rlike("<head\\b"), F.regexp_extract(body, pattern, 1))
-
-
 # ---------------------------------------------------------------- HTML source
 
 def html_link_rows(pages: DataFrame, css_class: str = "flea-market-article-link") -> DataFrame:
     """``(payload_id, product_code)`` for anchors of ``css_class`` whose href ends in an all-digit segment.
-
-    Anchor tags are exploded to one row each and read with plain column
-    expressions (no array lambdas), so the stage stays in generated code.
     """
-    cls_re = "(^|\\s)" + css_class.replace("-", "\\-") + "(\\s|$)"
-    tags = pages.select("payload_id",
-                        F.explode(F.regexp_extract_all(F.col("body"), F.lit("<a\\s[^>]*>"), F.lit(0))).alias("_tag"))
-    marked = tags.where(F.coalesce(_attr(F.col("_tag"), "class").rlike(cls_re), F.lit(False)))
-    codes = marked.select("payload_id",
-                          digits_to_long(F.substring_index(_attr(F.col("_tag"), "href"), "/", -1)).alias("product_code"))
+    tags = pages.select("payload_id", F.explode(html.start_tags(F.col("body"), "a")).alias("_tag"))
+    classes = F.split(html.attribute(F.col("_tag"), "class"), "\\s+")
+    codes = tags.where(F.array_contains(classes, css_class)).select(
+        "payload_id",
+        digits_to_long(F.substring_index(html.attribute(F.col("_tag"), "href"), "/", -1)).alias("product_code"))
     return codes.where(F.col("product_code").isNotNull())
 
 
@@ -263,14 +213,14 @@ def html_details_of(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     raw = pages.select(
         "payload_id", "product_code", "fetched_at",
-        element_text(body, "article-title").alias("_title"),
-        element_text(body, "article-price").alias("_price"),
-        F.split(F.replace(strip_ws(element_text(body, "article-category")), F.lit(CATEGORY_RUN), F.lit("")),
+        html.text_of(html.element_by_id(body, "article-title")).alias("_title"),
+        html.text_of(html.element_by_id(body, "article-price")).alias("_price"),
+        F.split(F.replace(strip_ws(html.text_of(html.element_by_id(body, "article-category"))), F.lit(CATEGORY_RUN), F.lit("")),
                 " ∙ ").alias("_category"),
-        first_child_p_text(body, "article-detail").alias("_detail"),
-        F.split(element_text(body, "article-counts"), "∙").alias("_counts"),
-        element_text(body, "region-name").alias("_region"),
-        meta_content(body, "product:availability").alias("_availability"))
+        html.text_of(html.first_inside(html.element_by_id(body, "article-detail"), "p")).alias("_detail"),
+        F.split(html.text_of(html.element_by_id(body, "article-counts")), "∙").alias("_counts"),
+        html.text_of(html.element_by_id(body, "region-name")).alias("_region"),
+        html.meta_content(body, "product:availability").alias("_availability"))
 
     def count_at(i: int) -> Column:
         return parse_int(F.get(F.split(strip_ws(F.get(F.col("_counts"), i)), " "), 1))
@@ -302,7 +252,7 @@ def html_listing_details(pages: DataFrame) -> DataFrame:
 def html_meta_description(pages: DataFrame) -> DataFrame:
     """Feed listing descriptions from the ``description`` meta tag in the head of description pages."""
     desc = pages_of(pages, DOMAIN_FEED, "description")
-    info = feed_whitespace(meta_content(head_of(F.col("body")), "description"))
+    info = feed_whitespace(html.meta_content(html.head_of(F.col("body")), "description"))
     return rows_where(desc.select("payload_id", "product_code", info.alias("product_info")),
                       F.col("product_info").isNotNull())
 

@@ -153,3 +153,36 @@ def test_crawl_time_does_not_depend_on_the_session_time_zone(spark):
         assert spark.range(1).select(format_crawl_time(time)).first()[0] == "2026-03-08-02:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_valid_html_in_every_form(spark):
+    """Pages made up for the test: quoting, letter case, comments, scripts, nesting and character references."""
+    schema = "payload_id bigint, source string, kind string, product_code bigint, fetched_at timestamp_ntz, body string"
+
+    def page(kind, body, source="당근마켓"):
+        return spark.createDataFrame([(1, source, kind, 7, FETCHED, body)], schema)
+
+    links = """<A CLASS='x flea-market-article-link' HREF='/a/1'><a title="a > b" href=/a/2 class=flea-market-article-link>
+        <!-- <a class="flea-market-article-link" href="/a/3"> --><a class="flea-market-article-link-x" href="/a/4">
+        <script>'<a class="flea-market-article-link" href="/a/5">'</script>
+        <a title='<a class="flea-market-article-link" href="/a/6">' href="/a/7">
+        <a data-href="/a/8" href = "/a/9" class="flea-market-article-link"/> 1 < 2 <"""
+    assert sorted(r[0] for r in P.html_link_ids(page("search", links)).collect()) == [1, 2, 9]
+
+    detail = (HTML_DETAIL.replace('<div id="region-name">역삼동</div>', "<DIV id=region-name><div>역삼</div>동</DIV>")
+              .replace('<div id="article-detail"><p>상태', '<div id="article-detail"><div>x</div><p title="</p>">&#8361;&#x41;&hellip;')
+              .replace('<h1 id="article-title">', '<!-- <h1 id="article-title">no</h1> --><h1 class="a>b" id=\'article-title\'>'))
+    row = P.html_listing_details(page("detail", detail)).first()
+    assert (row.title, row.location, row.content) == ("아이폰 12", "역삼동", "₩A… 좋아요직거래 원합니다")
+
+    for tag, expected in [('<meta name="description" content="it\'s good">', "it's good"),
+                          ("<META content='a > b' NAME=description>", "a > b"),
+                          ('<!-- <meta name="description" content="old"> --><meta name="description" content="&amp;lt;new"/>',
+                           "&lt;new"),
+                          ('<meta name="description" content="">', "")]:
+        body = f"<html><head><title>t</title>{tag}</head><body></body></html>"
+        assert [r.product_info for r in P.html_meta_description(page("description", body, "중고나라")).collect()] == [expected]
+
+    for long in ("<b>x</b>" * 50_000, "x" * 1_000_000, "<" * 200_000, "&" * 200_000):
+        body = detail.replace("직거래", long)
+        assert P.html_listing_details(page("detail", body)).count() == 1
