@@ -8,22 +8,30 @@ run and written, because counts, stopwords and encoding all read it.
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import STOP_TAG
 from ..functions.text import concat_text
 from ..operators import corpus as K
+from ..operators import model as M
 from ..operators.classify import classify_models
+from ..operators.cleaning import CleaningParams, clean_listings
 from ..operators.quantiles import price_bounds, trim_outliers
-from ..sources.tables import SnapshotTable, list_subdirs
-from .context import Inputs, attempt_dir, out_or_new
+from ..session import work_dir
+from ..sources.tables import SnapshotTable, list_subdirs, path_exists, write_marker
+from .context import Inputs, out_or_new
 from .prices import cleaned_rows
 
 KEY = ["product_domain", "product_code"]
 DATASET_COLUMNS = ["product_domain", "product_code", "split", "ids", "product_price"]
+SAVED = "_SAVED"
 
 
 @dataclass(frozen=True)
@@ -210,14 +218,33 @@ def run_build_training_set(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(export_training_set(spark, tables_dir, out)).select(*DATASET_COLUMNS)
 
 
-def _fit_and_score(spark: SparkSession, tables_dir: str, out: str):
-    from ..operators import model as M
-    data = spark.read.parquet(export_training_set(spark, tables_dir, out)).select(*DATASET_COLUMNS)
-    train = data.where(F.col("split") == F.lit("train"))
-    test = data.where(F.col("split") == F.lit("test"))
-    fitted = M.fit(train)
-    fitted.write().save(f"{out}/price_model")
-    return M, fitted, data, train, test
+def models_folder(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
+    """Where the price models of these tables are kept, in the shared work folder unless ``out_dir`` is given."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return out_dir.rstrip("/") if out_dir else f"{work_dir(spark)}/listing_analytics/price_models/{tables}"
+
+
+def save_price_model(spark: SparkSession, tables_dir: str, models: str) -> str:
+    """Fit a price model and save it beside its training set, vocabulary and stopwords; return the new folder.
+
+    The marker comes last, so a fit that stopped half-way is never taken for a saved model.
+    """
+    saved = f"{models}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    data = spark.read.parquet(export_training_set(spark, tables_dir, saved))
+    M.fit(data.where(F.col("split") == F.lit("train"))).write().save(f"{saved}/price_model")
+    write_marker(spark, f"{saved}/{SAVED}")
+    return saved
+
+
+def saved_price_model(spark: SparkSession, tables_dir: str, models: str) -> str:
+    """Folder of the newest saved price model; one is fitted only if there is none."""
+    runs = [f"{models}/{name}" for name in reversed(list_subdirs(spark, models))]
+    return next((run for run in runs if path_exists(spark, f"{run}/{SAVED}")), None) \
+        or save_price_model(spark, tables_dir, models)
+
+
+def _training_set(spark: SparkSession, saved: str) -> DataFrame:
+    return SnapshotTable(spark, f"{saved}/training_set").read().select(*DATASET_COLUMNS)
 
 
 def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -225,18 +252,39 @@ def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The fitted model and the test predictions (beside their keys) are saved.
     """
-    out = attempt_dir(out_or_new(spark, out_dir, "fit_price_model"))
-    M, fitted, _, train, test = _fit_and_score(spark, tables_dir, out)
-    predictions = M.predict(fitted, test).select("product_domain", "product_code", "product_price", "prediction")
-    predictions.write.mode("errorifexists").parquet(f"{out}/test_predictions")
-    return M.test_metrics(spark.read.parquet(f"{out}/test_predictions"), train)
+    saved = save_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
+    data = _training_set(spark, saved)
+    predictions = M.predict(PipelineModel.load(f"{saved}/price_model"), data.where(F.col("split") == F.lit("test")))
+    predictions.select("product_domain", "product_code", "product_price", "prediction") \
+        .write.mode("errorifexists").parquet(f"{saved}/test_predictions")
+    return M.test_metrics(spark.read.parquet(f"{saved}/test_predictions"), data.where(F.col("split") == F.lit("train")))
 
 
 def run_predict_listing_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every training-set listing (both splits) with the fitted price model."""
-    out = attempt_dir(out_or_new(spark, out_dir, "predict_listing_prices"))
-    M, fitted, data, _, _ = _fit_and_score(spark, tables_dir, out)
-    scored = M.predict(fitted, data).select("product_domain", "product_code", "split", "product_price",
-                                            F.col("prediction").alias("predicted_price"))
-    scored.write.mode("errorifexists").parquet(f"{out}/predictions")
-    return spark.read.parquet(f"{out}/predictions")
+    """Score every training-set listing (both splits) with the saved price model."""
+    saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
+    scored = M.predict(PipelineModel.load(f"{saved}/price_model"), _training_set(spark, saved))
+    return scored.select("product_domain", "product_code", "split", "product_price",
+                         F.col("prediction").alias("predicted_price"))
+
+
+def run_price_listings_on_sale(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the saved price model expects for listings still on sale, beside what their sellers ask.
+
+    Listings are cleaned and labelled like sold ones, and their texts encoded
+    with the vocabulary and stopwords saved with the model.  The price depends
+    on the text alone; a text without known words gets the model's base price.
+    """
+    inputs = Inputs(spark, tables_dir)
+    saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
+    build = f"{saved}/training_set_build/v=00000001"
+    on_sale = inputs.table("listing_master").where(~F.col("product_state"))
+    cleaned = clean_listings(on_sale, inputs.rules, CleaningParams(require_sold=False))
+    rows = K.with_text_id(classify_models(cleaned, inputs.rules, keep_columns=True)
+                          .withColumn("text", concat_text(F.col("product_title"), F.col("product_info"))))
+    kept = K.exploded_lemmas(rows, inputs.table("morph_lexicon")) \
+        .join(spark.read.parquet(f"{build}/stopwords").select("token"), "token", "left_anti")
+    ids = K.regroup(K.encode(kept, spark.read.parquet(f"{build}/vocabulary")), "id", "ids")
+    encoded = K.attach_by_text(rows, ids, "ids", "int").withColumn("ids", K.pad_left(F.col("ids"), TrainingParams.length))
+    return M.predict(PipelineModel.load(f"{saved}/price_model"), encoded).select(
+        "product_domain", "product_code", "phone_model_name", "product_price", F.col("prediction").alias("predicted_price"))

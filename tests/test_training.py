@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 from listing_analytics.functions.rules import STOP_TAG, load_rules
+from listing_analytics.operators.classify import classify_models
+from listing_analytics.operators.cleaning import CleaningParams, clean_listings
 from listing_analytics.plans import training
-from listing_analytics.sources.tables import read_table
+from listing_analytics.sources.tables import list_subdirs, read_table
 
 TOKEN = re.compile("[ᄀ-ᇿㄱ-ㆎ가-힣]+|[a-z]+|[0-9]+")
 
@@ -70,3 +72,20 @@ def test_price_model_beats_mean(spark, sf001):
     assert set(metrics) == {"rmse", "mae", "baseline_rmse", "n_test"}
     assert metrics["n_test"] > 0
     assert metrics["rmse"] < metrics["baseline_rmse"]
+
+
+def test_listings_on_sale_are_priced_with_the_saved_model(spark, sf001, odd_dir, scratch):
+    first = training.run_price_listings_on_sale(spark, sf001, out_dir=scratch).collect()
+    models = list_subdirs(spark, scratch)
+    again = training.run_price_listings_on_sale(spark, sf001, out_dir=scratch).collect()
+    assert len(models) == 1 and list_subdirs(spark, scratch) == models
+    assert Counter(first) == Counter(again)
+    mean = training.run_predict_listing_prices(spark, sf001, out_dir=scratch).where("split = 'train'") \
+        .selectExpr("avg(product_price)").first()[0]
+    assert sum(abs(r.predicted_price - r.product_price) for r in first) < sum(abs(mean - r.product_price) for r in first)
+
+    on_sale = read_table(spark, odd_dir, "listing_master").where("not product_state")
+    cleaned = clean_listings(on_sale, load_rules(read_table(spark, odd_dir, "model_rules")), CleaningParams(require_sold=False))
+    labelled = classify_models(cleaned, load_rules(read_table(spark, odd_dir, "model_rules")))
+    odd = training.run_price_listings_on_sale(spark, odd_dir, out_dir=f"{scratch}/odd").collect()
+    assert len(odd) == labelled.count() and all(r.predicted_price == r.predicted_price for r in odd)
