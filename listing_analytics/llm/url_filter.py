@@ -52,15 +52,16 @@ def _links(pages: DataFrame) -> DataFrame:
 
 
 def host_trust(judged: DataFrame) -> DataFrame:
-    """``host, trust, distrust`` by personalised PageRank.
+    """``host, trust, distrust`` by PageRank of walks that start at each host.
 
-    Trust starts at hosts with allowed pages and follows links.  Distrust starts at hosts with
-    blocked pages and runs against the links, to hosts that point to them.
+    Distrust is the share of a walk along the links that falls on blocked pages, and trust the share of a
+    walk against the links that falls on allowed ones.  A host thus gets the mean of the hosts it
+    links to, or is linked from, however many others link to the same ones.
     Seeds are weighted by the share of a host's pages that the rules judge so.
     """
     links = _links(judged)
-    ways = links.select(F.lit("trust").alias("kind"), "a", "b", "weight") \
-        .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+    ways = links.select(F.lit("distrust").alias("kind"), "a", "b", "weight") \
+        .unionByName(links.select(F.lit("trust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     out = ways.groupBy("kind", "a").agg(F.sum("weight").alias("all"))
     ways = ways.join(out, ["kind", "a"]).select("kind", "a", "b", (F.col("weight") / F.col("all")).alias("share")).checkpoint()
     seeds = judged.where("host <> ''").groupBy("host").agg(
@@ -70,8 +71,8 @@ def host_trust(judged: DataFrame) -> DataFrame:
     start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
     scores = start
     for turn in range(ROUNDS):
-        moved = scores.withColumnRenamed("host", "a").join(ways, ["kind", "a"]) \
-            .select("kind", F.col("b").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+        moved = scores.withColumnRenamed("host", "b").join(ways, ["kind", "b"]) \
+            .select("kind", F.col("a").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
         scores = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if turn % 2:
             scores = scores.checkpoint()

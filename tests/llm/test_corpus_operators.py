@@ -181,6 +181,15 @@ def test_url_rules(spark):
     assert got[7][2] is None and got[8] == ("z.org", "/p", None, "block")
 
 
+@pytest.mark.parametrize("n_hosts", [1, 2, 40])
+def test_all_hosts_around_a_blocked_one_are_blocked(spark, n_hosts):
+    farm = [(i, f"http://farm{i}.org/", '<a href="http://bad.net/es/1">') for i in range(n_hosts)]
+    others = [(100, "http://bad.net/es/1", ""), (101, "http://fine.org/", '<a href="http://other.org/">')]
+    pages = spark.createDataFrame(farm + others, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filtered_pages(pages).collect()}
+    assert got == {**{i: "block" for i in range(n_hosts)}, 100: "block", 101: "allow"}
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
