@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-ROUNDS = 10
+ROUNDS = 4
+"""Rounds between two checkpoints."""
+TOLERANCE = 1e-6
+"""Scores are final once no host's score has changed by more than this since the last checkpoint."""
 BLOCKED_SHARE = 0.5
 """A host is blocked if it is trusted this much less than distrusted, in units of a host all of whose pages are blocked."""
 
@@ -57,7 +60,8 @@ def host_trust(judged: DataFrame) -> DataFrame:
     Distrust is the share of a walk along the links that falls on blocked pages, and trust the share of a
     walk against the links that falls on allowed ones.  A host thus gets the mean of the hosts it
     links to, or is linked from, however many others link to the same ones.
-    Seeds are weighted by the share of a host's pages that the rules judge so.
+    Seeds are weighted by the share of a host's pages that the rules judge so.  Rounds go on until the
+    scores stand still; each one shrinks the largest change by 15 % at least, so they do on any graph.
     """
     links = _links(judged)
     ways = links.select(F.lit("distrust").alias("kind"), "a", "b", "weight") \
@@ -69,13 +73,16 @@ def host_trust(judged: DataFrame) -> DataFrame:
         F.avg((F.coalesce("ruling", F.lit("")) == "block").cast("double")).alias("distrust")) \
         .unpivot("host", ["trust", "distrust"], "kind", "seed").where("seed > 0").checkpoint()
     start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
-    scores = start
-    for turn in range(ROUNDS):
-        moved = scores.withColumnRenamed("host", "b").join(ways, ["kind", "b"]) \
-            .select("kind", F.col("a").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        scores = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if turn % 2:
-            scores = scores.checkpoint()
+    scores, change = start, 1.0
+    while change > TOLERANCE:
+        before = scores
+        for _ in range(ROUNDS):
+            moved = scores.withColumnRenamed("host", "b").join(ways, ["kind", "b"]) \
+                .select("kind", F.col("a").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+            scores = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        change = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host") \
+            .agg(F.abs(F.sum("score")).alias("change")).agg(F.max("change")).first()[0] or 0.0
     return scores.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
 
 

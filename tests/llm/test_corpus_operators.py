@@ -190,6 +190,14 @@ def test_all_hosts_around_a_blocked_one_are_blocked(spark, n_hosts):
     assert got == {**{i: "block" for i in range(n_hosts)}, 100: "block", 101: "allow"}
 
 
+def test_trust_is_final_where_links_form_a_cycle(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.net/es/1", '<a href="http://b.org/">'), (2, "http://b.org/", '<a href="http://a.net/">')],
+        "page_id long, url string, html string")
+    got = {r.host: r.distrust for r in url_filter.filtered_pages(pages).collect()}
+    assert abs(got["a.net"] - 0.15 / (1 - 0.85 ** 2)) < 1e-5 and abs(got["b.org"] - 0.85 * got["a.net"]) < 1e-5
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
