@@ -166,7 +166,21 @@ def test_benchmark_items_with_other_values_match(spark):
         "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.exact) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
-    assert got == {(1, 7, True), (2, 7, False)}
+    # Document 3 has another name once, and then 17 words in a row as they are in the item.
+    assert got == {(1, 7, True), (2, 7, False), (3, 7, True)}
+
+
+def matches(spark, text, item):
+    docs, benchmark = (spark.createDataFrame([(1, x)], f"{i} long, text string") for i, x in [("doc_id", text), ("item_id", item)])
+    return [(r.n_words, r.exact) for r in decontamination.benchmark_matches(docs, benchmark).collect()]
+
+
+def test_slots_are_compared_within_stretches(spark):
+    item = "If a man eats 2 apples every day and sleeps for 2 days, how many are left at the end?"
+    assert matches(spark, item.replace("2 apples", "3 apples").replace("2 days", "5 days"), item) == [(20, False)]
+    item = "Then Anna saw 12 red birds near the lake and Anna told him."
+    assert matches(spark, item.replace("Anna", "Bert"), item) == [(13, False)]
+    assert matches(spark, item.replace("Anna", "Bert", 1), item) == []
 
 
 def test_url_rules(spark):
