@@ -14,9 +14,9 @@ from .words import Texts, byte_set, hash_windows, hash_words, lower, mix, slices
 
 TEMPLATE_WORDS = 8
 LEAST_LITERALS = 5
-"""Words of a template window that are not placeholders; windows with fewer say too little."""
+"""Words of a template window that are not placeholders; windows with fewer match by their literal words only."""
 LEAST_WORDS = 13
-"""Words of an item that a document must have."""
+"""Words of an item that a document must have; of a shorter item, all."""
 FILTER_BITS = 1 << 23
 """Size of the filter that every task gets: 1 MB, whatever the size of the benchmark."""
 
@@ -72,19 +72,21 @@ def typed_words(texts: Texts) -> Typed:
 
 
 def windows(words: Typed, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and literal hash of each window with enough literal words."""
+    """Hash, first word and literal hash of each window: one by its template, and one by its literal words if they differ."""
     found, first = hash_windows(words.typed, words.text, size)
     literal, _ = hash_windows(words.literal, words.text, size)
     slots = np.append(0, np.cumsum(words.values % KINDS > 0))
     slots = slots[first + size] - slots[first]
     telling = size - slots >= LEAST_LITERALS
-    return found[telling], first[telling], literal[telling]
+    exact = (slots > 0) | ~telling
+    return tuple(np.concatenate(x) for x in (
+        (found[telling], literal[exact]), (first[telling], first[exact]), (literal[telling], literal[exact])))
 
 
 def _template_rows(bits: np.ndarray | None, sizes: Sequence[int]):
     """Rows of template windows of these sizes; with ``bits``, only of those that the filter knows.
 
-    Without ``bits``, the texts are items, and those under 13 words are left out.
+    Without ``bits``, the texts are items: one under 13 words is a single window.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -94,7 +96,7 @@ def _template_rows(bits: np.ndarray | None, sizes: Sequence[int]):
                 found, first, literal = windows(words, size)
                 if bits is None:
                     length = lengths[words.text[first]]
-                    kept = length >= LEAST_WORDS
+                    kept = (length == size) | ((length >= LEAST_WORDS) & (size == TEMPLATE_WORDS))
                 else:
                     place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
                     kept = (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
@@ -177,17 +179,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     """Documents that hold a stretch of a benchmark item: ``doc_id, item_id, n_words, exact``.
 
     Numbers, names (capitalised words inside a sentence) and units after a number
-    become typed placeholders.  Windows of eight such words are joined by hash.
+    become typed placeholders.  Windows of eight such words are joined by hash, and so are their literal
+    words, so that exact copies match whatever they consist of.
     A document matches an item if windows at one shift cover 13 words or
     more, where each name and unit of a stretch is always replaced by the same one; see ``matched_words``.
+    An item under 13 words must be there as a whole.
     ``exact`` tells that all matching words are equal.  There is one row for each document and item, at the
-    shift with most words.  Null or empty texts, items under 13 words and null ids match nothing.
+    shift with most words.  Null or empty texts and null ids match nothing.
 
     Document windows first pass a filter of fixed size, so only likely hits are shuffled.
     """
     schema = "template long, id long, place long, least long, words array<long>"
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null") \
-        .mapInArrow(_template_rows(None, [TEMPLATE_WORDS]), schema)
+        .mapInArrow(_template_rows(None, range(1, LEAST_WORDS)), schema)
     found = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null") \
         .mapInArrow(_template_rows(*_filter_of(items)), schema)
     hits = found.alias("d").join(items.distinct().alias("b"), F.col("d.template") == F.col("b.template")) \

@@ -183,6 +183,15 @@ def test_slots_are_compared_within_stretches(spark):
     assert matches(spark, item.replace("Anna", "Bert", 1), item) == []
 
 
+def test_dense_and_short_items_match_when_copied(spark):
+    dense = "A car goes 60 km at 30 km/h for 2 h, 90 km at 45 km/h for 2 h."
+    titles = "The Old Man And The Sea By The Great River Of New York"
+    short = "Who painted the ceiling of the chapel?"
+    for item, n_words in [(dense, 19), (titles, 13), (short, 7), ("Why 7?", 2)]:
+        assert matches(spark, f"they asked {item} and went on", item) == [(n_words, True)]
+    assert matches(spark, "Who painted the floor of the chapel?", short) == []
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([
         (1, "http://A.example.com/en/x", ""), (2, "https://www.example.com/en/", None), (3, "http://x.com/a?b", ""),
