@@ -19,7 +19,7 @@ RANGES = 20
 LEAST_ROWS = 200
 """Rows in a range, on average, at least; small tables thus have fewer ranges, or a single one."""
 SAMPLE = 10_000
-"""Vectors on which the steps and the ranges are fitted, at most."""
+"""Distinct vectors on which the steps and the ranges are fitted, about."""
 CELL_ROWS = 8192
 
 
@@ -116,22 +116,30 @@ def _ranged(shared, query: bool):
 
 def _nearest(k: int):
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        """The k best candidates of one cell for each of its queries; ties at the end are kept whole."""
+        """The k best candidates of one cell for each of its queries.
+
+        A row is a vector with its smallest ids.  One vector more than k is looked at, as the query's own may have no other id.
+        """
         out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(rows) and len(queries):
-            ids, vectors = rows.column("id").to_numpy(), _matrix(rows.column("vector"))
+            lists, vectors = rows.column("ids").combine_chunks(), _matrix(rows.column("vector"))
+            ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            begins = np.cumsum(sizes) - sizes
             asked, points = queries.column("id").to_numpy(), _matrix(queries.column("vector"))
             for at in range(0, len(asked), 256):
                 some = slice(at, at + 256)
                 scores = points[some] @ vectors.T
-                scores[asked[some][:, None] == ids[None, :]] = -np.inf
-                bar = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(scores), -np.inf)
-                i, j = np.nonzero((scores >= bar[:, None] - 1e-9 * np.abs(bar[:, None])) & (scores > -np.inf)
-                                  if len(ids) > k else scores > -np.inf)
-                out[0].append(asked[some][i])
-                out[1].append(ids[j])
-                # Summed row by row, so that equal vectors get equal scores wherever they stand.
-                out[2].append((points[some][i] * vectors[j]).sum(axis=1))
+                # Ties at the end are kept whole.
+                bar = np.partition(scores, -k - 1, axis=1)[:, -k - 1] if len(sizes) > k else np.full(len(scores), -np.inf)
+                i, j = np.nonzero(scores >= bar[:, None] - (1e-9 * np.abs(bar[:, None]) if len(sizes) > k else 0))
+                # Summed row by row, so that a vector gets the same score in every cell.
+                score = (points[some][i] * vectors[j]).sum(axis=1)
+                n = sizes[j]
+                each = np.repeat(begins[j] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                query, found, score = np.repeat(asked[some][i], n), ids[each], np.repeat(score, n)
+                other = query != found
+                for column, values in zip(out, (query, found, score)):
+                    column.append(values[other])
         query, found, score = map(np.concatenate, out)
         order = np.lexsort((found, -score, query))
         query, found, score = query[order], found[order], score[order]
@@ -148,7 +156,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     neighbour.  Vectors that are null or zero, have null or non-finite components, a null id, or another length than
     most take no part.  Repeated rows count once.
 
-    Every row stands on 12 curves.  The ranges that a query looks through hold 15 % of each curve, so
+    Every distinct vector stands on 12 curves, with as many of its ids as a result can hold.  The ranges that a query looks through hold 15 % of each curve, so
     work grows with the product of rows and queries, as data without clusters need it.
     """
     spark = vectors.sparkSession
@@ -156,25 +164,30 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
                           F.coalesce(is_query, F.lit(False)).alias("asks")) \
         .where("id is not null and vector is not null") \
         .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))) \
-        .where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["id"])
+        .where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["id"]).withColumn("code", F.xxhash64("vector"))
     sizes = rows.groupBy(F.size("vector").alias("length")).agg(
-        F.count("*").alias("n"), F.count_if("asks").alias("asking"),
+        F.count("*").alias("n"), F.count_distinct("code").alias("distinct"), F.count_if("asks").alias("asking"),
         F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("square"))
     most = sizes.orderBy(F.desc("n"), "length").first()
     if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == most["length"])
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()
-    ranges = min(RANGES, 1 + most["n"] // LEAST_ROWS)
+    sample = rows.where(F.pmod(F.xxhash64("code"), F.lit(most["distinct"])) < SAMPLE).select("code", "vector") \
+        .dropDuplicates(["code"]).select("vector").toArrow()
+    ranges = min(RANGES, 1 + most["distinct"] // LEAST_ROWS)
     shared = spark.sparkContext.broadcast(tuple(fit_curves(_matrix(sample.column(0)), most["square"] ** 0.5, ranges)))
     # Cells hold a bounded number of rows and of queries: both are split by id, and meet in every combination.
-    row_parts, query_parts = (1 + n // (ranges * CELL_ROWS) for n in (most["n"], 3 * most["asking"]))
-    schema = "curve long, range long, id long, vector array<double>"
+    row_parts, query_parts = (1 + n // (ranges * CELL_ROWS) for n in (most["distinct"], 3 * most["asking"]))
+    # The limit cuts copies before they are shuffled, so a vector may have any number of them.
+    copies = Window.partitionBy("code", "vector").orderBy("id")
+    distinct = rows.select("code", "vector", "id").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1) \
+        .groupBy("code", "vector").agg(F.collect_list("id").alias("ids"))
+    schema = "curve long, range long, {} vector array<double>"
     cell = ["curve", "range", "row_part", "query_part"]
-    placed = rows.select("id", "vector").mapInArrow(_ranged(shared, False), schema) \
-        .withColumn("row_part", F.pmod(F.xxhash64("id"), F.lit(row_parts))) \
+    placed = distinct.select("ids", "vector").mapInArrow(_ranged(shared, False), schema.format("ids array<long>,")) \
+        .withColumn("row_part", F.pmod(F.xxhash64("ids"), F.lit(row_parts))) \
         .withColumn("query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))))
-    asked = rows.where("asks").select("id", "vector").mapInArrow(_ranged(shared, True), schema) \
+    asked = rows.where("asks").select("id", "vector").mapInArrow(_ranged(shared, True), schema.format("id long,")) \
         .withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts))) \
         .withColumn("row_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_parts - 1).cast("long"))))
     found = placed.groupBy(*cell).cogroup(asked.groupBy(*cell)) \

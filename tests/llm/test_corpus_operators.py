@@ -158,6 +158,21 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest_neighbours(df.where("vec_id = 9001"), F.lit(True)).isEmpty()
 
 
+def test_neighbours_find_copies_that_are_a_third_of_the_rows(spark):
+    vectors = np.random.default_rng(6).normal(size=(6000, 24))
+    vectors[::3] = vectors[0] * 1.5
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    asking = [i for i, best in enumerate(scores.argmax(axis=1).tolist()) if i % 3 and best % 3 == 0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id").isin([*asking, 3])).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    copies = list(range(0, 66, 3))
+    assert len(asking) > 50 and all(found[q] == copies[:20] for q in asking)
+    assert found[3] == [i for i in copies if i != 3][:20]
+
+
 def test_benchmark_items_with_other_values_match(spark):
     item = "Yesterday Anna bought 12 apples and gave 5 km of rope to the old man before Anna went home."
     docs = spark.createDataFrame([
