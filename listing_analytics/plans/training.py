@@ -260,12 +260,23 @@ def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return M.test_metrics(spark.read.parquet(f"{saved}/test_predictions"), data.where(F.col("split") == F.lit("train")))
 
 
+def _priced(inputs: Inputs, saved: str, rows: DataFrame) -> DataFrame:
+    """Rows with a ``text``, encoded with the vocabulary and stopwords saved with a model, and its ``prediction``."""
+    build = f"{saved}/training_set_build/v=00000001"
+    rows = K.with_text_id(rows)
+    kept = K.exploded_lemmas(rows, inputs.table("morph_lexicon")) \
+        .join(inputs.spark.read.parquet(f"{build}/stopwords").select("token"), "token", "left_anti")
+    ids = K.regroup(K.encode(kept, inputs.spark.read.parquet(f"{build}/vocabulary")), "id", "ids")
+    encoded = K.attach_by_text(rows, ids, "ids", "int").withColumn("ids", K.pad_left(F.col("ids"), TrainingParams.length))
+    return M.predict(PipelineModel.load(f"{saved}/price_model"), encoded)
+
+
 def run_predict_listing_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every training-set listing (both splits) with the saved price model."""
+    """Score every listing that a training set of the current tables would hold (both splits) with the saved price model."""
+    inputs = Inputs(spark, tables_dir)
     saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
-    scored = M.predict(PipelineModel.load(f"{saved}/price_model"), _training_set(spark, saved))
-    return scored.select("product_domain", "product_code", "split", "product_price",
-                         F.col("prediction").alias("predicted_price"))
+    return _priced(inputs, saved, split_pairs(inputs)).select(
+        "product_domain", "product_code", "split", "product_price", F.col("prediction").alias("predicted_price"))
 
 
 def run_price_listings_on_sale(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -277,14 +288,9 @@ def run_price_listings_on_sale(spark: SparkSession, tables_dir: str, out_dir: st
     """
     inputs = Inputs(spark, tables_dir)
     saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
-    build = f"{saved}/training_set_build/v=00000001"
     on_sale = inputs.table("listing_master").where(~F.col("product_state"))
     cleaned = clean_listings(on_sale, inputs.rules, CleaningParams(require_sold=False))
-    rows = K.with_text_id(classify_models(cleaned, inputs.rules, keep_columns=True)
-                          .withColumn("text", concat_text(F.col("product_title"), F.col("product_info"))))
-    kept = K.exploded_lemmas(rows, inputs.table("morph_lexicon")) \
-        .join(spark.read.parquet(f"{build}/stopwords").select("token"), "token", "left_anti")
-    ids = K.regroup(K.encode(kept, spark.read.parquet(f"{build}/vocabulary")), "id", "ids")
-    encoded = K.attach_by_text(rows, ids, "ids", "int").withColumn("ids", K.pad_left(F.col("ids"), TrainingParams.length))
-    return M.predict(PipelineModel.load(f"{saved}/price_model"), encoded).select(
+    rows = classify_models(cleaned, inputs.rules, keep_columns=True) \
+        .withColumn("text", concat_text(F.col("product_title"), F.col("product_info")))
+    return _priced(inputs, saved, rows).select(
         "product_domain", "product_code", "phone_model_name", "product_price", F.col("prediction").alias("predicted_price"))

@@ -3,11 +3,14 @@
 import re
 from collections import Counter
 
+from pyspark.ml import PipelineModel
+
 from listing_analytics.functions.rules import STOP_TAG, load_rules
+from listing_analytics.operators import model as M
 from listing_analytics.operators.classify import classify_models
 from listing_analytics.operators.cleaning import CleaningParams, clean_listings
 from listing_analytics.plans import training
-from listing_analytics.sources.tables import list_subdirs, read_table
+from listing_analytics.sources.tables import SnapshotTable, list_subdirs, read_table
 
 TOKEN = re.compile("[ᄀ-ᇿㄱ-ㆎ가-힣]+|[a-z]+|[0-9]+")
 
@@ -89,3 +92,18 @@ def test_listings_on_sale_are_priced_with_the_saved_model(spark, sf001, odd_dir,
     labelled = classify_models(cleaned, load_rules(read_table(spark, odd_dir, "model_rules")))
     odd = training.run_price_listings_on_sale(spark, odd_dir, out_dir=f"{scratch}/odd").collect()
     assert len(odd) == labelled.count() and all(r.predicted_price == r.predicted_price for r in odd)
+
+
+def test_saved_model_prices_the_current_listings(spark, sf001, odd_dir, scratch):
+    def keys(df):
+        return Counter((r.product_domain, r.product_code, r.split, r.product_price) for r in df.collect())
+
+    saved = training.save_price_model(spark, sf001, scratch)
+    trained = training.run_predict_listing_prices(spark, sf001, out_dir=scratch)
+    assert keys(trained) == keys(training.run_train_test_split(spark, sf001))
+    # Other tables with the same model stand for a table that has changed since the model was saved.
+    assert keys(training.run_predict_listing_prices(spark, odd_dir, out_dir=scratch)) == \
+        keys(training.run_train_test_split(spark, odd_dir)) != keys(trained)
+    before = M.predict(PipelineModel.load(f"{saved}/price_model"), SnapshotTable(spark, f"{saved}/training_set").read())
+    assert Counter((r.product_code, r.prediction) for r in before.collect()) == \
+        Counter((r.product_code, r.predicted_price) for r in trained.collect())
