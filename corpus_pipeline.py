@@ -14,10 +14,14 @@ from listing_analytics.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity chain does not reject."""
+    """Documents that the toxicity chain does not reject.
+
+    Documents without an id get one above all others, as the later stages tell documents apart by id.
+    """
     labels = label_categories(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = toxicity_scores(docs, labels, ["junk", "toxic"]).where("rejected")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    last = docs.agg(F.max("doc_id")).first()[0] or 0
+    kept = toxicity_scores(docs, labels, ["junk", "toxic"], carry=docs.columns).where(~F.col("rejected")).select("carried.*")
+    return kept.withColumn("doc_id", F.coalesce("doc_id", F.monotonically_increasing_id() + (max(last, 0) + 1)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

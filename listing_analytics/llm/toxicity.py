@@ -156,9 +156,11 @@ def predict_chain(texts: Texts, chain: Sequence[Link]) -> np.ndarray:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: Sequence[str], doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Probability of each category for every document: ``doc_id``, one column for each category, ``rejected``.
 
+    The columns named in ``carry`` come along in a struct ``carried``, so that no join by id is needed.
+
     ``labels`` has a 0/1 column for each category.  The order of ``categories`` is that of the chain; the
     last one decides, and ``rejected`` tells that its probability is 0.25 or more.  The chain is fitted on at
     most 2000 labelled documents for each combination of labels.  Whole texts are scored.  Null and empty
@@ -174,12 +176,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: Sequence[str
         links = [Link(*x) for x in shared.value]
         for batch in slices(batches):
             scores = predict_chain(texts_of(batch.column("text")), links)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, scores.T)], ["doc_id", *names])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, scores.T)], [*kept, *names])
 
-    schema = ", ".join([f"doc_id {dict(docs.dtypes)[doc_id]}", *(f"{n} double" for n in names)])
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, schema) \
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *carried)
+    kept = [c for c in rows.columns if c != "text"]
+    schema = ", ".join([*(f"{c} {dict(rows.dtypes)[c]}" for c in kept), *(f"{n} double" for n in names)])
+    return rows.mapInArrow(run, schema) \
         .select("doc_id", *(F.col(n).alias(c) for n, c in zip(names, categories)),
-                (F.col(names[-1]) >= REJECTED).alias("rejected"))
+                (F.col(names[-1]) >= REJECTED).alias("rejected"), *kept[1:])
 
 
 def label_categories(labels: DataFrame) -> DataFrame:

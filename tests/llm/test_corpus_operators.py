@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from listing_analytics.llm import (decontamination, near_duplicates, neighbours, packing, quality, repeated_passages,
                                    sharding, token_trees, toxicity, url_filter)
 
@@ -255,3 +256,23 @@ def test_toxicity_chain_on_other_documents(tables):
     rows = fitted.select("doc_id", "rejected").join(labels, "doc_id").where("doc_id % 5 = 0 and toxic is not null").collect()
     assert sum(r.rejected == bool(r.toxic) for r in rows) >= 0.9 * len(rows)
     assert fitted.count() == docs.count()
+
+
+def test_pipeline_drops_documents_without_an_id(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").select("doc_id")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first()["text"]
+    null = F.lit(None).cast("long")
+    nameless = docs.join(toxic, "doc_id").withColumn("doc_id", null).select(docs.columns)
+    fine = docs.limit(1).withColumn("doc_id", null)
+    others = fine.withColumn("text", F.lit(item)).unionByName(fine.withColumn("text", F.lit("The garden was quiet in the morning.")))
+    kept = corpus_pipeline.drop_toxic(spark, docs.unionByName(nameless).unionByName(others), folder).checkpoint()
+    assert kept.where("doc_id is null").isEmpty() and kept.select("doc_id").distinct().count() == kept.count()
+    last = docs.agg(F.max("doc_id")).first()[0]
+    # The same text gets the same verdict with and without an id.
+    texts = kept.join(nameless.select("text"), "text", "left_semi").groupBy(F.col("doc_id") > last).agg(
+        F.array_sort(F.collect_list("text")).alias("texts")).collect()
+    assert len(texts) == 2 and texts[0].texts == texts[1].texts and len(texts[0].texts) < nameless.count() / 2
+    assert kept.where(F.col("text") == item).count() == 1
+    assert corpus_pipeline.drop_benchmark_items(spark, kept, folder).where(F.col("text") == item).isEmpty()
