@@ -76,12 +76,13 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             first = stop
 
 
-def words_of(texts: Texts) -> Words:
+def words_of(texts: Texts, between: np.ndarray = SPACE) -> Words:
+    """The words of each text; ``between`` tells for each byte whether it separates words."""
     data, offsets = texts
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, none)
-    solid = ~SPACE[data]
+    solid = ~between[data]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     joined = solid[1:] & solid[:-1]
