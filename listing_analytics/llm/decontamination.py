@@ -17,6 +17,8 @@ LEAST_LITERALS = 5
 """Words of a template window that are not placeholders; windows with fewer match by their literal words only."""
 LEAST_WORDS = 13
 """Words of an item that a document must have; of a shorter item, all."""
+SHORT_WORDS = 5
+"""An item with fewer words must be a whole sentence or line of the document."""
 FILTER_BITS = 1 << 23
 """Size of the filter that every task gets: 1 MB, whatever the size of the benchmark."""
 
@@ -43,19 +45,22 @@ UNIT_HASHES = _hashes_of(UNITS)
 
 
 class Typed(NamedTuple):
-    """For each word, the number of its text, its hash, its hash in a template, and its value with its type."""
+    """For each word, the number of its text, its hash, its hash in a template, its value with its type, and whether a
+    sentence, line or text ends with it."""
 
     text: np.ndarray
     literal: np.ndarray
     typed: np.ndarray
     values: np.ndarray
+    last: np.ndarray
 
 
 def typed_words(texts: Texts) -> Typed:
     """Numbers, names and units of the texts told from literal words."""
     words = words_of(texts)
     if not len(words.start):
-        return Typed(words.text, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        return Typed(words.text, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64),
+                     np.zeros(0, bool))
     plain = without_marks(texts, words)
     data, start, end = texts.data, plain.start, plain.end
     hashes = hash_words(lower(texts), plain)
@@ -66,9 +71,13 @@ def typed_words(texts: Texts) -> Typed:
     capital = ((data[start] >= 65) & (data[start] <= 90)) | \
         ((data[start] == 0xC3) & (data[np.minimum(start + 1, len(data) - 1)] <= 0x9E))
     name = capital & same_text & np.append(False, ~STOPS[data[words.end[:-1] - 1]])
+    # A stop among the marks after the word, or a new line before the next one.
+    stops, lines = np.append(0, np.cumsum(STOPS[data])), np.append(0, np.cumsum(data == 10))
+    next_start = np.append(words.start[1:], words.end[-1])
+    last = np.append(~same_text[1:], True) | (stops[words.end] > stops[end]) | (lines[next_start] > lines[words.end])
     kind = np.select([number, unit | name], [1, 2], 0).astype(np.uint64)
     values = (hashes - hashes % np.uint64(KINDS) + kind).view(np.int64)
-    return Typed(words.text, hashes, np.select([number, unit, name], [NUMBER, UNIT, NAME], hashes), values)
+    return Typed(words.text, hashes, np.select([number, unit, name], [NUMBER, UNIT, NAME], hashes), values, last)
 
 
 def windows(words: Typed, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,6 +109,9 @@ def _template_rows(bits: np.ndarray | None, sizes: Sequence[int]):
                 else:
                     place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
                     kept = (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+                    if size < SHORT_WORDS:
+                        begins = (first == 0) | words.last[first - 1]
+                        kept &= begins & words.last[first + size - 1]
                 found, first, literal = found[kept], first[kept], literal[kept]
                 if size != TEMPLATE_WORDS and len(found):
                     # Such a window is a whole item, so one of each wording is enough for a text.
@@ -183,7 +195,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     words, so that exact copies match whatever they consist of.
     A document matches an item if windows at one shift cover 13 words or
     more, where each name and unit of a stretch is always replaced by the same one; see ``matched_words``.
-    An item under 13 words must be there as a whole.
+    An item under 13 words must be there as a whole, and one under 5 words as a whole sentence or line: a word like
+    ``Yes`` would else be found in most documents.
     ``exact`` tells that all matching words are equal.  There is one row for each document and item, at the
     shift with most words.  Null or empty texts and null ids match nothing.
 

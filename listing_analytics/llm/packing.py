@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .words import hash_words, lower, slices, texts_of, words_of
+from .words import Texts, Words, hash_words, lower, slices, texts_of, words_of
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -21,6 +21,15 @@ CACHED_WORDS = 2_000_000
 """Words whose token ids a task keeps; when there are more, it starts anew."""
 
 
+def lower_but_marks(texts: Texts, words: Words) -> Texts:
+    """The texts with A-Z in lower case, but for words with a ``|``: they may hold special tokens, whose case counts."""
+    bars = np.append(0, np.cumsum(texts.data == ord("|")))
+    small = lower(texts)
+    for k in np.flatnonzero(bars[words.end] > bars[words.start]):
+        small.data[words.start[k]:words.end[k]] = texts.data[words.start[k]:words.end[k]]
+    return small
+
+
 class WordTokens:
     """Token ids of whole texts for lower-casing tokenizers that never join words across white space.
 
@@ -30,7 +39,6 @@ class WordTokens:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.clear()
 
     def clear(self) -> None:
@@ -51,8 +59,9 @@ class WordTokens:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by the end-of-document id, and the texts' offsets in them."""
-        texts = lower(texts_of(column))
+        texts = texts_of(column)
         words = words_of(texts)
+        texts = lower_but_marks(texts, words)
         hashes, first, which = np.unique(hash_words(texts, words), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
             self.clear()

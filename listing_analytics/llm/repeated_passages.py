@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -15,6 +16,8 @@ from .words import hash_windows, hash_words, texts_of, words_of
 WINDOW_WORDS = 13
 SHARD_BYTES = 1 << 22
 """Text of one shard of documents, and so of one automaton, on average."""
+BUCKET_BYTES = 1 << 26
+"""Text whose windows are compared in one task, on average, at most."""
 NO_ID = np.iinfo(np.int64).max
 """Stands for a null id, which comes after all others."""
 
@@ -23,69 +26,118 @@ def _ids(table: pa.Table) -> np.ndarray:
     return table.column("doc_id").fill_null(NO_ID).to_numpy()
 
 
-def _windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash (with a free lowest bit), first word and row of every window."""
+class Windows(NamedTuple):
+    """Two independent hashes of every window, its first word and its row."""
+
+    hashes: np.ndarray
+    checks: np.ndarray
+    first: np.ndarray
+    row: np.ndarray
+
+
+def _windows(table: pa.Table) -> Windows:
     texts = texts_of(table.column("text"))
     words = words_of(texts)
-    hashes, first = hash_windows(hash_words(texts, words), words.text, WINDOW_WORDS)
-    return hashes & ~np.uint64(1), first, words.text[first]
+    each = hash_words(texts, words)
+    hashes, first = hash_windows(each, words.text, WINDOW_WORDS)
+    checks, _ = hash_windows(each, words.text, WINDOW_WORDS, seed=5000)
+    return Windows(hashes, checks, first, words.text[first])
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(33)) % np.uint64(buckets)
+
+
+def _parts(key: np.ndarray) -> list[tuple[int, int]]:
+    """First place, and the one after the last, of each run of equal keys."""
+    edges = np.flatnonzero(key[1:] != key[:-1]) + 1
+    return list(zip([0, *edges.tolist()], [*edges.tolist(), len(key)])) if len(key) else []
+
+
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def _summarise(buckets: int):
-    """For one shard: its distinct windows with the smallest id that has each, dealt into buckets by hash."""
+def _binary_table(rows: list[dict], numbers: Sequence[str], binaries: Sequence[str]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema([(n, pa.int64()) for n in numbers] + [(n, pa.binary()) for n in binaries]))
+
+
+def _summarise(buckets: int) -> Callable:
+    """For one shard: 32 bits of each different window, dealt into buckets by hash."""
     def run(table: pa.Table) -> pa.Table:
-        hashes, _, row = _windows(table)
-        ids = _ids(table)[row]
+        hashes = np.unique(_windows(table).hashes)
+        bucket = _bucket(hashes, buckets)
+        order = np.argsort(bucket, kind="stable")
+        hashes, bucket = hashes[order], bucket[order]
+        shard = table.column("shard")[0].as_py()
+        return _binary_table([{"bucket": int(bucket[a]), "shard": shard, "prints": hashes[a:b].astype(np.uint32).tobytes()}
+                              for a, b in _parts(bucket)], ["bucket", "shard"], ["prints"])
+    return run
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """For one bucket: the prints that several shards have, told to each of them."""
+    prints = _joined(table, "prints", np.uint32)
+    shard = np.repeat(table.column("shard").to_numpy(), [len(x) // 4 for x in table.column("prints").to_pylist()])
+    order = np.lexsort((shard, prints))
+    prints, shard = prints[order], shard[order]
+    new = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+    last = np.append(new[1:], len(prints)) - 1
+    several = np.repeat(shard[new] != shard[last], last - new + 1)
+    prints, shard = prints[several], shard[several]
+    order = np.argsort(shard, kind="stable")
+    prints, shard = prints[order], shard[order]
+    bucket = table.column("bucket")[0].as_py()
+    return _binary_table([{"bucket": bucket, "shard": int(shard[a]), "prints": prints[a:b].tobytes()}
+                          for a, b in _parts(shard)], ["bucket", "shard"], ["prints"])
+
+
+def _claim(buckets: int) -> Callable:
+    """For one shard: the full hashes of all windows that may recur, with the smallest id that has each."""
+    def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        if not len(docs):
+            return _binary_table([], ["bucket", "shard"], ["hashes", "checks", "ids", "several"])
+        hashes, checks, _, row = _windows(docs)
+        ids = _ids(docs)[row]
         order = np.argsort(ids, kind="stable")
         order = order[np.argsort(hashes[order], kind="stable")]
-        hashes, ids = hashes[order], ids[order]
+        hashes, checks, ids = hashes[order], checks[order], ids[order]
         new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-        last = np.append(new[1:], len(hashes)) - 1
-        several = (ids[last] != ids[new]) if len(new) else np.zeros(0, bool)
-        hashes, ids = hashes[new] | several.astype(np.uint64), ids[new]
-        bucket = ((hashes >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((ids, bucket))
-        hashes, ids, bucket = hashes[order], ids[order], bucket[order]
-        rows = []
-        for b in np.unique(bucket):
-            at, stop = np.searchsorted(bucket, (b, b + 1))
-            part = ids[at:stop]
-            runs = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            rows.append({"bucket": int(b), "shard": table.column("shard")[0].as_py(),
-                         "hashes": hashes[at:stop].tobytes(), "ids": part[runs].tobytes(),
-                         "counts": np.diff(runs, append=len(part)).astype(np.int32).tobytes()})
-        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("shard", pa.int64()),
-                                                     ("hashes", pa.binary()), ("ids", pa.binary()),
-                                                     ("counts", pa.binary())]))
+        several = ids[np.append(new[1:], len(hashes)) - 1] != ids[new] if len(new) else np.zeros(0, bool)
+        hashes, checks, ids = hashes[new], checks[new], ids[new]
+        bucket = _bucket(hashes, buckets)
+        sizes = [len(x) // 4 for x in shared.column("prints").to_pylist()]
+        elsewhere = np.repeat(shared.column("bucket").to_numpy().astype(np.uint64), sizes) << np.uint64(32) \
+            | _joined(shared, "prints", np.uint32)
+        use = several | np.isin(bucket << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF), elsewhere)
+        hashes, checks, ids, several, bucket = hashes[use], checks[use], ids[use], several[use], bucket[use]
+        order = np.argsort(bucket, kind="stable")
+        hashes, checks, ids, several, bucket = (x[order] for x in (hashes, checks, ids, several, bucket))
+        shard = docs.column("shard")[0].as_py()
+        return _binary_table([{"bucket": int(bucket[a]), "shard": shard, "hashes": hashes[a:b].tobytes(),
+                               "checks": checks[a:b].tobytes(), "ids": ids[a:b].tobytes(), "several": several[a:b].tobytes()}
+                              for a, b in _parts(bucket)], ["bucket", "shard"], ["hashes", "checks", "ids", "several"])
     return run
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-
 def _recurring(table: pa.Table) -> pa.Table:
     """For one bucket: the windows of several documents, told to each shard that has a later one of them.
 
     ``first`` is the smallest id of all that have the window, and ``source`` one of the shard that has it.
     """
-    hashes = _joined(table, "hashes", np.uint64)
-    ids = np.repeat(_joined(table, "ids", np.int64), _joined(table, "counts", np.int32))
+    hashes, checks = _joined(table, "hashes", np.uint64), _joined(table, "checks", np.uint64)
+    ids, several = _joined(table, "ids", np.int64), _joined(table, "several", bool)
     shard = np.repeat(table.column("shard").to_numpy(), [len(x) // 8 for x in table.column("hashes").to_pylist()])
-    several, hashes = (hashes & np.uint64(1)).astype(bool), hashes & ~np.uint64(1)
-    order = np.argsort(hashes)
-    hashes, ids, shard, several = hashes[order], ids[order], shard[order], several[order]
-    new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    order = np.lexsort((checks, hashes))
+    hashes, checks, ids, shard, several = (x[order] for x in (hashes, checks, ids, shard, several))
+    new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])))
     first = np.repeat(np.minimum.reduceat(ids, new), np.diff(new, append=len(hashes)))
     told = (ids != first) | several
-    hashes, ids, shard, first = hashes[told], ids[told], shard[told], first[told]
-    order = np.lexsort((first, ids, shard))
-    hashes, ids, shard, first = hashes[order], ids[order], shard[order], first[order]
-    ends = np.flatnonzero(np.append(shard[1:] != shard[:-1], True)) + 1 if len(shard) else []
-    rows = [{"shard": int(shard[a]), "hashes": hashes[a:b].tobytes(), "first": first[a:b].tobytes(),
-             "source": ids[a:b].tobytes()} for a, b in zip([0, *ends[:-1]], ends)]
-    return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int64()), ("hashes", pa.binary()),
-                                                 ("first", pa.binary()), ("source", pa.binary())]))
+    order = np.flatnonzero(told)[np.lexsort((first[told], ids[told], shard[told]))]
+    hashes, checks, ids, shard, first = (x[order] for x in (hashes, checks, ids, shard, first))
+    return _binary_table([{"shard": int(shard[a]), "hashes": hashes[a:b].tobytes(), "checks": checks[a:b].tobytes(),
+                           "first": first[a:b].tobytes(), "source": ids[a:b].tobytes()} for a, b in _parts(shard)],
+                         ["shard"], ["hashes", "checks", "first", "source"])
 
 
 def _letters(number: int) -> str:
@@ -103,13 +155,14 @@ def _automaton(docs: pa.Table, told: pa.Table) -> tuple[ahocorasick.Automaton, d
     Each 13-word window leads to the smallest id that has it.  Passages are read
     from the one document of the shard that is named as their source.
     """
-    hashes, first = _joined(told, "hashes", np.uint64), _joined(told, "first", np.int64)
+    hashes, checks = _joined(told, "hashes", np.uint64), _joined(told, "checks", np.uint64)
+    first = _joined(told, "first", np.int64)
     order = np.argsort(hashes)
-    hashes, first = hashes[order], first[order]
+    hashes, checks, first = hashes[order], checks[order], first[order]
     sources = docs.filter(pa.array(np.isin(_ids(docs), _joined(told, "source", np.int64))))
-    found, start, row = _windows(sources)
+    found, found_checks, start, row = _windows(sources)
     place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-    known = np.flatnonzero(hashes[place] == found)
+    known = np.flatnonzero((hashes[place] == found) & (checks[place] == found_checks))
     known = known[np.unique(found[known], return_index=True)[1]]
     known = known[np.argsort(start[known])]
     letters: dict[bytes, str] = {}
@@ -166,23 +219,25 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     with a null id count as later than all others.  Repeated rows have equal ids and do not
     remove each other's words.
 
-    Documents are dealt into shards of about 4 MB.  Windows of words are hashed to
-    find those that recur, each shard gets an automaton of the recurring passages that it
-    holds, and all its documents are streamed through it.  What is sent for a
-    passage grows with the number of shards, not with its number of copies.
+    Documents are dealt into shards of about 4 MB, and their texts move once.  Each shard first sends 32 bits of
+    every window, to learn which may recur elsewhere.  Of these it sends 128 bits, which decide.  It
+    then gets an automaton of the recurring passages that it holds, and all its documents are streamed through it.
+    What is sent for a passage grows with the number of shards, not with its number of copies.
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = [F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")]
-    shard = F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(1 + total // SHARD_BYTES)).alias("shard")
-    plain = docs.select(*columns, shard)
-    full = docs.select(*columns, shard, F.struct(*carry).alias("carried")) if carry else plain
-    told = plain.groupBy("shard") \
-        .applyInArrow(_summarise(buckets), "bucket long, shard long, hashes binary, ids binary, counts binary") \
-        .groupBy("bucket").applyInArrow(_recurring, "shard long, hashes binary, first binary, source binary")
-    schema = full.drop("shard", "text").schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
-    return full.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(_strip, schema)
+    buckets = max(1 + total // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    columns = [F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+               F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(1 + total // SHARD_BYTES)).alias("shard")]
+    # All steps group this same frame, so that Spark shuffles the texts once.
+    dealt = docs.select(*columns, *([F.struct(*carry).alias("carried")] if carry else []))
+    prints = "bucket long, shard long, prints binary"
+    shared = dealt.groupBy("shard").applyInArrow(_summarise(buckets), prints).groupBy("bucket").applyInArrow(_shared, prints)
+    told = dealt.groupBy("shard").cogroup(shared.groupBy("shard")) \
+        .applyInArrow(_claim(buckets), "bucket long, shard long, hashes binary, checks binary, ids binary, several binary") \
+        .groupBy("bucket").applyInArrow(_recurring, "shard long, hashes binary, checks binary, first binary, source binary")
+    schema = dealt.drop("shard", "text").schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return dealt.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(_strip, schema)
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

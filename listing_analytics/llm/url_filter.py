@@ -55,19 +55,19 @@ def _links(pages: DataFrame) -> DataFrame:
 
 
 def host_trust(judged: DataFrame) -> DataFrame:
-    """``host, trust, distrust`` by PageRank of walks that start at each host.
+    """``host, trust, distrust`` by PageRank of walks along the links between hosts.
 
-    Distrust is the share of a walk along the links that falls on blocked pages, and trust the share of a
-    walk against the links that falls on allowed ones.  A host thus gets the mean of the hosts it
-    links to, or is linked from, however many others link to the same ones.
+    Trust starts at hosts with allowed pages and spreads along the links; a host deals it out among all
+    that it links to, so a link from a long list of links gives little.  Distrust is the share of a walk from a host
+    that falls on blocked pages: a host gets the mean of those that it links to, however many others link there.
     Seeds are weighted by the share of a host's pages that the rules judge so.  Rounds go on until the
-    scores stand still; each one shrinks the largest change by 15 % at least, so they do on any graph.
+    scores stand still; each one shrinks the changes by 15 % at least, so they do on any graph.
     """
     links = _links(judged)
-    ways = links.select(F.lit("distrust").alias("kind"), "a", "b", "weight") \
-        .unionByName(links.select(F.lit("trust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
-    out = ways.groupBy("kind", "a").agg(F.sum("weight").alias("all"))
-    ways = ways.join(out, ["kind", "a"]).select("kind", "a", "b", (F.col("weight") / F.col("all")).alias("share")).checkpoint()
+    out = links.groupBy("a").agg(F.sum("weight").alias("all"))
+    shares = links.join(out, "a").select("a", "b", (F.col("weight") / F.col("all")).alias("share"))
+    ways = shares.select(F.lit("distrust").alias("kind"), "a", "b", "share") \
+        .unionByName(shares.select(F.lit("trust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b"), "share")).checkpoint()
     seeds = judged.where("host <> ''").groupBy("host").agg(
         F.avg((F.coalesce("ruling", F.lit("")) == "allow").cast("double")).alias("trust"),
         F.avg((F.coalesce("ruling", F.lit("")) == "block").cast("double")).alias("distrust")) \

@@ -133,12 +133,12 @@ def hash_words(texts: Texts, words: Words) -> np.ndarray:
     return out
 
 
-def hash_windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_windows(hashes: np.ndarray, text: np.ndarray, size: int, seed: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words inside one text, and the number of its first word."""
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    factors = mix(np.arange(1000, 1000 + size, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(seed, seed + size, dtype=np.uint64)) | np.uint64(1)
     out = np.zeros(n, np.uint64)
     for k in range(size):
         out += hashes[k:k + n] * factors[k]

@@ -7,8 +7,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from listing_analytics.llm import (decontamination, near_duplicates, neighbours, packing, quality, repeated_passages,
@@ -89,6 +91,15 @@ def test_repeated_passages_equal_brute_force(spark, corpus, monkeypatch, shard_b
     assert repeated_passages.without_repeated_passages(empty(spark)).isEmpty()
 
 
+def test_special_tokens_are_encoded_as_the_tokenizer_does(spark):
+    tokenizer = packing.read_tokenizer("word_bpe_49k.json")
+    whole = Tokenizer.from_str(tokenizer)
+    texts = ["a <|endoftext|> b", "A<|endoftext|>B <|startoftext|>", "<|ENDOFTEXT|> A|B", "<|endoftext|", "| X |", "É É<|endoftext|>É"]
+    ids, offsets = packing.WordTokens(tokenizer).encode(pa.array(texts))
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_packing_is_an_exact_round_trip(spark, corpus):
     from tokenizers import Tokenizer
     rows, docs = corpus
@@ -203,11 +214,31 @@ def test_dense_and_short_items_match_when_copied(spark):
     dense = "A car goes 60 km at 30 km/h for 2 h, 90 km at 45 km/h for 2 h."
     titles = "The Old Man And The Sea By The Great River Of New York"
     short = "Who painted the ceiling of the chapel?"
-    for item, n_words in [(dense, 19), (titles, 13), (short, 7), ("Why 7?", 2)]:
+    for item, n_words in [(dense, 19), (titles, 13), (short, 7)]:
         assert matches(spark, f"they asked {item} and went on", item) == [(n_words, True)]
     assert matches(spark, "Who painted the floor of the chapel?", short) == []
 
 
+def test_very_short_items_match_as_sentence_or_line(spark):
+    for text in ("Is it so? Yes.", "Yes", "(Yes.) And then", "first line\nYes\nlast line", "Is it so: \"yes!\" he said"):
+        assert matches(spark, text, "Yes") == [(1, True)], text
+    for text in ("Yes it is", "It was Paris, yes and more", "They said yes and\nwent", ""):
+        assert matches(spark, text, "Yes") == [], text
+    assert matches(spark, "They asked. Why 7? And went on", "Why 7?") == [(2, True)]
+    assert matches(spark, "In New York it rained", "New York") == []
+
+
+def test_trust_is_shared_among_links(spark):
+    """A long list of links gives each host next to no trust, so one that links to a blocked host only stays blocked."""
+    links = "".join(f'<a href="http://site{i}.org/">' for i in range(300)) + '<a href="http://shady.org/">'
+    pages = spark.createDataFrame([
+        (1, "http://directory.com/", links), (2, "http://shady.org/", '<a href="http://bad.net/es/1">'),
+        (3, "http://bad.net/es/1", ""), (4, "http://friend.com/", '<a href="http://known.org/">'),
+        (5, "http://known.org/", '<a href="http://bad.net/es/1"><a href="http://site1.org/">')], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filtered_pages(pages).collect()}
+    assert got == {1: "allow", 2: "block", 3: "block", 4: "allow", 5: "allow"}
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([
         (1, "http://A.example.com/en/x", ""), (2, "https://www.example.com/en/", None), (3, "http://x.com/a?b", ""),
@@ -276,3 +307,27 @@ def test_pipeline_drops_documents_without_an_id(spark):
     assert len(texts) == 2 and texts[0].texts == texts[1].texts and len(texts[0].texts) < nameless.count() / 2
     assert kept.where(F.col("text") == item).count() == 1
     assert corpus_pipeline.drop_benchmark_items(spark, kept, folder).where(F.col("text") == item).isEmpty()
+
+
+def test_whole_pipeline(spark, scratch):
+    """Planted documents, made up for this test, meet their stage, and clean ones are packed whole."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").orderBy("item_id").first()["text"]
+    toxic = docs.join(spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1"), "doc_id").orderBy("doc_id").first()["text"]
+    rnd = random.Random(9)
+    passage = " ".join(words(rnd, 60))
+    own = [" ".join(words(rnd, 80)) for _ in range(4)]
+    last = docs.agg(F.max("doc_id")).first()[0]
+    planted = [own[0], own[0].replace(" ", "\n"), f"{own[1]} {passage}", f"{own[2]} {passage}", f"{own[3]} {item}", toxic + " again"]
+    added = spark.createDataFrame([(last + 1 + k, t, "en", "made up", len(t)) for k, t in enumerate(planted)], docs.schema)
+    docs.unionByName(added).write.parquet(f"{scratch}/documents.parquet")
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    pieces = corpus_pipeline.run(spark, scratch).where(F.col("doc_id") > last).orderBy("doc_id", "start").collect()
+    got = defaultdict(list)
+    for piece in pieces:
+        got[piece.doc_id - last - 1] += np.frombuffer(piece.ids, "<u4").tolist()
+    whole = Tokenizer.from_str(packing.read_tokenizer("word_bpe_49k.json"))
+    want = {0: own[0], 2: f"{own[1]} {passage}", 3: own[2]}
+    assert got == {k: [*whole.encode(text, add_special_tokens=False).ids, 2] for k, text in want.items()}
