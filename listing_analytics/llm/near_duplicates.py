@@ -88,13 +88,17 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _agreeing(table: pa.Table) -> pa.Table:
-    """Pairs of different components with much the same sketch, from each cell of two blocks of one bucket."""
+    """Pairs of different components with much the same sketch, from each cell of two blocks of one bucket.
+
+    A pair that shares several buckets comes from the first of them only.
+    """
     table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
     cell = [table.column(name).to_numpy() for name in ("key", "low", "high")]
     starts = np.flatnonzero(np.append(True, np.any([np.diff(c) != 0 for c in cell], axis=0))) if len(table) else []
     ids, component, block = (table.column(name).to_numpy() for name in ("doc_id", "component", "block"))
     sizes = table.column("n_shingles").to_numpy()
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
+    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first, stop in zip(starts, np.append(starts[1:], len(table))):
         rows = np.arange(first, stop)
@@ -108,8 +112,11 @@ def _agreeing(table: pa.Table) -> pa.Table:
             agree &= 100 * np.minimum(sizes[some][:, None], sizes[other][None, :]) >= \
                 SIMILARITY_PERCENT * np.maximum(sizes[some][:, None], sizes[other][None, :])
             i, j = np.nonzero(agree)
-            left.append(ids[some[i]])
-            right.append(ids[other[j]])
+            i, j = some[i], other[j]
+            shared = (keys[i] == keys[j]).argmax(axis=1)
+            here = keys[i, shared] == cell[0][first]
+            left.append(ids[i[here]])
+            right.append(ids[j[here]])
     left, right = np.concatenate(left), np.concatenate(right)
     return pa.table({"a": np.maximum(left, right), "b": np.minimum(left, right)})
 
@@ -171,9 +178,9 @@ def _apart_but_alike(members: DataFrame, keyed: DataFrame, groups: DataFrame) ->
         .where("least < most").select("key", "blocks")
     dealt = labelled.join(mixed, "key") \
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")) \
-        .join(keyed.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id") \
+        .join(keyed.select("doc_id", "n_shingles", "sketch", "keys").dropDuplicates(["doc_id"]), "doc_id") \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("key", "doc_id", "component", "n_shingles", "sketch", "block", F.least("block", "other").alias("low"),
+        .select("key", "doc_id", "component", "n_shingles", "sketch", "keys", "block", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high"))
     rows = mixed.join(labelled, "key").agg(F.sum("blocks")).first()[0] or 0
     cells = F.pmod(F.xxhash64("key", "low", "high"), F.lit(1 + rows // CELL_ROWS))
