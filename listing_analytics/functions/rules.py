@@ -23,8 +23,6 @@ IPHONE_MODEL = "iphone_model"
 GALAXY_MODEL = "galaxy_model"
 STOP_TAG = "stop_tag"
 
-LABELLED_SETS = frozenset({TITLE_REPLACE, IPHONE_MODEL, GALAXY_MODEL})
-
 BRAND_APPLE = "아이폰"
 BRAND_SAMSUNG = "갤럭시"
 
@@ -63,15 +61,14 @@ class RuleBook:
     def from_rows(rows, brands: tuple[Brand, ...] = DEFAULT_BRANDS) -> "RuleBook":
         """Build from ``(rule_set, priority, pattern, label)`` tuples; first copy of a priority wins.
 
-        In sets whose rules produce a label (replacements and model names) a
-        rule without a label cannot do its job and is skipped, so the next
-        matching rule decides.
+        A replacement without a label has nothing to put in and is skipped.  A model
+        pattern without a label still decides: its listings have a model, but no name.
         """
         grouped: dict[str, dict[int, tuple[str, str | None]]] = {}
         for rule_set, priority, pattern, label in rows:
             if rule_set is None or priority is None or pattern is None:
                 continue
-            if label is None and rule_set in LABELLED_SETS:
+            if label is None and rule_set == TITLE_REPLACE:
                 continue
             grouped.setdefault(rule_set, {}).setdefault(int(priority), (pattern, label))
         sets = {name: tuple(v for _, v in sorted(by_pri.items())) for name, by_pri in grouped.items()}
@@ -116,7 +113,7 @@ def first_label(col: Column, pairs: list[tuple[str, str | None]]) -> Column:
     for pattern, label in pairs:
         cond = col.contains(pattern)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.lit(None).cast("string") if expr is None else expr
+    return F.lit(None).cast("string") if expr is None else expr.cast("string")
 
 
 def replace_in_order(col: Column, pairs: list[tuple[str, str | None]]) -> Column:

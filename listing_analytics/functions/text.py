@@ -81,8 +81,10 @@ def parse_int(col: Column) -> Column:
 
 
 def epoch_to_seoul(seconds: Column) -> Column:
-    """Epoch seconds to Seoul wall clock (UTC+9) as TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 09:00:00").cast("timestamp_ntz"))
+    """Epoch seconds to Seoul wall clock (UTC+9) as TIMESTAMP_NTZ; null outside the years 1 to 9999."""
+    first, last = F.lit(-62135596800), F.lit(253402300799 - 9 * 3600)
+    within = F.least(F.greatest(seconds, first), last)
+    return F.when(seconds == within, F.timestamp_add("SECOND", within, F.lit("1970-01-01 09:00:00").cast("timestamp_ntz")))
 
 
 def parse_ntz(col: Column, fmt: str) -> Column:

@@ -61,7 +61,7 @@ def _squeeze(title: Column) -> Column:
 
 
 def label_models(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add ``phone_model_name`` (null when no rule matches) and ``labelled`` (the row would be kept)."""
+    """Add ``phone_model_name`` (null when no rule matches, or the first that does has no label) and ``labelled`` (the row would be kept)."""
     sq = cleaned.withColumn("_squeezed", _squeeze(F.col("product_title")))
     ok = has_model(F.col("_squeezed"), F.col("product_model"), rules) & _required_present()
     return (sq.withColumn("labelled", ok)
@@ -84,15 +84,13 @@ def _required_present() -> Column:
 
 
 def classify_models(cleaned: DataFrame, rules: RuleBook, keep_columns: bool = False) -> DataFrame:
-    """Cleaned rows with a phone model; rows no rule names, or missing key fields, are dropped.
+    """Cleaned rows with a phone model; rows that match no rule, or miss key fields, are dropped.
 
-    The label column is declared non-null (every kept row has one), so joins
-    and filters on it add no inferred null checks that would re-evaluate the
-    rule chain below the projection.
+    The first matching rule decides.  If it has no label, the row stays with a null name.
     """
     kept = (cleaned.where(_required_present())
             .withColumn("_squeezed", _squeeze(F.col("product_title")))
             .where(has_model(F.col("_squeezed"), F.col("product_model"), rules)))
-    label = F.coalesce(model_of_squeezed(F.col("_squeezed"), F.col("product_model"), rules), F.lit(""))
+    label = model_of_squeezed(F.col("_squeezed"), F.col("product_model"), rules)
     out = kept.withColumn("phone_model_name", label).drop("_squeezed")
     return out if keep_columns else out.select(*LABELLED_COLUMNS)

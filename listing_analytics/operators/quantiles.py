@@ -84,6 +84,12 @@ def price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
                     F.round(F.col("q1"), decimals).alias("upper"))
 
 
+def with_bounds(rows: DataFrame, bounds: DataFrame, group: str) -> DataFrame:
+    """Attach each row's group bounds; a null group has bounds like any other."""
+    bounds = bounds.select(F.col(group).alias("_group"), "lower", "upper")
+    return rows.join(bounds, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
+
+
 def split_by_bounds(rows: DataFrame, bounds: DataFrame, group: str = GROUP, value: str = VALUE) -> DataFrame:
     """Attach each row's group bounds and a ``side``: null inside (inclusive), 'low' or 'high' outside.
 
@@ -92,13 +98,13 @@ def split_by_bounds(rows: DataFrame, bounds: DataFrame, group: str = GROUP, valu
     """
     v = F.col(value).cast("double")
     side = F.when(v < F.col("lower"), F.lit("low")).when(v > F.col("upper"), F.lit("high"))
-    return rows.join(bounds.select(group, "lower", "upper"), group).withColumn("side", side)
+    return with_bounds(rows, bounds, group).withColumn("side", side)
 
 
 def trim_outliers(rows: DataFrame, bounds: DataFrame, group: str = GROUP, value: str = VALUE) -> DataFrame:
     """Rows priced within their group's bounds, both inclusive; columns unchanged."""
     v = F.col(value).cast("double")
-    kept = rows.join(bounds.select(group, "lower", "upper"), group) \
+    kept = with_bounds(rows, bounds, group) \
         .where((v >= F.col("lower")) & (v <= F.col("upper")))
     return kept.select(*rows.columns)
 

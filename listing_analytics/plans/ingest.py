@@ -7,14 +7,17 @@ tables, and write their effects as appended batches or new snapshots.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import DOMAIN_FEED, DOMAIN_HTML, DOMAIN_JSON
 from ..operators import conform as C
 from ..operators.dedup import first_per_key
 from ..sources import payloads as P
-from ..sources.tables import LISTING_COLUMNS, AppendTable, SnapshotTable, insert_new, schema_of, table_path
+from ..sources.tables import LISTING_COLUMNS, AppendTable, SnapshotTable, insert_new, read_folders, schema_of, table_path
 from .context import Inputs, as_of_or_default, attempt_dir, out_or_new
 
 KEY = ["product_domain", "product_code"]
@@ -100,8 +103,38 @@ def latest_detail_pages(pages: DataFrame, source: str, ids: DataFrame) -> DataFr
     return P.pages_of(pages, source, "detail").join(latest, "payload_id", "left_semi")
 
 
-def _ledger(spark: SparkSession, tables_dir: str, out: str) -> AppendTable:
-    return AppendTable(spark, f"{out}/seen_codes", schema_of("seen_codes"), base=table_path(tables_dir, "seen_codes"))
+def new_json_rows(pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """Detail rows of JSON-source ids that ``seen`` lacks, with the id as ``ledger_code``."""
+    chosen = latest_detail_pages(pages, DOMAIN_JSON, C.new_ids(P.json_search_ids(pages), seen, ["product_code"]))
+    return P.json_details_of(chosen).join(chosen.select("payload_id", F.col("product_code").alias("ledger_code")),
+                                          "payload_id").select(*P.JSON_DETAIL_COLUMNS, "ledger_code")
+
+
+def new_html_rows(pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """Sold, fully parsed rows of HTML-source ids that ``seen`` lacks, with the id as ``ledger_code``."""
+    new = C.new_ids(P.html_link_ids(pages), seen, ["product_code"])
+    return P.html_details_of(latest_detail_pages(pages, DOMAIN_HTML, new)).where(F.col("product_state")) \
+        .select(*P.HTML_DETAIL_COLUMNS, F.col("store_code").alias("ledger_code"))
+
+
+def _ingest_details(spark: SparkSession, tables_dir: str, out: str, domain: str, name: str,
+                    new_rows: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Append new rows of one source, then record their ids.
+
+    Every batch of rows keeps the ids it stands for.  A run takes these as seen, and records those that the ledger
+    lacks, so a stop between the two writes neither repeats nor loses any.
+    """
+    raw = AppendTable(spark, f"{out}/{name}", schema_of(name), base=table_path(tables_dir, name))
+    ledger = AppendTable(spark, f"{out}/seen_codes", schema_of("seen_codes"), base=table_path(tables_dir, "seen_codes"))
+
+    def written() -> DataFrame:
+        return read_folders(spark, raw.batches(), T.StructType([T.StructField("ledger_code", T.LongType())])) \
+            .select(F.lit(domain).alias("product_domain"), F.col("ledger_code").alias("product_code"))
+
+    seen = ledger.read().unionByName(written()).where(F.col("product_domain") == F.lit(domain))
+    batch = raw.append(new_rows(Inputs(spark, tables_dir).table("fetched_pages"), seen), keep=["ledger_code"])
+    ledger.append(C.new_ids(written(), ledger.read(), KEY))
+    return read_folders(spark, [batch], raw.schema)
 
 
 def run_ingest_json_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,46 +144,13 @@ def run_ingest_json_source(spark: SparkSession, tables_dir: str, out_dir: str |
     retries them.  Re-running on the same output folder appends nothing.
     """
     out = out_or_new(spark, out_dir, "ingest_json_source")
-    inputs = Inputs(spark, tables_dir)
-    pages = inputs.table("fetched_pages")
-    ledger = _ledger(spark, tables_dir, out)
-    seen = ledger.read().where(F.col("product_domain") == F.lit(DOMAIN_JSON))
-    new = C.new_ids(P.json_search_ids(pages), seen, ["product_code"])
-    chosen = latest_detail_pages(pages, DOMAIN_JSON, new)
-    rows = P.json_details_of(chosen).join(chosen.select("payload_id", F.col("product_code").alias("_id")),
-                                          "payload_id")
-    staged = f"{out}/staging/{_run_tag()}"
-    rows.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    raw = AppendTable(spark, f"{out}/json_listings_raw", schema_of("json_listings_raw"),
-                      base=table_path(tables_dir, "json_listings_raw"))
-    written = raw.append(rows.select(*P.JSON_DETAIL_COLUMNS))
-    ledger.append(rows.select(F.lit(DOMAIN_JSON).alias("product_domain"), F.col("_id").alias("product_code")))
-    return spark.read.parquet(written)
+    return _ingest_details(spark, tables_dir, out, DOMAIN_JSON, "json_listings_raw", new_json_rows)
 
 
 def run_ingest_html_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """New HTML-source ids: append the sold, fully parsed rows of their latest page, then record those ids."""
     out = out_or_new(spark, out_dir, "ingest_html_source")
-    inputs = Inputs(spark, tables_dir)
-    pages = inputs.table("fetched_pages")
-    ledger = _ledger(spark, tables_dir, out)
-    seen = ledger.read().where(F.col("product_domain") == F.lit(DOMAIN_HTML))
-    new = C.new_ids(P.html_link_ids(pages), seen, ["product_code"])
-    rows = P.html_details_of(latest_detail_pages(pages, DOMAIN_HTML, new)).where(F.col("product_state"))
-    staged = f"{out}/staging/{_run_tag()}"
-    rows.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    raw = AppendTable(spark, f"{out}/html_listings_raw", schema_of("html_listings_raw"),
-                      base=table_path(tables_dir, "html_listings_raw"))
-    written = raw.append(rows.select(*P.HTML_DETAIL_COLUMNS))
-    ledger.append(rows.select(F.lit(DOMAIN_HTML).alias("product_domain"), F.col("store_code").alias("product_code")))
-    return spark.read.parquet(written)
-
-
-def _run_tag() -> str:
-    import uuid
-    return uuid.uuid4().hex
+    return _ingest_details(spark, tables_dir, out, DOMAIN_HTML, "html_listings_raw", new_html_rows)
 
 
 # ---------------------------------------------------------------- feed source
@@ -174,6 +174,15 @@ FEED_PRODUCT_COLUMNS = ["product_code", "product_title", "product_price", "produ
                         "product_store_code", "safety_pay", "product_state", "product_location"]
 
 
+def new_feed_rows(pages: DataFrame, stored: DataFrame, as_of: str) -> DataFrame:
+    """One described feed item for each code that ``stored`` lacks: the latest, then the smallest payload ids."""
+    joined = insert_new(attach_descriptions(pages, as_of).where(F.col("product_code").isNotNull()), stored, ["product_code"])
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    order = [-F.timestamp_diff("MICROSECOND", epoch, F.col("product_date")), "feed_payload_id", "desc_payload_id",
+             "item_pos"]
+    return first_per_key(joined, ["product_code"], order).select(*FEED_PRODUCT_COLUMNS)
+
+
 def run_ingest_feed_source(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Insert joined feed rows whose code is not yet in ``feed_products``; one row per new code.
@@ -185,12 +194,7 @@ def run_ingest_feed_source(spark: SparkSession, tables_dir: str, as_of: str | No
     inputs = Inputs(spark, tables_dir)
     table = AppendTable(spark, f"{out}/feed_products", schema_of("feed_products"),
                         base=table_path(tables_dir, "feed_products"))
-    joined = attach_descriptions(inputs.table("fetched_pages"), as_of_or_default(as_of))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    order = [-F.timestamp_diff("MICROSECOND", epoch, F.col("product_date")), "feed_payload_id", "desc_payload_id",
-             "item_pos"]
-    best = first_per_key(joined.where(F.col("product_code").isNotNull()), ["product_code"], order).select(*FEED_PRODUCT_COLUMNS)
-    new = insert_new(best, table.read(), ["product_code"])
+    new = new_feed_rows(inputs.table("fetched_pages"), table.read(), as_of_or_default(as_of))
     return spark.read.parquet(table.append(new))
 
 
@@ -208,9 +212,11 @@ def run_update_feed_sold_state(spark: SparkSession, tables_dir: str, as_of: str
     out = out_or_new(spark, out_dir, "update_feed_sold_state")
     inputs = Inputs(spark, tables_dir)
     as_of = as_of_or_default(as_of)
-    updated = C.update_feed_sold_state(inputs.table("feed_products"),
-                                       P.json_sold_feed_ids(inputs.table("fetched_pages"), as_of), as_of)
-    return spark.read.parquet(SnapshotTable(spark, f"{out}/feed_products").write(updated))
+    table = SnapshotTable(spark, f"{out}/feed_products")
+    # A later run goes on from what the last one left, so sold never turns back.
+    stored = table.read() if table.current_path() else inputs.table("feed_products")
+    updated = C.update_feed_sold_state(stored, P.json_sold_feed_ids(inputs.table("fetched_pages"), as_of), as_of)
+    return spark.read.parquet(table.write(updated))
 
 
 # ---------------------------------------------------------------- conform
@@ -251,11 +257,11 @@ def run_conform_feed_source(spark: SparkSession, tables_dir: str, as_of: str | N
     """Canonical feed listings after inserting recent new codes and carrying sold states, as a new snapshot."""
     out = out_or_new(spark, out_dir, "conform_feed_source")
     inputs = Inputs(spark, tables_dir)
-    master = inputs.table("listing_master")
+    table = SnapshotTable(spark, f"{out}/listing_master")
+    master = table.read() if table.current_path() else inputs.table("listing_master")
     feed = C.conform_feed_source(master, inputs.table("feed_products"), as_of_or_default(as_of))
     others = master.where(F.col("product_domain") != F.lit(DOMAIN_FEED))
-    path = SnapshotTable(spark, f"{out}/listing_master").write(others.unionByName(feed))
-    return spark.read.parquet(path).where(F.col("product_domain") == F.lit(DOMAIN_FEED))
+    return spark.read.parquet(table.write(others.unionByName(feed))).where(F.col("product_domain") == F.lit(DOMAIN_FEED))
 
 
 def run_sync_sold_state(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:

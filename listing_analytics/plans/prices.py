@@ -19,7 +19,7 @@ from ..operators.cleaning import CLEANED_COLUMNS, CleaningParams, clean_listings
 from ..operators.dedup import first_per_key
 from ..operators.quantiles import (exact_quantiles, median_summary, price_bounds,
                                    quantiles_from_counts, split_by_bounds, trim_outliers, value_counts)
-from ..sources.tables import LISTING_COLUMNS, SnapshotTable, append, insert_new, read_or_empty
+from ..sources.tables import LISTING_COLUMNS, AppendTable, SnapshotTable, insert_new
 from .context import Inputs, attempt_dir, out_or_new
 
 KEY = ["product_domain", "product_code"]
@@ -35,9 +35,9 @@ def labelled_rows(inputs: Inputs) -> DataFrame:
 
 def _insert_by_key(spark: SparkSession, rows: DataFrame, table_dir: str, order: list[str]) -> None:
     """Insert one row per new key into a keyed table; keys already stored keep their row."""
-    existing = read_or_empty(spark, table_dir, rows.schema)
-    new = insert_new(first_per_key(rows, KEY, order), existing, KEY)
-    append(new, table_dir)
+    table = AppendTable(spark, table_dir, rows.schema)
+    # Stored keys are dropped first, so that only new rows are compared with each other.
+    table.append(first_per_key(insert_new(rows, table.read(), KEY), KEY, order))
 
 
 def _staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -185,8 +185,8 @@ def run_domain_model_price_gap(spark: SparkSession, tables_dir: str) -> DataFram
         .select("phone_model_name", "product_domain", "n_rows", F.col("q0").alias("median_price"))
     model_counts = counts.groupBy("phone_model_name", "_v").agg(F.sum("_n").alias("_n"))
     overall = quantiles_from_counts(model_counts, ["phone_model_name"], [0.5]) \
-        .select("phone_model_name", F.col("q0").alias("model_median"))
-    return (per_domain.join(overall, "phone_model_name")
+        .select(F.col("phone_model_name").alias("_model"), F.col("q0").alias("model_median"))
+    return (per_domain.join(overall, F.col("phone_model_name").eqNullSafe(F.col("_model")))
             .withColumn("gap", F.col("median_price") / F.col("model_median") - F.lit(1.0))
             .select("phone_model_name", "product_domain", "n_rows", "median_price", "gap"))
 

@@ -65,10 +65,10 @@ cleaned AS (
 
 LABEL_CTES = """,
 models AS (SELECT rule_set, priority, pattern, label FROM rules
-           WHERE rule_set IN ('iphone_model', 'galaxy_model') AND label IS NOT NULL),
+           WHERE rule_set IN ('iphone_model', 'galaxy_model')),
 labelled AS (
   SELECT c.rid, c.product_code, c.product_domain, c.clean_title AS product_title, c.product_price, c.product_date,
-         c.product_state, arg_min(m.label, m.priority) AS phone_model_name
+         c.product_state, arg_min(struct_pack(name := m.label), m.priority).name AS phone_model_name
   FROM cleaned c JOIN models m
     ON m.rule_set = CASE c.brand WHEN '아이폰' THEN 'iphone_model' ELSE 'galaxy_model' END
    AND contains(replace(c.clean_title, ' ', ''), m.pattern)
@@ -80,7 +80,7 @@ bounds AS (
          round(quantile_cont(product_price, 0.05), 4) AS lower, round(quantile_cont(product_price, 0.95), 4) AS upper
   FROM labelled GROUP BY phone_model_name),
 trimmed AS (
-  SELECT l.* FROM labelled l JOIN bounds b USING (phone_model_name)
+  SELECT l.* FROM labelled l JOIN bounds b ON l.phone_model_name IS NOT DISTINCT FROM b.phone_model_name
   WHERE l.product_price >= b.lower AND l.product_price <= b.upper)"""
 
 LABELLED_COLS = "product_code, product_domain, product_title, product_price, product_date, phone_model_name"
@@ -115,7 +115,7 @@ TRIMMED_MODEL_PRICES = _with(labels=True) + f"SELECT {LABELLED_COLS} FROM trimme
 TRIMMED_PRICE_OUTLIERS = _with(labels=True) + f"""
 SELECT l.product_code, l.product_domain, l.product_title, l.product_price, l.product_date, l.phone_model_name,
        b.lower, b.upper, CASE WHEN l.product_price < b.lower THEN 'low' ELSE 'high' END AS side
-FROM labelled l JOIN bounds b USING (phone_model_name)
+FROM labelled l JOIN bounds b ON l.phone_model_name IS NOT DISTINCT FROM b.phone_model_name
 WHERE l.product_price < b.lower OR l.product_price > b.upper"""
 
 MODEL_PRICE_SUMMARY = _with(labels=True) + """

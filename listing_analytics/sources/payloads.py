@@ -60,6 +60,15 @@ def _is_number(v: str, path: str) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
+def _is_whole(v: str, path: str) -> Column:
+    return _json_type(v, path).isin(*WHOLE_NUMBERS)
+
+
+def _digits(v: str, path: str) -> Column:
+    """A whole number, or text of digits only, as BIGINT; else null."""
+    return F.when(_is_string(v, path) | _is_whole(v, path), digits_to_long(_get(v, path, "string")))
+
+
 def _get(v: str, path: str, typ: str) -> Column:
     return _v(f"try_variant_get({v}, '{path}', '{typ}')")
 
@@ -70,12 +79,14 @@ WHOLE_NUMBERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def _parsed(pages: DataFrame) -> DataFrame:
     """Pages with their body as a variant ``_v``, null unless the whole body is one JSON value.
 
-    The parser stops after the first value, so the body is read as the only element of a list.
-    A key may repeat; its last value counts.
+    The parser stops after the first value, so the body is read as the only element of a list, and again as the
+    only field of an object: what closes one of them early leaves the other open.  A key may repeat; its last value
+    counts.  Spark has a setting for this, which the session keeps.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = pages.withColumn("_list", F.expr("try_parse_json(concat('[', body, ']'))"))
-    alone = F.expr("try_variant_get(_list, '$[1]', 'variant')").isNull()
+    alone = F.expr("try_variant_get(_list, '$[1]', 'variant')").isNull() & \
+        F.expr("try_parse_json(concat('{\"a\":', body, '}'))").isNotNull()
     return body.withColumn("_v", F.when(alone, F.expr("try_variant_get(_list, '$[0]', 'variant')"))).drop("_list")
 
 
@@ -93,11 +104,9 @@ def json_search_ids(pages: DataFrame) -> DataFrame:
 
 def json_search_items(items: DataFrame) -> DataFrame:
     """Usable ``(payload_id, product_code)`` pairs of exploded search items ``_i``."""
-    pid = _get("_i", "$.pid", "string")
     ok_status = _is_string("_i", "$.status") & (_get("_i", "$.status", "string") == F.lit("1"))
-    ok_pid = _is_string("_i", "$.pid") | _json_type("_i", "$.pid").isin(*WHOLE_NUMBERS)
-    return (items.where(ok_status & ok_pid)
-            .select("payload_id", digits_to_long(pid).alias("product_code"))
+    return (items.where(ok_status)
+            .select("payload_id", _digits("_i", "$.pid").alias("product_code"))
             .where(F.col("product_code").isNotNull()))
 
 
@@ -121,10 +130,10 @@ def json_details_of(pages: DataFrame) -> DataFrame:
                    F.floor(_get("_v", f"{ii}.update_time", "double")).cast("bigint"))
     return p.select(
         "payload_id",
-        digits_to_long(_get("_v", f"{ii}.pid", "string")).alias("store_code"),
+        _digits("_v", f"{ii}.pid").alias("store_code"),
         _get("_v", f"{ii}.location", "string").alias("location"),
         _get("_v", f"{ii}.name", "string").alias("title"),
-        digits_to_long(_get("_v", f"{ii}.price", "string")).alias("price"),
+        _digits("_v", f"{ii}.price").alias("price"),
         clean_markup(_get("_v", f"{ii}.description", "string")).alias("content"),
         _get("_v", f"{ii}.image_count", "int").alias("image_count"),
         _get("_v", f"{ii}.keyword", "string").alias("keyword"),
@@ -145,7 +154,7 @@ def feed_items(pages: DataFrame, kind: str = "feed") -> DataFrame:
 
 def feed_rows(items: DataFrame) -> DataFrame:
     """Feed items with a known state (3 sold, 0 on sale) as raw product rows; dates not filtered."""
-    state = F.when(_is_number("_i", "$.state"), _get("_i", "$.state", "int"))
+    state = F.when(_is_whole("_i", "$.state"), _get("_i", "$.state", "int"))
     label = F.when(state == 3, F.lit(SOLD_LABEL)).when(state == 0, F.lit(ON_SALE_LABEL))
     locations = _get("_i", "$.locationNames", "array<string>")
     return (items.withColumn("product_state", label).where(F.col("product_state").isNotNull())

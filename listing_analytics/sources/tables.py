@@ -10,6 +10,7 @@ ledger) take new files with ``mode("append")``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,30 +82,35 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
-# ---------------------------------------------------------------- sinks
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file.  It gets its name once it is whole, so a stopped write leaves none."""
+    fs, jpath = _fs(spark, path)
+    _, draft = _fs(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(draft, jpath):
+        raise FileExistsError(path)
 
-def append(df: DataFrame, path: str) -> None:
-    """Bulk append to a Parquet folder."""
-    df.write.mode("append").parquet(path)
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a Parquet folder, or an empty frame with ``schema`` when nothing was written yet."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+
+# ---------------------------------------------------------------- sinks
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Rows of any number of folders that jobs wrote with ``schema``, in one scan; no folders, no rows."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def union_paths(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Union of the existing Parquet paths (a base table and its appended folders)."""
-    frames = [spark.read.parquet(p).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-              for p in paths if path_exists(spark, p)]
-    if not frames:
+    """Union of a base table, whose columns are cast to ``schema``, and the folders appended to it."""
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    base = spark.read.parquet(paths[0]).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return base.unionByName(read_folders(spark, paths[1:], schema)) if paths[1:] else base
 
 
 class SnapshotTable:
@@ -145,9 +151,9 @@ class SnapshotTable:
 
 
 def insert_new(df: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key is not in ``existing``: inserting them means the first write of a key wins.
+    """Rows of ``df`` whose key is not in ``existing``: inserting one of each key means the first write of a key wins.
 
-    ``df`` must already hold one row per key.  Only the stored keys are read.
+    Only the stored keys are read.
     """
     if existing is None:
         return df
@@ -167,15 +173,17 @@ class AppendTable:
         self.schema = schema
         self.base = base
 
+    def batches(self) -> list[str]:
+        """Folders of all finished appends."""
+        return [f"{self.path}/{n}" for n in list_subdirs(self.spark, self.path)
+                if n.startswith("batch=") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
+
     def read(self) -> DataFrame:
-        paths = ([self.base] if self.base else []) + \
-            [f"{self.path}/{n}" for n in list_subdirs(self.spark, self.path)
-             if n.startswith("batch=") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
-        return union_paths(self.spark, paths, self.schema)
-
-    def append(self, df: DataFrame, batch_id: str | None = None) -> str:
-        import uuid
-        target = f"{self.path}/batch={batch_id or uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+        return union_paths(self.spark, ([self.base] if self.base else []) + self.batches(), self.schema)
+
+    def append(self, df: DataFrame, keep: Sequence[str] = ()) -> str:
+        """Write ``df`` as a batch; columns named in ``keep`` are stored too, though :meth:`read` leaves them out."""
+        target = f"{self.path}/batch={uuid.uuid4().hex}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], *keep) \
             .write.mode("errorifexists").parquet(target)
         return target
