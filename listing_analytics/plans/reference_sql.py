@@ -697,3 +697,23 @@ SELECT payload_id, source, kind,
             WHEN kind IN ('search', 'feed', 'sold_feed') THEN 'no_items'
             ELSE 'missing_field' END AS reason
 FROM known k WHERE NOT EXISTS (SELECT 1 FROM produced p WHERE p.payload_id = k.payload_id)"""
+
+DAYS_TO_SALE_BY_MODEL = _with(require_sold=False, labels=True) + """,
+names AS (SELECT DISTINCT product_code, phone_model_name FROM labelled
+          WHERE product_domain = '중고나라' AND phone_model_name IS NOT NULL),
+sales AS (SELECT product_code, min(fetched_at) AS start, min(fetched_at) FILTER (product_state = '판매완료') AS sale
+          FROM feed_reads GROUP BY product_code)
+SELECT phone_model_name, count(*) AS n_listings, count(sale) AS n_sold,
+       quantile_cont(epoch_us(sale) - epoch_us(start), 0.5) / 86400e6 AS median_days
+FROM sales JOIN names USING (product_code) WHERE sale IS NULL OR sale > start GROUP BY phone_model_name"""
+
+RAW_AND_CANONICAL_DIFFERENCES = """
+WITH raw AS (
+  SELECT '번개장터' AS d, store_code AS c, update_time AS t FROM json_listings_raw
+  UNION ALL SELECT '당근마켓', store_code, try_strptime(crawl_time, '%Y-%m-%d-%H:%M') FROM html_listings_raw
+  UNION ALL SELECT '중고나라', product_code, product_date FROM feed_products),
+a AS (SELECT d, c, count(*) AS n, max(t) AS t FROM raw WHERE c IS NOT NULL GROUP BY d, c),
+b AS (SELECT product_domain AS d, product_code AS c, count(*) AS n, max(product_date) AS t FROM listing_master
+      WHERE product_code IS NOT NULL AND product_domain IN ('번개장터', '당근마켓', '중고나라') GROUP BY ALL)
+SELECT d, c, 'raw_only', n, t FROM a ANTI JOIN b USING (d, c)
+UNION ALL SELECT d, c, 'canonical_only', n, t FROM b ANTI JOIN a USING (d, c)"""

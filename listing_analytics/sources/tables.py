@@ -35,6 +35,8 @@ SCHEMAS = {
     "seen_codes": "product_domain STRING, product_code BIGINT",
     "fetched_pages": "payload_id BIGINT, source STRING, kind STRING, product_code BIGINT, "
                      "page_no INT, fetched_at TIMESTAMP_NTZ, body STRING",
+    "feed_reads": "payload_id BIGINT, item_pos INT, product_code BIGINT, product_price BIGINT, product_state STRING, "
+                  "fetched_at TIMESTAMP_NTZ",
     "model_rules": "rule_set STRING, priority INT, pattern STRING, label STRING",
     "morph_lexicon": "surface STRING, lemma STRING, tag STRING",
 }

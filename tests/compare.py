@@ -33,7 +33,7 @@ def normalise(rows) -> Counter:
 
 def duck(tables_dir: str, sql: str, tables=("listing_master", "model_rules", "html_listings_raw",
                                              "json_listings_raw", "feed_products", "fetched_pages", "seen_codes",
-                                             "morph_lexicon")):
+                                             "morph_lexicon", "feed_reads")):
     import duckdb
     con = duckdb.connect()
     for t in tables:
