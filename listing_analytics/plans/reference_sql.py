@@ -133,7 +133,7 @@ per_domain AS (SELECT phone_model_name, product_domain, count(*) AS n_rows,
                       quantile_cont(product_price, 0.5) AS median_price FROM trimmed GROUP BY ALL),
 overall AS (SELECT phone_model_name, quantile_cont(product_price, 0.5) AS m FROM trimmed GROUP BY ALL)
 SELECT d.phone_model_name, d.product_domain, d.n_rows, d.median_price, d.median_price / o.m - 1 AS gap
-FROM per_domain d JOIN overall o USING (phone_model_name)"""
+FROM per_domain d JOIN overall o ON d.phone_model_name IS NOT DISTINCT FROM o.phone_model_name"""
 
 RULE_COVERAGE_REPORT = _with(labels=True) + """
 SELECT c.brand AS product_model, count(*) AS n_rows, count(l.rid) AS n_labelled, count(*) - count(l.rid) AS n_unlabelled
