@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from listing_analytics.llm import (decontamination, near_duplicates, neighbours, packing, quality, repeated_passages,
                                    sharding, token_trees, toxicity, url_filter)
+from listing_analytics.llm.samples import labelled_sample
 
 DOCUMENT = "doc_id long, text string, shard string, keys int"
 
@@ -274,6 +275,15 @@ def tables(spark):
     return spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def test_sample_takes_the_smallest_hashes_of_each_class(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 1).when(F.col("doc_id") % 10 == 1, None).otherwise(0).alias("good"))
+    got = labelled_sample(docs, labels.unionByName(labels), ["good"], 200).to_pydict()
+    hashed = labels.dropna().select("good", F.xxhash64("doc_id").alias("h"), "doc_id").orderBy("h").collect()
+    want = sorted(r.doc_id for good in (0, 1) for r in [r for r in hashed if r.good == good][:200])
+    assert got["labelled_id"] == want
+
+
 def test_quality_on_held_out_documents(tables):
     docs, labels = tables
     rows = quality.scored_quality(docs, labels).join(labels, "doc_id").where("held_out").collect()
