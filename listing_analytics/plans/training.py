@@ -187,8 +187,8 @@ def export_training_set(spark: SparkSession, tables_dir: str, out: str,
                         params: TrainingParams = TrainingParams()) -> str:
     """Write the dataset (partitioned by split) and its side tables; return the dataset folder.
 
-    Each export is a new snapshot of ``<out>/training_set``, so re-running
-    replaces what readers see without touching the earlier files.
+    Each export is a new snapshot.  Earlier ones are then hidden from readers, so that a trainer that is given
+    ``<out>/training_set`` finds the current export only.
     """
     snap = SnapshotTable(spark, f"{out}/training_set")
     # Each attempt has a folder of its own, also after one that stopped half-way.
@@ -198,6 +198,7 @@ def export_training_set(spark: SparkSession, tables_dir: str, out: str,
     corpus.token_counts().write.mode("errorifexists").parquet(f"{stage}/token_counts")
     corpus.vocabulary()
     dataset_path = snap.write(corpus.dataset(), partition_by=["split"])
+    snap.hide_earlier()
     data = spark.read.parquet(dataset_path)
     labels = data.select("product_domain", "product_code", "split", "product_price")
     labels.write.mode("errorifexists").partitionBy("split").parquet(f"{stage}/labels")

@@ -152,6 +152,14 @@ class SnapshotTable:
         return target
 
 
+    def hide_earlier(self) -> None:
+        """Give all snapshots but the newest a name that readers of the whole folder pass over."""
+        for version in self._versions()[:-1]:
+            fs, old = _fs(self.spark, f"{self.path}/v={version:08d}")
+            _, hidden = _fs(self.spark, f"{self.path}/_v{version:08d}")
+            fs.rename(old, hidden)
+
+
 def insert_new(df: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``existing``: inserting one of each key means the first write of a key wins.
 

@@ -186,3 +186,21 @@ def test_valid_html_in_every_form(spark):
     for long in ("<b>x</b>" * 50_000, "x" * 1_000_000, "<" * 200_000, "&" * 200_000):
         body = detail.replace("직거래", long)
         assert P.html_listing_details(page("detail", body)).count() == 1
+
+
+def test_odd_numbers_stop_no_job_and_count_as_nothing(spark):
+    item = '{"item_info": {"pid": %s, "price": %s, "update_time": %s}}'
+    bodies = [item % ("4.0", '"12"', "1700000000000000"), item % ("5", "350000.0", "1e300"), item % ('"6"', "7", "1658275200"),
+              item % ("8", "9", "1") + "] junk", item % ("8", "9", "1") + "} junk", item % ("99999999999999999999", "1", "-1e13")]
+    pages = spark.createDataFrame([(k, "번개장터", "detail", k, None, FETCHED, b) for k, b in enumerate(bodies)], SCHEMAS["fetched_pages"])
+    got = {r.payload_id: (r.store_code, r.price, r.update_time) for r in P.json_listing_details(pages).collect()}
+    assert got == {0: (None, 12, None), 1: (5, None, None), 2: (6, 7, dt.datetime(2022, 7, 20, 9)), 5: (None, 1, None)}
+
+
+def test_states_are_whole_numbers(spark):
+    items = ", ".join('{"seq": %d, "state": %s, "sortDate": "2022-07-20 10:00:00", "locationNames": []}' % (k, s)
+                      for k, s in enumerate(["3", "0", "3.7", "0.4", '"3"', "1"]))
+    pages = spark.createDataFrame([(1, "중고나라", "feed", None, 1, FETCHED, '{"data": {"items": [%s]}}' % items)],
+                                  SCHEMAS["fetched_pages"])
+    got = P.json_category_feed(pages, "2022-07-21 00:00:00").collect()
+    assert {r.product_code: r.product_state for r in got} == {0: P.SOLD_LABEL, 1: P.ON_SALE_LABEL}
