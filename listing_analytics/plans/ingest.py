@@ -219,6 +219,41 @@ def run_update_feed_sold_state(spark: SparkSession, tables_dir: str, as_of: str
     return spark.read.parquet(table.write(updated))
 
 
+# ---------------------------------------------------------------- next crawl
+
+def open_listings(inputs: Inputs, as_of: str) -> DataFrame:
+    """Listings that no table has yet: unseen ids of both page sources, and recent feed items without a product row."""
+    pages = inputs.table("fetched_pages")
+    items = P.json_category_feed(pages, as_of).select("product_code").where("product_code is not null").distinct()
+    return C.new_ids(candidate_ids(pages), inputs.table("seen_codes"), KEY).select(*KEY).unionByName(
+        insert_new(items, inputs.table("feed_products"), ["product_code"])
+        .select(F.lit(DOMAIN_FEED).alias("product_domain"), "product_code"))
+
+
+def run_plan_next_fetch(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Listing pages to fetch next: ``new`` ones, those whose latest page ``failed`` to give a row, and ``unsold`` ones.
+
+    Only HTML-source listings are fetched again while unsold, as they are stored once sold.  The latest page of each
+    listing is chosen by its time and id; only chosen pages are then read.
+    """
+    inputs = Inputs(spark, tables_dir)
+    pages = inputs.table("fetched_pages")
+    details = pages.where(F.col("kind") == F.when(F.col("source") == F.lit(DOMAIN_FEED), "description").otherwise("detail")) \
+        .select(F.col("source").alias("product_domain"), "product_code", F.struct("fetched_at", "payload_id").alias("page"))
+    latest = details.groupBy(*KEY).agg(F.max("page").alias("page"))
+    staged = attempt_dir(out_or_new(spark, out_dir, "plan_next_fetch"))
+    open_listings(inputs, as_of_or_default(as_of)).join(latest, KEY, "left").select(*KEY, "page.*").write.parquet(staged)
+    listings = spark.read.parquet(staged)
+    chosen = pages.join(listings.select("payload_id"), "payload_id", "left_semi")
+    ready = P.json_listing_details(chosen).select("payload_id", F.lit(True).alias("ready")) \
+        .unionByName(P.html_listing_details(chosen).select("payload_id", F.col("product_state").alias("ready"))) \
+        .unionByName(P.html_meta_description(chosen).select("payload_id", F.lit(True).alias("ready")))
+    reason = F.when(F.col("payload_id").isNull(), "new").when(F.col("ready").isNull(), "failed").when(~F.col("ready"), "unsold")
+    return listings.join(ready, "payload_id", "left").select(*KEY, reason.alias("reason"), F.col("fetched_at").alias("last_fetched_at")) \
+        .where("reason is not null")
+
+
 # ---------------------------------------------------------------- conform
 
 def _added_listings(spark: SparkSession, tables_dir: str, out: str, with_base: bool = True) -> AppendTable:

@@ -717,3 +717,40 @@ b AS (SELECT product_domain AS d, product_code AS c, count(*) AS n, max(product_
       WHERE product_code IS NOT NULL AND product_domain IN ('번개장터', '당근마켓', '중고나라') GROUP BY ALL)
 SELECT d, c, 'raw_only', n, t FROM a ANTI JOIN b USING (d, c)
 UNION ALL SELECT d, c, 'canonical_only', n, t FROM b ANTI JOIN a USING (d, c)"""
+
+RAW_ROWS_PER_DAY = """
+WITH raw AS (
+  SELECT '번개장터' AS product_domain, store_code AS c, update_time AS t FROM json_listings_raw
+  UNION ALL SELECT '당근마켓', store_code, try_strptime(crawl_time, '%Y-%m-%d-%H:%M') FROM html_listings_raw
+  UNION ALL SELECT '중고나라', product_code, product_date FROM feed_products)
+SELECT product_domain, CAST(t AS DATE) AS day, count(*) AS n_rows, count(DISTINCT c) AS n_listings FROM raw GROUP BY ALL"""
+
+FIRST_REPORTED_SALES = """
+WITH items AS (
+  SELECT fetched_at, unnest(from_json(json_extract(body, '$.data.items'), '["json"]')) AS item FROM fetched_pages
+  WHERE source = '중고나라' AND kind = 'sold_feed' AND json_valid(body) AND json_type(body, '$.data.items') = 'ARRAY'),
+marks AS (
+  SELECT TRY_CAST(json_extract(item, '$.seq') AS BIGINT) AS product_code, fetched_at FROM items
+  WHERE regexp_full_match(json_extract_string(item, '$.sortDate'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(json_extract_string(item, '$.sortDate'), '%Y-%m-%d %H:%M:%S') >= fetched_at - INTERVAL 30 DAY)
+SELECT m.product_code, min(m.fetched_at) AS sold_at FROM marks m JOIN feed_products f ON f.product_code = m.product_code
+  AND f.product_state = '판매중' AND f.product_date <= m.fetched_at AND f.product_date > m.fetched_at - INTERVAL 14 DAY
+GROUP BY m.product_code"""
+
+PLANNED_FETCHES = f"""
+WITH wanted AS (
+  SELECT product_domain, product_code FROM ({NEW_LISTING_CODES})
+  UNION SELECT '중고나라', product_code FROM ({CATEGORY_FEED_ROWS})
+  WHERE product_code IS NOT NULL AND product_code NOT IN (SELECT product_code FROM feed_products)),
+ready AS (
+  SELECT payload_id, true AS stored FROM ({JSON_LISTING_DETAILS})
+  UNION ALL SELECT payload_id, product_state FROM ({HTML_LISTING_DETAILS})
+  UNION ALL SELECT payload_id, true FROM ({META_DESCRIPTIONS})),
+latest AS (
+  SELECT source AS product_domain, product_code, payload_id, fetched_at FROM fetched_pages
+  WHERE kind = CASE source WHEN '중고나라' THEN 'description' ELSE 'detail' END
+  QUALIFY row_number() OVER (PARTITION BY source, product_code ORDER BY fetched_at DESC NULLS LAST, payload_id DESC) = 1)
+SELECT product_domain, product_code,
+  CASE WHEN payload_id IS NULL THEN 'new' WHEN stored IS NULL THEN 'failed' ELSE 'unsold' END AS reason, fetched_at AS last_fetched_at
+FROM wanted LEFT JOIN latest USING (product_domain, product_code) LEFT JOIN ready USING (payload_id)
+WHERE stored IS NOT TRUE"""

@@ -8,6 +8,7 @@ run and written, because counts, stopwords and encoding all read it.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import time
 import uuid
@@ -26,7 +27,7 @@ from ..operators.cleaning import CleaningParams, clean_listings
 from ..operators.quantiles import price_bounds, trim_outliers
 from ..session import work_dir
 from ..sources.tables import SnapshotTable, list_subdirs, path_exists, write_marker
-from .context import Inputs, out_or_new
+from .context import Inputs, attempt_dir, out_or_new
 from .prices import cleaned_rows
 
 KEY = ["product_domain", "product_code"]
@@ -71,16 +72,20 @@ class Corpus:
     queries).  With a ``stage`` folder, the pieces that later steps read again
     (split pairs, exploded tokens, stopwords, vocabulary) are written there
     once and read back, so the cleaning and labelling plan runs once per build
-    and lineage stays short if an executor is lost.
+    and lineage stays short if an executor is lost.  ``pairs`` are split pairs
+    to use instead of those of the current listings.
     """
 
-    def __init__(self, inputs: Inputs, params: TrainingParams = TrainingParams(), stage: str | None = None):
+    def __init__(self, inputs: Inputs, params: TrainingParams = TrainingParams(), stage: str | None = None,
+                 pairs: DataFrame | None = None):
         self.inputs = inputs
         self.params = params
         self.stage = stage
         self.lexicon = inputs.table("morph_lexicon")
-        cleaned = self._kept_as("cleaned", lambda: cleaned_rows(inputs)) if stage else None
-        self.rows = self._kept_as("pairs", lambda: K.with_text_id(split_pairs(inputs, params, cleaned)))
+        if pairs is None:
+            cleaned = self._kept_as("cleaned", lambda: cleaned_rows(inputs)) if stage else None
+            pairs = split_pairs(inputs, params, cleaned)
+        self.rows = self._kept_as("pairs", lambda: K.with_text_id(pairs))
         self.exploded = self._kept_as("exploded", lambda: K.exploded_lemmas(self.rows, self.lexicon))
         self._stopwords: DataFrame | None = None
         self._kept: DataFrame | None = None
@@ -295,3 +300,48 @@ def run_price_listings_on_sale(spark: SparkSession, tables_dir: str, out_dir: st
         .withColumn("text", concat_text(F.col("product_title"), F.col("product_info")))
     return _priced(inputs, saved, rows).select(
         "product_domain", "product_code", "phone_model_name", "product_price", F.col("prediction").alias("predicted_price"))
+
+
+def backtest_week(inputs: Inputs, rows: DataFrame, monday: dt.date, out: str) -> tuple[int, int, float | None, float | None]:
+    """Train on labelled ``rows`` from before ``monday`` and predict those of its week.
+
+    Returns the numbers of training and test rows, and the errors of the model and of the mean training price.
+    """
+    first, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (monday, monday + dt.timedelta(days=7)))
+    past = rows.where(F.col("product_date") < first)
+    bounds = price_bounds(past)
+    corpus = Corpus(inputs, stage=f"{out}/training_set_build/v=00000001",
+                    pairs=trim_outliers(past, bounds).withColumn("split", F.lit("train")))
+    trim_outliers(rows.where((F.col("product_date") >= first) & (F.col("product_date") < end)), bounds) \
+        .join(corpus.rows.select(*KEY), KEY, "left_anti").write.parquet(f"{out}/test_rows")
+    test = inputs.spark.read.parquet(f"{out}/test_rows")
+    n_train, n_test = corpus.rows.count(), test.count()
+    if not n_train or not n_test:
+        return n_train, n_test, None, None
+    if corpus.vocabulary().isEmpty():
+        # No word is frequent enough yet, so the mean is all there is to learn.
+        priced = test.join(corpus.rows.agg(F.avg(F.col("product_price").cast("double")).alias("prediction")))
+    else:
+        M.fit(corpus.dataset()).write().save(f"{out}/price_model")
+        priced = _priced(inputs, out, test)
+    priced.select(*KEY, "product_price", "prediction").write.parquet(f"{out}/test_predictions")
+    errors = dict(map(tuple, M.test_metrics(inputs.spark.read.parquet(f"{out}/test_predictions"), corpus.rows).collect()))
+    return n_train, n_test, errors["rmse"], errors["baseline_rmse"]
+
+
+def run_backtest_price_model(spark: SparkSession, tables_dir: str, n_weeks: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Error of a price model trained on the past in each of the latest ``n_weeks`` weeks, beside the mean's.
+
+    Weeks begin on Monday.  Bounds, stopwords, vocabulary and model of a week come from earlier rows only, and listings
+    that also train are not tested.  Models and test predictions are kept in a folder for each week.
+    """
+    out = attempt_dir(out_or_new(spark, out_dir, "backtest_price_model"))
+    inputs = Inputs(spark, tables_dir)
+    day = F.to_date("product_date")
+    K.with_text_id(classify_models(cleaned_rows(inputs), inputs.rules, keep_columns=True)
+                   .withColumn("text", concat_text(F.col("product_title"), F.col("product_info")))) \
+        .withColumn("week_start", F.date_sub(day, F.weekday(day))).write.parquet(f"{out}/labelled")
+    rows = spark.read.parquet(f"{out}/labelled")
+    weeks = [r[0] for r in rows.select("week_start").distinct().orderBy(F.desc("week_start")).limit(n_weeks).collect()]
+    results = [(week, *backtest_week(inputs, rows, week, f"{out}/weeks/{week}")) for week in weeks]
+    return spark.createDataFrame(results, "week_start date, n_train long, n_test long, rmse double, baseline_rmse double")

@@ -188,6 +188,29 @@ def json_sold_feed_ids(pages: DataFrame, as_of: str, days: int = 30) -> DataFram
             .where(F.col("product_code").isNotNull()).distinct())
 
 
+def dated_sold_ids(pages: DataFrame, days: int = 30) -> DataFrame:
+    """``product_code, sold_at`` of each sold-feed item, dated by its page: what :func:`json_sold_feed_ids` finds in a
+    page when it is fetched."""
+    items = _parsed(pages_of(pages, DOMAIN_FEED, "sold_feed")) \
+        .select("fetched_at", F.explode(_get("_v", "$.data.items", "array<variant>")).alias("_i"))
+    date = parse_ntz(_get("_i", "$.sortDate", "string"), "yyyy-MM-dd HH:mm:ss")
+    return items.where(date >= F.col("fetched_at") - F.make_dt_interval(F.lit(days))) \
+        .select(_get("_i", "$.seq", "bigint").alias("product_code"), F.col("fetched_at").alias("sold_at")) \
+        .where(F.col("product_code").isNotNull())
+
+
+def feed_page_items(pages: DataFrame) -> DataFrame:
+    """Every feed and sold-feed page with ``valid``, whether its body is JSON, and its ``items``.
+
+    An item is its ``product_code`` and ``product_store_code``, whatever its state or date.
+    """
+    items = F.transform(_get("_v", "$.data.items", "array<variant>"), lambda i: F.struct(
+        F.try_variant_get(i, "$.seq", "bigint").alias("product_code"),
+        F.try_variant_get(i, "$.storeSeq", "bigint").alias("product_store_code")))
+    return _parsed(pages.where((F.col("source") == F.lit(DOMAIN_FEED)) & F.col("kind").isin("feed", "sold_feed"))) \
+        .select("payload_id", F.col("_v").isNotNull().alias("valid"), items.alias("items"))
+
+
 # ---------------------------------------------------------------- HTML source
 
 def html_link_rows(pages: DataFrame, css_class: str = "flea-market-article-link") -> DataFrame:

@@ -140,18 +140,21 @@ class SnapshotTable:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(current)
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as the next snapshot; the old one stays until this write succeeds."""
+    def next_path(self) -> str:
+        """Folder of the next snapshot, which readers take once it holds ``_SUCCESS``."""
         versions = [int(n[2:]) for n in list_subdirs(self.spark, self.path)
                     if n.startswith("v=") and n[2:].isdigit()]
-        target = f"{self.path}/v={(max(versions) + 1 if versions else 1):08d}"
+        return f"{self.path}/v={(max(versions) + 1 if versions else 1):08d}"
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as the next snapshot; the old one stays until this write succeeds."""
+        target = self.next_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return target
 
-
     def hide_earlier(self) -> None:
         """Give all snapshots but the newest a name that readers of the whole folder pass over."""
         for version in self._versions()[:-1]:

@@ -14,7 +14,8 @@ a batch whose folder already finished: a replayed batch rewrites nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,23 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, so that it may outgrow memory; the session stays as it was."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _file_sink(df: DataFrame, out: str, name: str) -> str:
     path = f"{out}/{name}"
     query = (df.writeStream.format("parquet").outputMode("append")
@@ -138,12 +156,12 @@ def run_process_pending_listings(spark: SparkSession, tables_dir: str, out_dir:
 def run_dedup_listings_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each (domain, code) once, the first row seen for it; keys never expire.
 
-    The seen keys are streaming state (use the RocksDB state store for large
-    tables, see :func:`listing_analytics.session.build_session`).
+    The seen keys are streaming state.
     """
     out = out_or_new(spark, out_dir, "dedup_listings_stream")
     first = stream_table(spark, tables_dir, "listing_master").dropDuplicates(["product_domain", "product_code"])
-    path = _file_sink(first.select(*LISTING_COLUMNS), out, "deduplicated")
+    with state_on_disk(spark):
+        path = _file_sink(first.select(*LISTING_COLUMNS), out, "deduplicated")
     return spark.read.parquet(path).select(*LISTING_COLUMNS)
 
 
@@ -232,5 +250,32 @@ def run_ingest_unseen_stream(spark: SparkSession, tables_dir: str, out_dir: str
     return read_batches(spark, f"{out}/new_ids", _schema(SEEN_SCHEMA))
 
 
-__all__ = ["run_stream_clean_listings", "run_process_pending_listings", "run_dedup_listings_stream",
+SALE_SCHEMA = "product_code BIGINT, sold_at TIMESTAMP_NTZ"
+
+
+def run_stream_sold_transitions(spark: SparkSession, tables_dir: str, days: int = 14, out_dir: str | None = None) -> DataFrame:
+    """When each feed product was first reported sold, as products and sold-feed pages stream in.
+
+    A page marks a product that is stored as on sale, with a date less than ``days`` before the page.  Either may come first,
+    however late, so both stay in the state of the join, without repeats.  Each batch adds its earliest sale of every
+    product; the earliest of all batches counts.
+    """
+    out = out_or_new(spark, out_dir, "stream_sold_transitions")
+    products = stream_table(spark, tables_dir, "feed_products").where(F.col("product_state") == F.lit(P.ON_SALE_LABEL)) \
+        .where("product_code is not null and product_date is not null") \
+        .select("product_code", "product_date").dropDuplicates()
+    sales = P.dated_sold_ids(stream_table(spark, tables_dir, "fetched_pages")) \
+        .withColumnRenamed("product_code", "sold_code").dropDuplicates()
+    sold = products.join(sales, (F.col("product_code") == F.col("sold_code")) & (F.col("product_date") <= F.col("sold_at"))
+                         & (F.col("product_date") > F.col("sold_at") - F.make_dt_interval(F.lit(days))))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_code").agg(F.min("sold_at").alias("sold_at"))
+
+    with state_on_disk(spark):
+        _for_each_batch(sold, out, "sales", lambda batch, i: write_batch_once(earliest(batch), f"{out}/sales", i))
+    return earliest(read_batches(spark, f"{out}/sales", _schema(SALE_SCHEMA)))
+
+
+__all__ = ["run_stream_sold_transitions", "run_stream_clean_listings", "run_process_pending_listings", "run_dedup_listings_stream",
            "run_stream_json_listing_details", "run_stream_feed_state_upsert", "run_ingest_unseen_stream"]

@@ -1,8 +1,10 @@
 """The training set against a plain-Python rebuild of every step, and the price model against the mean."""
 
+import datetime as dt
 import re
 from collections import Counter
 
+import pytest
 from pyspark.ml import PipelineModel
 
 from listing_analytics.functions.rules import STOP_TAG, load_rules
@@ -10,7 +12,8 @@ from listing_analytics.operators import model as M
 from listing_analytics.operators.classify import classify_models
 from listing_analytics.operators.cleaning import CleaningParams, clean_listings
 from listing_analytics.plans import training
-from listing_analytics.sources.tables import SnapshotTable, list_subdirs, read_table
+from listing_analytics.plans.context import Inputs
+from listing_analytics.sources.tables import SCHEMAS, SnapshotTable, list_subdirs, read_table
 
 TOKEN = re.compile("[ᄀ-ᇿㄱ-ㆎ가-힣]+|[a-z]+|[0-9]+")
 
@@ -107,3 +110,31 @@ def test_saved_model_prices_the_current_listings(spark, sf001, odd_dir, scratch)
     before = M.predict(PipelineModel.load(f"{saved}/price_model"), SnapshotTable(spark, f"{saved}/training_set").read())
     assert Counter((r.product_code, r.prediction) for r in before.collect()) == \
         Counter((r.product_code, r.predicted_price) for r in trained.collect())
+
+
+def test_backtest_ignores_what_comes_later(spark, sf001, scratch):
+    inputs = Inputs(spark, sf001)
+    for name in ("model_rules", "morph_lexicon"):
+        inputs.table(name).write.parquet(f"{scratch}/{name}.parquet")
+    inputs.table("listing_master").where("product_date < '2026-06-15'").write.parquet(f"{scratch}/listing_master.parquet")
+    early = training.run_backtest_price_model(spark, scratch, n_weeks=1).first()
+    assert str(early.week_start) == "2026-06-08" and early.n_train > 1000 and early.n_test > 100
+    assert early.rmse < early.baseline_rmse
+    inputs.table("listing_master").where("product_date >= '2026-06-15' and product_date < '2026-06-22'") \
+        .write.mode("append").parquet(f"{scratch}/listing_master.parquet")
+    again = {r.week_start: r for r in training.run_backtest_price_model(spark, scratch, n_weeks=2).collect()}[early.week_start]
+    assert again[:3] == early[:3] and again.rmse == pytest.approx(early.rmse, rel=1e-3)
+
+
+def test_backtest_of_a_few_rows(spark, odd_dir, scratch):
+    inputs = Inputs(spark, odd_dir)
+    for name in ("model_rules", "morph_lexicon"):
+        inputs.table(name).write.parquet(f"{scratch}/{name}.parquet")
+    # Made-up listings: two weeks, with too few words to learn from.
+    rows = [(k, "번개장터", "아이폰 12", 500_000 + k, "깨끗하게 사용한 휴대폰 팝니다", dt.datetime(2026, 5, 4 + k), True, "서울")
+            for k in (0, 1, 2, 8)]
+    rows += [(1, "번개장터", "아이폰 12", 500_001, "깨끗하게 사용한 휴대폰 팝니다", dt.datetime(2026, 5, 12), True, "서울")]
+    spark.createDataFrame(rows, SCHEMAS["listing_master"]).write.parquet(f"{scratch}/listing_master.parquet")
+    got = {str(r[0]): tuple(r[1:]) for r in training.run_backtest_price_model(spark, scratch).collect()}
+    # Only the middle price lies within the bounds of the first week, and the same listing comes again in the second.
+    assert got == {"2026-05-04": (0, 0, None, None), "2026-05-11": (1, 0, None, None)}
