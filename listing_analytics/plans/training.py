@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -25,7 +26,7 @@ from ..operators import model as M
 from ..operators.classify import classify_models
 from ..operators.cleaning import CleaningParams, clean_listings
 from ..operators.quantiles import price_bounds, trim_outliers
-from ..session import work_dir
+from ..session import new_run_dir, work_dir
 from ..sources.tables import SnapshotTable, list_subdirs, path_exists, write_marker
 from .context import Inputs, attempt_dir, out_or_new
 from .prices import cleaned_rows
@@ -66,41 +67,38 @@ def split_pairs(inputs: Inputs, params: TrainingParams = TrainingParams(),
 
 
 class Corpus:
-    """The pieces of one training-set build, sharing one exploded token table.
-
-    Without ``stage`` every piece is a lazy plan (used by the single-step
-    queries).  With a ``stage`` folder, the pieces that later steps read again
-    (split pairs, exploded tokens, stopwords, vocabulary) are written there
-    once and read back, so the cleaning and labelling plan runs once per build
-    and lineage stays short if an executor is lost.  ``pairs`` are split pairs
-    to use instead of those of the current listings.
+    """The pieces of one training-set build, each worked out once.
+
+    Pieces that later steps read again (cleaned listings, split pairs, exploded
+    tokens, counts, stopwords, vocabulary) are written to the ``stage`` folder
+    when first needed and read back.  Listings are thus read and cleaned once
+    per build, and lineage stays short if an executor is lost.  ``pairs`` are
+    split pairs to use instead of those of the current listings.
     """
 
     def __init__(self, inputs: Inputs, params: TrainingParams = TrainingParams(), stage: str | None = None,
                  pairs: DataFrame | None = None):
         self.inputs = inputs
         self.params = params
-        self.stage = stage
+        self.stage = stage or new_run_dir(inputs.spark, "training_steps")
         self.lexicon = inputs.table("morph_lexicon")
+        self._pieces: dict[str, DataFrame] = {}
         if pairs is None:
-            cleaned = self._kept_as("cleaned", lambda: cleaned_rows(inputs)) if stage else None
-            pairs = split_pairs(inputs, params, cleaned)
+            pairs = split_pairs(inputs, params, self._kept_as("cleaned", lambda: cleaned_rows(inputs)))
         self.rows = self._kept_as("pairs", lambda: K.with_text_id(pairs))
-        self.exploded = self._kept_as("exploded", lambda: K.exploded_lemmas(self.rows, self.lexicon))
-        self._stopwords: DataFrame | None = None
-        self._kept: DataFrame | None = None
-        self._vocabulary: DataFrame | None = None
-
-    def _kept_as(self, name: str, build) -> DataFrame:
-        df = build()
-        if not self.stage:
-            return df
-        path = f"{self.stage}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.inputs.spark.read.parquet(path)
+
+    def _kept_as(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._pieces:
+            path = f"{self.stage}/{name}"
+            build().write.mode("errorifexists").parquet(path)
+            self._pieces[name] = self.inputs.spark.read.parquet(path)
+        return self._pieces[name]
+
+    def exploded(self) -> DataFrame:
+        return self._kept_as("exploded", lambda: K.exploded_lemmas(self.rows, self.lexicon))
 
     def tokens(self) -> DataFrame:
-        per_text = K.regroup(self.exploded, "token", "tokens")
+        per_text = K.regroup(self.exploded(), "token", "tokens")
         return K.attach_by_text(self.rows, per_text, "tokens", "string") \
             .select("product_domain", "product_code", "split", "tokens", "product_price")
 
@@ -108,19 +106,15 @@ class Corpus:
         return K.tag_counts(self.rows, self.lexicon)
 
     def token_counts(self) -> DataFrame:
-        return K.weighted_counts(self.exploded, self.rows, "train")
+        return self._kept_as("token_counts", lambda: K.weighted_counts(self.exploded(), self.rows, "train"))
 
     def stopwords(self) -> DataFrame:
-        if self._stopwords is None:
-            self._stopwords = self._kept_as("stopwords", lambda: K.stopwords(
-                self.tag_counts(), self.token_counts(), self.inputs.rules.patterns(STOP_TAG), self.params.rare_max))
-        return self._stopwords
+        return self._kept_as("stopwords", lambda: K.stopwords(
+            self.tag_counts(), self.token_counts(), self.inputs.rules.patterns(STOP_TAG), self.params.rare_max))
 
     def kept(self) -> DataFrame:
         """Exploded tokens without stopwords; each text keeps its order."""
-        if self._kept is None:
-            self._kept = self.exploded.join(self.stopwords().select("token"), "token", "left_anti")
-        return self._kept
+        return self.exploded().join(self.stopwords().select("token"), "token", "left_anti")
 
     def without_stopwords(self) -> DataFrame:
         per_text = K.regroup(self.kept(), "token", "tokens")
@@ -129,10 +123,8 @@ class Corpus:
                 .select("product_domain", "product_code", "split", "tokens", "clean_text", "product_price"))
 
     def vocabulary(self) -> DataFrame:
-        if self._vocabulary is None:
-            self._vocabulary = self._kept_as("vocabulary", lambda: K.vocabulary(
-                K.weighted_counts(self.kept(), self.rows, "train"), self.params.vocab_cap))
-        return self._vocabulary
+        return self._kept_as("vocabulary", lambda: K.vocabulary(
+            self.token_counts().join(self.stopwords().select("token"), "token", "left_anti"), self.params.vocab_cap))
 
     def dataset(self) -> DataFrame:
         encoded = K.encode(self.kept(), self.vocabulary())
@@ -144,12 +136,13 @@ class Corpus:
 
 def run_training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text and price pairs of trimmed listings."""
-    return training_pairs(Inputs(spark, tables_dir))
+    return Corpus(Inputs(spark, tables_dir)).rows \
+        .select("product_domain", "product_code", "product_title", "product_info", "text", "product_price")
 
 
 def run_train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Training pairs with a seeded, order-independent 70/30 split by listing key."""
-    return split_pairs(Inputs(spark, tables_dir), TrainingParams(seed=seed)) \
+    return Corpus(Inputs(spark, tables_dir), TrainingParams(seed=seed)).rows \
         .select("product_domain", "product_code", "split", "text", "product_price")
 
 
@@ -200,8 +193,6 @@ def export_training_set(spark: SparkSession, tables_dir: str, out: str,
     attempts = [int(name[2:]) for name in list_subdirs(spark, f"{out}/training_set_build")]
     stage = f"{out}/training_set_build/v={max(attempts, default=0) + 1:08d}"
     corpus = Corpus(Inputs(spark, tables_dir), params, stage=stage)
-    corpus.token_counts().write.mode("errorifexists").parquet(f"{stage}/token_counts")
-    corpus.vocabulary()
     dataset_path = snap.write(corpus.dataset(), partition_by=["split"])
     snap.hide_earlier()
     data = spark.read.parquet(dataset_path)
@@ -281,7 +272,7 @@ def run_predict_listing_prices(spark: SparkSession, tables_dir: str, out_dir: st
     """Score every listing that a training set of the current tables would hold (both splits) with the saved price model."""
     inputs = Inputs(spark, tables_dir)
     saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
-    return _priced(inputs, saved, split_pairs(inputs)).select(
+    return _priced(inputs, saved, Corpus(inputs).rows).select(
         "product_domain", "product_code", "split", "product_price", F.col("prediction").alias("predicted_price"))
 
 

@@ -64,3 +64,9 @@ def test_trimming_ignores_partitioning(spark, sf001):
     assert base
     assert trimmed(listings.repartition(13, F.rand(5))) == base
     assert trimmed(listings.coalesce(1)) == base
+
+
+def test_training_steps_read_listings_once(spark, odd_dir):
+    # Listings are read while the pairs are written; the result is built on these alone.
+    result = training.run_encode_pad_sequences(spark, odd_dir)
+    assert not [f for f in result.inputFiles() if "listing_master" in f]
