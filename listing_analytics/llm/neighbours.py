@@ -7,17 +7,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CURVES = 12
+"""Curves at most; fewer are used if they find enough."""
 DIMENSIONS = 6
 BITS = 4
 """Each curve fills a cube of 6 projected dimensions with 16 steps each."""
-RANGES = 20
-"""Ranges of equal size into which each curve is cut.  A query looks through its own and the one on either side."""
-LEAST_ROWS = 200
-"""Rows in a range, on average, at least; small tables thus have fewer ranges, or a single one."""
+RANGES = (10, 20, 40, 80, 160, 320)
+"""Numbers of equal ranges into which curves may be cut.  A query looks through its own and the one on either side."""
+RECALL = 0.95
+"""Share of the nearest vectors that the curves must find in the sample.  In the whole table neighbours lie closer, so more are found."""
+TESTED = 256
+"""Vectors of the sample for which that is measured, about."""
 SAMPLE = 10_000
 """Distinct vectors on which the steps and the ranges are fitted, about."""
 CELL_ROWS = 8192
@@ -72,7 +76,7 @@ class Curves(NamedTuple):
         return out
 
 
-def fit_curves(vectors: np.ndarray, norm: float, ranges: int = RANGES, seed: int = 1) -> Curves:
+def fit_curves(vectors: np.ndarray, norm: float, ranges: int, seed: int = 1) -> Curves:
     """Random projections whose steps hold equal numbers of the sample, shifted by a random part of a step."""
     rng = np.random.default_rng(seed)
     n_dimensions, n_steps = vectors.shape[1] + 1, 1 << BITS
@@ -90,27 +94,63 @@ def fit_curves(vectors: np.ndarray, norm: float, ranges: int = RANGES, seed: int
     return Curves(norm, projections, np.array(steps), np.array(starts))
 
 
+def choose_curves(vectors: np.ndarray, norm: float, k: int) -> Curves:
+    """The curves and ranges that find enough of the k nearest vectors with the fewest inner products.
+
+    This is measured within the given sample.  Clustered vectors get many narrow ranges, others few wide ones.  Where no
+    choice finds enough, or ranges would hold fewer than k others, one range holds all.
+    """
+    asked = np.arange(0, len(vectors), 1 + len(vectors) // TESTED)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best, least = fit_curves(vectors, norm, 1), np.inf
+    best = best._replace(projections=best.projections[:1], steps=best.steps[:1], starts=best.starts[:1])
+    for ranges in RANGES:
+        if len(vectors) < ranges * (k + 1):
+            break
+        nearest = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        curves = fit_curves(vectors, norm, ranges)
+        apart = curves.ranges(vectors, False)[nearest] - curves.ranges(vectors[asked], True)[:, None]
+        enough = np.flatnonzero(np.logical_or.accumulate(np.abs(apart) <= 1, axis=2).mean((0, 1)) >= RECALL)
+        if len(enough) and (enough[0] + 1) / ranges < least:
+            n, least = enough[0] + 1, (enough[0] + 1) / ranges
+            best = curves._replace(projections=curves.projections[:n], steps=curves.steps[:n], starts=curves.starts[:n])
+    return best
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _ranged(shared, query: bool):
-    """Each vector once for each curve; queries also for the ranges beside their own."""
+def _ranged(shared, k: int | None = None):
+    """Each vector once for each curve; queries (without ``k``) also for the ranges beside their own.
+
+    On the first curve, vectors with more than k ids stand in every third range instead, so that each query meets them.
+    A query that missed one could lose all its results.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         curves = Curves(*shared.value)
+        last = curves.starts.shape[1]
+
+        def placed(batch: pa.RecordBatch, curve: int, at: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), curve)), pa.array(at), *batch.columns],
+                                              ["curve", "range", *batch.schema.names])
+
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ranges = curves.ranges(_matrix(batch.column("vector")), query)
+            ranges = curves.ranges(_matrix(batch.column("vector")), k is None)
+            everywhere = np.zeros(len(ranges), bool) if k is None else \
+                pc.list_value_length(batch.column("ids")).to_numpy(zero_copy_only=False) > k
+            common = batch.filter(pa.array(everywhere))
+            for at in sorted({*range(1, last + 1, 3), last}) if common.num_rows else ():
+                yield placed(common, 0, np.full(common.num_rows, at))
             for curve in range(ranges.shape[1]):
-                for side in (-1, 0, 1) if query else (0,):
+                for side in (-1, 0, 1) if k is None else (0,):
                     at = ranges[:, curve] + side
-                    there = pa.array((at >= 0) & (at <= curves.starts.shape[1]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), curve)), pa.array(at), *batch.columns],
-                        ["curve", "range", *batch.schema.names]).filter(there)
+                    yield placed(batch, curve, at).filter(pa.array((at >= 0) & (at <= last) & ~(everywhere & (curve == 0))))
     return run
 
 
@@ -156,8 +196,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     neighbour.  Vectors that are null or zero, have null or non-finite components, a null id, or another length than
     most take no part.  Repeated rows count once.
 
-    Every distinct vector stands on 12 curves, with as many of its ids as a result can hold.  The ranges that a query looks through hold 15 % of each curve, so
-    work grows with the product of rows and queries, as data without clusters need it.
+    Every distinct vector stands on up to 12 curves, with as many of its ids as a result can hold.  :func:`choose_curves` fits them to
+    the data.  Work grows with the product of rows and queries; how fast depends on how well the vectors cluster.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
@@ -174,8 +214,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     rows = rows.where(F.size("vector") == most["length"])
     sample = rows.where(F.pmod(F.xxhash64("code"), F.lit(most["distinct"])) < SAMPLE).select("code", "vector") \
         .dropDuplicates(["code"]).select("vector").toArrow()
-    ranges = min(RANGES, 1 + most["distinct"] // LEAST_ROWS)
-    shared = spark.sparkContext.broadcast(tuple(fit_curves(_matrix(sample.column(0)), most["square"] ** 0.5, ranges)))
+    curves = choose_curves(_matrix(sample.column(0)), most["square"] ** 0.5, k)
+    ranges = curves.starts.shape[1] + 1
+    shared = spark.sparkContext.broadcast(tuple(curves))
     # Cells hold a bounded number of rows and of queries: both are split by id, and meet in every combination.
     row_parts, query_parts = (1 + n // (ranges * CELL_ROWS) for n in (most["distinct"], 3 * most["asking"]))
     # The limit cuts copies before they are shuffled, so a vector may have any number of them.
@@ -184,10 +225,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
         .groupBy("code", "vector").agg(F.collect_list("id").alias("ids"))
     schema = "curve long, range long, {} vector array<double>"
     cell = ["curve", "range", "row_part", "query_part"]
-    placed = distinct.select("ids", "vector").mapInArrow(_ranged(shared, False), schema.format("ids array<long>,")) \
+    placed = distinct.select("ids", "vector").mapInArrow(_ranged(shared, k), schema.format("ids array<long>,")) \
         .withColumn("row_part", F.pmod(F.xxhash64("ids"), F.lit(row_parts))) \
         .withColumn("query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))))
-    asked = rows.where("asks").select("id", "vector").mapInArrow(_ranged(shared, True), schema.format("id long,")) \
+    asked = rows.where("asks").select("id", "vector").mapInArrow(_ranged(shared), schema.format("id long,")) \
         .withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts))) \
         .withColumn("row_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_parts - 1).cast("long"))))
     found = placed.groupBy(*cell).cogroup(asked.groupBy(*cell)) \

@@ -171,6 +171,20 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest_neighbours(df.where("vec_id = 9001"), F.lit(True)).isEmpty()
 
 
+def test_clustered_vectors_need_few_comparisons():
+    rng = np.random.default_rng(2)
+    spread = rng.normal(size=(8000, 24))
+    clustered = rng.normal(size=(200, 24))[rng.integers(200, size=8000)] + spread * 0.05
+    clustered /= np.linalg.norm(clustered, axis=1, keepdims=True)
+
+    def work(vectors):
+        curves = neighbours.choose_curves(vectors, np.linalg.norm(vectors, axis=1).max(), 20)
+        return 3 * len(curves.starts) / (curves.starts.shape[1] + 1)
+
+    assert work(clustered) < 0.1 < work(spread) < 2
+    assert work(spread[:30]) == 3  # one range, which a query looks through once
+
+
 def test_neighbours_find_copies_that_are_a_third_of_the_rows(spark):
     vectors = np.random.default_rng(6).normal(size=(6000, 24))
     vectors[::3] = vectors[0] * 1.5
