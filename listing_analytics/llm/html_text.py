@@ -1,18 +1,18 @@
-"""Main text of web pages: marked articles, and what a host's suffix arrays don't show to be repeated on its pages."""
+"""Main text of web pages: what a host's suffix arrays don't show to be repeated on its pages, within the article where one is marked."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import new_run_dir
 
@@ -20,8 +20,12 @@ RUN = 6
 """Words and element names in a row that must recur on other pages of a host to count as repeated."""
 SHARE = 10
 """Percentage of a host's different pages on which a run must stand, and at least two of them."""
+NOTICE_SHARE = 50
+"""The same for runs in marked articles, which may quote each other."""
+NOTICE_PAGES = 10
+"""Different pages that a host must have to show which parts of its articles are notices."""
 SHARD_BYTES = 1 << 18
-"""Text of one suffix array, on average."""
+"""HTML of the pages of one suffix array, on average."""
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -59,34 +63,37 @@ def _set_aside(tag: str, attributes: list[tuple[str, str | None]], in_article: b
 class _Blocks(HTMLParser):
     """Splits a page into blocks of text.
 
-    ``article`` has those of marked articles, and ``around`` the words and element names of everything else.  ``rest`` has
-    the first place in ``around``, and the one after the last, of each block that stands in no element that is set aside.
+    ``words`` has the words and element names of the whole page.  ``inside`` has the first place there, and the one after the
+    last, of each block of marked articles, and ``rest`` those of all other blocks, without what stands in elements that are set aside.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.article: list[str] = []
-        self.rest: list[int] = []
-        self.around: list[str] = []
+        self.words: list[str] = []
+        self.inside: list[tuple[int, int]] = []
+        self.rest: list[tuple[int, int]] = []
         self.marked = False
         self._open: list[tuple[str, bool, bool]] = []
         self._names: Counter[str] = Counter()
         self._text: list[str] = []
         self._main = self._aside = 0
 
+    @property
+    def article(self) -> list[str]:
+        return self.texts(self.inside)
+
+    def texts(self, blocks: list[tuple[int, int]]) -> list[str]:
+        return [" ".join(self.words[begin:end]) for begin, end in blocks]
+
     def end_block(self) -> None:
         words = "".join(self._text).split()
         self._text = []
         if not words:
             return
-        if self._main:
-            if not self._aside:
-                self.article.append(" ".join(words))
-        else:
-            begin = len(self.around)
-            self.around += words
-            if not self._aside:
-                self.rest += [begin, len(self.around)]
+        begin = len(self.words)
+        self.words += words
+        if not self._aside:
+            (self.inside if self._main else self.rest).append((begin, len(self.words)))
 
     def _close(self) -> None:
         tag, main, aside = self._open.pop()
@@ -101,8 +108,7 @@ class _Blocks(HTMLParser):
             self.end_block()
             while self._open and tag in CLOSED_BY.get(self._open[-1][0], ()):
                 self._close()
-            if not self._main:
-                self.around.append(f"<{tag}>")
+            self.words.append(f"<{tag}>")
         if tag in VOID:
             return
         aside = _set_aside(tag, attributes, self._main > 0)
@@ -140,17 +146,36 @@ def blocks_of(html: str) -> _Blocks:
     return page
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each page's articles, or else its words and element names with the places of its blocks."""
+def numbered(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words))
+
+
+def run_codes(line: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A number for each run that begins at one of the places in a line of numbered words, the same in every task."""
+    codes = np.zeros(len(begins), np.uint64)
+    for k in range(RUN):
+        word = line[begins + k].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        codes = codes * np.uint64(0xBF58476D1CE4E5B9) + (word ^ word >> np.uint64(29))
+    return codes.view(np.int64)
+
+
+def _page_runs(words: np.ndarray) -> np.ndarray:
+    return run_codes(words, np.arange(max(len(words) - RUN + 1, 0)))
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbered words of each page, once for all copies in a partition."""
+    seen = set()
     for batch in batches:
-        for at in range(0, batch.num_rows, 64):
-            part = batch.slice(at, 64)
-            pages = [blocks_of(html or "") for html in part.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("page"), part.column("host"),
-                 pa.array(["\n".join(p.article) if p.marked else None for p in pages], pa.string()),
-                 pa.array([None if p.marked else p.rest for p in pages], pa.list_(pa.int32())),
-                 pa.array([" ".join(p.around) for p in pages], pa.string())], ["page", "host", "text", "blocks", "around"])
+        hosts, streams = [], []
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+            words = numbered(blocks_of(html.as_py() or "").words).tobytes()
+            key = blake2b(words, digest_size=16, key=blake2b((host or "").encode()).digest()).digest()
+            if key not in seen:
+                seen.add(key)
+                hosts.append(host)
+                streams.append(words)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(streams, pa.binary())], ["host", "words"])
 
 
 def suffix_order(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,61 +194,69 @@ def suffix_order(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return order, np.append(True, rank[order][1:] != rank[order][:-1])[:len(order)]
 
 
-def _tokens(streams: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All streams in one line as numbers, each followed by one that occurs nowhere else, and the stream and place of each."""
-    names: dict[str, int] = {}
-    line, stream, place = [], [], []
-    for k, text in enumerate(streams):
-        words = text.split(" ") if text else []
-        line += [names.setdefault(w, len(names)) for w in words] + [-1 - k]
-        stream += [k] * (len(words) + 1)
-        place += range(len(words) + 1)
-    return np.array(line, np.int64), np.array(stream, np.int64), np.array(place, np.int64)
-
-
-def _run_code(words: list[str]) -> int:
-    """A number for a run, the same in every task."""
-    return int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True)
+def _different(pages: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.uint32) for words in sorted(set(pages.column("words").to_pylist()))]
 
 
-def _runs(table: pa.Table) -> pa.Table:
-    """The runs in one shard of a host's pages, and on how many of these each one stands."""
-    streams = table.column("around").to_pylist()
-    line, stream, place = _tokens(streams)
+def frequent_runs(streams: list[np.ndarray], least: int = 1) -> np.ndarray:
+    """Runs on at least ``SHARE`` per cent of the pages, and on ``least`` of them, by the suffix array of all pages in one line."""
+    lengths = np.array([len(words) + 1 for words in streams])
+    # Each page is followed by a number that occurs nowhere else.
+    line = np.concatenate([part for k, words in enumerate(streams) for part in (words.astype(np.int64), [-1 - k])])
+    page = np.repeat(np.arange(len(streams)), lengths)
     order, new = suffix_order(line, RUN)
     # A run must end before its page does.
-    whole = place[order] + RUN < np.bincount(stream)[stream[order]]
-    pairs = np.unique(np.column_stack([np.cumsum(new)[whole] - 1, stream[order][whole]]), axis=0)
-    groups, n = np.unique(pairs[:, 0], return_counts=True)
-    examples = np.sort(order[np.flatnonzero(new)][groups]) if len(groups) else groups
-    n = n[np.argsort(order[np.flatnonzero(new)][groups])] if len(groups) else n
-    codes, at, words = [], -1, []
-    for k, begin in zip(stream[examples].tolist(), place[examples].tolist()):
-        if k != at:
-            at, words = k, streams[k].split(" ")
-        codes.append(_run_code(words[begin:begin + RUN]))
-    return pa.table({"host": pa.array([table.column("host")[0].as_py()] * len(codes), pa.string()),
-                     "run": pa.array(codes, pa.int64()), "n": pa.array(n, pa.int64())})
-
-
-def own_blocks(around: str, blocks: list[int], repeated: set[int]) -> list[str]:
-    """The blocks that repeated runs don't cover; all of them if the page has nothing of its own."""
-    words = around.split(" ")
-    covered = np.zeros(len(words) + 1, np.int64)
-    for at in range(len(words) - RUN + 1 if repeated else 0):
-        if _run_code(words[at:at + RUN]) in repeated:
-            covered[at] += 1
-            covered[at + RUN] -= 1
-    covered = np.cumsum(covered) > 0
-    ranges = list(zip(blocks[::2], blocks[1::2]))
-    return [" ".join(words[a:b]) for a, b in [r for r in ranges if not covered[slice(*r)].all()] or ranges]
-
-
-def _without_repeats(pages: pa.Table, repeated: pa.Table) -> pa.Table:
-    runs = set(repeated.column("run").to_pylist())
-    text = ["\n".join(own_blocks(around, blocks, runs))
-            for around, blocks in zip(pages.column("around").to_pylist(), pages.column("blocks").to_pylist())]
-    return pa.table({"page": pages.column("page"), "text": pa.array(text, pa.string())})
+    whole = order + RUN < np.cumsum(lengths)[page[order]]
+    pairs = np.unique((np.cumsum(new)[whole] - 1) * len(streams) + page[order][whole])
+    groups, n = np.unique(pairs // len(streams), return_counts=True)
+    return run_codes(line, order[np.flatnonzero(new)[groups[(n >= least) & (n * 100 >= len(streams) * SHARE)]]])
+
+
+def _candidates(pages: pa.Table) -> pa.Table:
+    runs = frequent_runs(_different(pages), 2 if pages.column("shards")[0].as_py() == 1 else 1)
+    return pa.table({"host": pa.array(pages.column("host")[:1].to_pylist() * len(runs), pa.string()), "run": pa.array(runs, pa.int64())})
+
+
+def _counted(pages: pa.Table, candidates: pa.Table) -> pa.Table:
+    """On how many of a shard's different pages each candidate stands; the row without a run has the number of pages."""
+    if not pages.num_rows:
+        return pa.table({"host": pa.array([], pa.string()), "run": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    streams, wanted = _different(pages), np.unique(candidates.column("run").to_numpy())
+    found = [np.intersect1d(_page_runs(words), wanted) for words in streams]
+    runs, n = np.unique(np.concatenate(found), return_counts=True)
+    return pa.table({"host": pa.array(pages.column("host")[:1].to_pylist() * (len(runs) + 1), pa.string()),
+                     "run": pa.array([None, *runs.tolist()], pa.int64()), "n": pa.array([len(streams), *n.tolist()], pa.int64())})
+
+
+def own_blocks(words: np.ndarray, blocks: list[tuple[int, int]], repeated: np.ndarray) -> list[tuple[int, int]]:
+    """The blocks that repeated runs don't cover whole."""
+    begins = np.flatnonzero(np.isin(_page_runs(words), repeated))
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, begins, 1)
+    np.add.at(change, begins + RUN, -1)
+    covered = np.cumsum(change) > 0
+    return [(begin, end) for begin, end in blocks if not covered[begin:end].all()]
+
+
+def _text(html: str, repeated: np.ndarray, notices: np.ndarray) -> str:
+    page = blocks_of(html)
+    blocks, runs = (page.inside, notices) if page.marked else (page.rest, repeated)
+    if len(runs) and blocks:
+        own = own_blocks(numbered(page.words), blocks, runs)
+        # Notices are the smaller part of an article.  What covers most of it shows that the host has it in several versions.
+        if own and (not page.marked or 2 * sum(b - a for a, b in own) >= sum(b - a for a, b in blocks)):
+            blocks = own
+    return "\n".join(page.texts(blocks))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    none = np.zeros(0, np.int64)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            part = batch.slice(at, 64)
+            runs = [[np.asarray(r.values) if r.is_valid else none for r in part.column(c)] for c in ("repeated", "notices")]
+            text = [_text(html.as_py() or "", *both) for html, *both in zip(part.column("html"), *runs)]
+            yield pa.RecordBatch.from_arrays([part.column("page"), pa.array(text, pa.string())], ["page", "text"])
 
 
 def host_of(url: Column) -> Column:
@@ -231,40 +264,54 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, "^[^:/?#]*://([^/?#]*)", 1)), F.lit(""))
 
 
+def repeated_runs(pages: DataFrame) -> DataFrame:
+    """For each host of pages with ``host`` and ``html``, the runs ``repeated`` on its pages, and those that are ``notices`` in articles.
+
+    A host's pages are dealt into shards of bounded size.  What stands on a tenth of its pages does so in one shard at least, so
+    the suffix array of each shard finds all candidates.  These are then counted in all shards, so results don't depend on the shards.
+    """
+    spark = pages.sparkSession
+    folder = new_run_dir(spark, "html_text")
+    pages.groupBy("host").agg((1 + F.floor(F.sum(F.octet_length("html")) / SHARD_BYTES)).alias("shards")).where("shards > 1") \
+        .write.parquet(f"{folder}/large_hosts")
+    large = spark.read.schema("host string, shards long").parquet(f"{folder}/large_hosts")
+    dealt = pages.select("host", "html").mapInArrow(_streams, "host string, words binary").join(large, "host", "left") \
+        .select("host", F.coalesce("shards", F.lit(1)).alias("shards"), "words") \
+        .withColumn("shard", F.pmod(F.xxhash64("words"), F.col("shards")))
+    candidates = dealt.groupBy("host", "shard").applyInArrow(_candidates, "host string, run long").distinct() \
+        .join(large, "host", "left") \
+        .select("host", "run", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("shards", F.lit(1)) - 1)).alias("shard"))
+    counts = dealt.groupBy("host", "shard").cogroup(candidates.groupBy("host", "shard")) \
+        .applyInArrow(_counted, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n"))
+    # A run must stand on a tenth of the pages, so a host has ten times as many of them as words on a page, at most.
+    counts.groupBy("host").agg(F.max(F.when(F.col("run").isNull(), F.col("n"))).alias("n_pages"),
+                               F.collect_list(F.when(F.col("run").isNotNull() & (F.col("n") >= 2), F.struct("run", "n"))).alias("runs")) \
+        .select("host", *(F.transform(F.filter("runs", lambda r: r["n"] * 100 >= F.col("n_pages") * share), lambda r: r["run"]).alias(name)
+                          for name, share in (("repeated", SHARE), ("most", NOTICE_SHARE))), "n_pages") \
+        .select("host", "repeated", F.when(F.col("n_pages") >= NOTICE_PAGES, F.col("most")).alias("notices")) \
+        .where(F.size("repeated") > 0).write.parquet(f"{folder}/repeated")
+    return spark.read.schema("host string, repeated array<long>, notices array<long>").parquet(f"{folder}/repeated")
+
+
 def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Pages with the column ``text`` in place of their html: the article, one line for each block.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments go, by the names, roles and
-    classes of their elements.  If a page marks its article, the text is what is in it, whole.  Articles share
-    sentences, so repeats say nothing there.  On all other pages, blocks go that consist of runs
-    of words and elements that recur on a tenth of the host's different pages, and on two at least; if that is all a page has, it stays.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments go.  The suffix arrays of a
+    host's pages show which runs of words and elements recur there, and blocks go that consist of such runs.  On a page that
+    marks no article, those are runs on a tenth of the host's different pages, and on two at least; if that is all a page has, it stays.
+    Where an article is marked, the text is what is in it.  Articles may quote each other, so only
+    runs on half of ten or more different pages count as notices there, and only while they are the smaller part.  The
+    names, roles and classes of elements then set aside what recurs nowhere.
     Character references are decoded, and white space becomes one space.  A null or empty page has an empty text.  Every
     row is kept, repeated ones too, with all its other columns.
-
-    A host's pages are dealt into shards of bounded size.  The suffix array of each shard finds its runs and counts the pages that have
-    them, and the counts are added up, so results don't depend on the shards.  Only hosts with pages that mark no article need this.
     """
-    spark = pages.sparkSession
     others = [c for c in pages.columns if c not in (html, "text")]
     rows = pages.select(F.struct(*others).alias("page"), host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
-    schema = rows.drop("html").schema.add("text", "string").add("blocks", T.ArrayType(T.IntegerType())).add("around", "string")
-    folder = new_run_dir(spark, "html_text")
-    rows.mapInArrow(_parsed, schema).write.parquet(folder)
-    parsed = spark.read.schema(schema).parquet(folder)
-
-    marked, plain = parsed.where("text is not null"), parsed.where("text is null")
-    different = parsed.join(plain.select("host").distinct(), "host", "left_semi").select("host", "around").distinct()
-    hosts = different.groupBy("host").agg(F.count("*").alias("n_pages"), F.sum(F.octet_length("around")).alias("bytes"))         .withColumn("shards", 1 + F.floor(F.col("bytes") / SHARD_BYTES)).drop("bytes")
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        return rows.join(hosts, "host").withColumn("shard", F.pmod(F.xxhash64("around"), F.col("shards")))             .drop("n_pages", "shards")
-
-    # A run must stand on a tenth of the pages, so a host has ten times as many of them as words on a page, at most.
-    repeated = dealt(different).groupBy("host", "shard").applyInArrow(_runs, "host string, run long, n long")         .groupBy("host", "run").agg(F.sum("n").alias("n")).join(hosts, "host")         .where((F.col("n") >= 2) & (F.col("n") * 100 >= F.col("n_pages") * SHARE))         .select("host", "run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
-    cleaned = dealt(plain).groupBy("host", "shard").cogroup(repeated.groupBy("host", "shard"))         .applyInArrow(_without_repeats, rows.select("page").schema.add("text", "string"))
-    return marked.select("page.*", "text").unionByName(cleaned.select("page.*", "text"))
+    return rows.join(repeated_runs(rows), "host", "left").select("page", "html", "repeated", "notices") \
+        .mapInArrow(_texts, rows.select("page").schema.add("text", "string")).select("page.*", "text")
 
 
 def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
-    return main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return main_text(spark.read.parquet(f"{tables_dir}/pages.parquet")) \
+        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

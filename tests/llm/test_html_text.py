@@ -63,3 +63,20 @@ def test_no_pages(spark):
 @pytest.mark.parametrize("text", ["word " * 200_000, "<b>" * 50_000 + "x", "<p>" * 50_000 + "x", "</x>" * 50_000 + "<" * 50_000])
 def test_very_long_pages(text):
     assert blocks_of(f"<article>{text}</article>").article
+
+
+def test_notices_within_marked_articles_go(spark, monkeypatch):
+    notice = "<p>Like this story? Tell a friend about our site today</p>"
+    rows = [(k, f"http://a.example/{k}", f"<article><h1>Story {k}</h1><p>It tells of {k * 7} birds that flew over the {k} hills</p>"
+                f"<p>A line that three of the stories quote word for {'word' if k < 3 else k}</p>{notice}</article>") for k in range(12)]
+    # Too few pages to tell, and versions of one article.
+    rows += [(20 + k, f"http://b.example/{k}", f"<article><p>Bird {k}</p>{notice}</article>") for k in range(3)]
+    rows += [(30 + k, f"http://c.example/{k}", f"<article><p>Version {k}</p>{notice * 2}</article>") for k in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    told = "Like this story? Tell a friend about our site today"
+    want = [(k, f"Story {k}\nIt tells of {k * 7} birds that flew over the {k} hills\n"
+                f"A line that three of the stories quote word for {'word' if k < 3 else k}") for k in range(12)]
+    want += [(20 + k, f"Bird {k}\n{told}") for k in range(3)] + [(30 + k, f"Version {k}\n{told}\n{told}") for k in range(12)]
+    assert sorted(main_text(pages).select("page_id", "text").collect()) == want
+    monkeypatch.setattr("listing_analytics.llm.html_text.SHARD_BYTES", 600)
+    assert sorted(main_text(pages).select("page_id", "text").collect()) == want
