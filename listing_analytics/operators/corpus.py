@@ -71,8 +71,8 @@ def script_tag(token: Column) -> Column:
 
 def exploded_lemmas(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``(text_id, pos, token)`` for distinct texts, tokens mapped to lemmas where the lexicon knows them."""
-    distinct = with_text_id(texts).where(F.col(TEXT_ID).isNotNull()).select(TEXT_ID, "text") \
-        .dropDuplicates([TEXT_ID])
+    # Dealt out by name, so that the tokens of a text can be put together again where they are.
+    distinct = with_text_id(texts).where(F.col(TEXT_ID).isNotNull()).select(TEXT_ID, "text").repartition(TEXT_ID).distinct()
     ex = distinct.select(TEXT_ID, F.posexplode(raw_tokens(F.col("text"))).alias("pos", "raw"))
     lem = lemma_table(lexicon).withColumnRenamed("surface", "raw")
     return (ex.join(lem, "raw", "left")
@@ -85,9 +85,7 @@ def regroup(exploded: DataFrame, value: str, alias: str) -> DataFrame:
     One group holds the tokens of one text, so its size is bounded by the
     longest text, whatever the number of rows.
     """
-    return (exploded.groupBy(TEXT_ID)
-            .agg(F.array_sort(F.collect_list(F.struct("pos", value))).alias("_a"))
-            .select(TEXT_ID, F.transform("_a", lambda s: s[value]).alias(alias)))
+    return exploded.groupBy(TEXT_ID).agg(F.sort_array(F.collect_list(F.struct("pos", value))).getField(value).alias(alias))
 
 
 def attach_by_text(rows: DataFrame, per_text: DataFrame, alias: str, element: str) -> DataFrame:
@@ -96,17 +94,15 @@ def attach_by_text(rows: DataFrame, per_text: DataFrame, alias: str, element: st
     return with_text_id(rows).join(per_text, TEXT_ID, "left").withColumn(alias, F.coalesce(F.col(alias), empty))
 
 
-def weighted_counts(exploded: DataFrame, rows: DataFrame, split: str = "train") -> DataFrame:
-    """Occurrences of each token over rows of ``split`` (a text on two rows counts twice).
+def lemma_counts(rows: DataFrame, lexicon: DataFrame, split: str = "train") -> DataFrame:
+    """Occurrences of each lemma token over rows of ``split`` (a text on two rows counts twice).
 
-    Row weights per text are one row per distinct text; the token counts are
-    aggregated partially before the shuffle, so a frequent token is summed
-    map-side rather than in one task.
+    Tokens are counted before they are mapped to lemmas (partial aggregation before the shuffle), so no text is shuffled.
     """
-    weights = with_text_id(rows).where(F.col("split") == F.lit(split)) \
-        .groupBy(TEXT_ID).agg(F.count(F.lit(1)).alias("w"))
-    return (exploded.join(weights, TEXT_ID).groupBy("token")
-            .agg(F.sum("w").alias("count")))
+    counts = rows.where(F.col("split") == F.lit(split)).select(F.explode(raw_tokens(F.col("text"))).alias("surface")) \
+        .groupBy("surface").agg(F.count(F.lit(1)).alias("count"))
+    return (counts.join(lemma_table(lexicon), "surface", "left")
+            .groupBy(F.coalesce("lemma", "surface").alias("token")).agg(F.sum("count").alias("count")))
 
 
 def tag_counts(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -148,8 +144,10 @@ def pad_left(ids: Column, length: int) -> Column:
     return F.concat(pad, head)
 
 
-def encode(kept: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Per-token ids: vocabulary id, or 1 for unknown tokens."""
-    v = vocab.select(F.col("token"), F.col("id"))
-    return (kept.join(v, "token", "left")
-            .select(TEXT_ID, "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")))
+def encode(tokens: DataFrame, vocab: DataFrame, stop: DataFrame | None = None) -> DataFrame:
+    """Per-token ids: vocabulary id, or 1 for unknown tokens.  Tokens of ``stop``, which has none of the vocabulary, are left out."""
+    codes = vocab.select("token", "id")
+    if stop is not None:
+        codes = codes.unionByName(stop.select("token", F.lit(0).alias("id")))
+    return (tokens.join(codes, "token", "left")
+            .select(TEXT_ID, "pos", "token", F.coalesce(F.col("id"), F.lit(1)).alias("id")).where("id > 0"))

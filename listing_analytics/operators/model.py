@@ -15,7 +15,7 @@ ALL_IDS = 2 ** 31 - 1
 
 def id_terms(dataset: DataFrame) -> DataFrame:
     """Non-padding ids as string terms, the input of the bag-of-ids features."""
-    return dataset.withColumn("terms", F.transform(F.filter("ids", lambda x: x > 0), lambda x: x.cast("string")))
+    return dataset.withColumn("terms", F.array_remove("ids", 0).cast("array<string>"))
 
 
 def price_pipeline(reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:

@@ -18,7 +18,7 @@ from ..operators.classify import classify_models
 from ..operators.cleaning import clean_listings
 from ..sources.tables import list_subdirs, path_exists, write_marker
 from .context import Inputs, out_or_new
-from .training import Corpus, TrainingParams
+from .training import Corpus, TrainingParams, flagged_listings, split_pairs
 
 MODEL = "phone_model_name"
 BEFORE = -(1 << 31)
@@ -114,18 +114,6 @@ def run_update_price_bounds_daily(spark: SparkSession, tables_dir: str, last_day
 
 # ---------------------------------------------------------------- vocabulary
 
-class _Until(Inputs):
-    """The same tables with the listings dated at most ``time``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, time: dt.datetime):
-        super().__init__(spark, tables_dir)
-        self.time = time
-
-    def table(self, name: str) -> DataFrame:
-        rows = super().table(name)
-        return rows.where(F.col("product_date") <= F.lit(str(self.time)).cast("timestamp_ntz")) if name == "listing_master" else rows
-
-
 def extended(saved: DataFrame, current: DataFrame, time: dt.datetime, cap: int) -> DataFrame:
     """Saved tokens with their ids, and new ones of the current vocabulary with the next ids below ``cap``, in its order.
 
@@ -144,12 +132,12 @@ def run_extend_vocabulary_weekly(spark: SparkSession, tables_dir: str, as_of: st
     """The training vocabulary after a run every seven days up to ``as_of``, by default the latest listing date.
 
     An id never changes, so a price model that was saved with an earlier vocabulary can read new listings.  Runs that
-    an earlier call on the same ``out_dir`` finished are not repeated.
+    an earlier call on the same ``out_dir`` finished are not repeated.  Listings are cleaned once for all runs of a call.
     """
     runs = Runs(spark, f"{out_or_new(spark, out_dir, 'extend_vocabulary_weekly')}/vocabulary")
     schema = "token string, id int, added_at timestamp_ntz, count long"
-    last = dt.datetime.fromisoformat(as_of) if as_of else \
-        Inputs(spark, tables_dir).table("listing_master").agg(F.max("product_date")).first()[0]
+    inputs, params, flagged = Inputs(spark, tables_dir), TrainingParams(), None
+    last = dt.datetime.fromisoformat(as_of) if as_of else inputs.table("listing_master").agg(F.max("product_date")).first()[0]
     for weeks in range(n_weeks, -1, -1) if last else ():
         time = last - dt.timedelta(days=7 * weeks)
         name, finished = time.strftime("%Y-%m-%dT%H-%M-%S.%f"), runs.finished()
@@ -157,8 +145,11 @@ def run_extend_vocabulary_weekly(spark: SparkSession, tables_dir: str, as_of: st
             continue
         folder = runs.new(name)
         saved = spark.read.schema(schema).parquet(f"{finished[-1][1]}/tokens") if finished else spark.createDataFrame([], schema)
-        params = TrainingParams()
-        current = Corpus(_Until(spark, tables_dir, time), params, stage=f"{folder}/build").vocabulary()
+        if flagged is None:
+            flagged_listings(inputs).write.parquet(f"{folder}/cleaned")
+            flagged = spark.read.parquet(f"{folder}/cleaned")
+        pairs = split_pairs(flagged.where(F.col("product_date") <= F.lit(str(time)).cast("timestamp_ntz")), params)
+        current = Corpus(inputs, params, stage=f"{folder}/build", pairs=pairs).vocabulary()
         extended(saved, current, time, params.vocab_cap).write.parquet(f"{folder}/tokens")
         runs.finish(folder)
     finished = runs.finished()

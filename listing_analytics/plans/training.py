@@ -2,8 +2,8 @@
 
 Steps: join trimmed rows to their cleaned descriptions, split by key hash,
 tokenise, count tagged tokens, build stopwords, remove them, build the capped
-vocabulary, encode and pad.  The exploded token table is computed once per
-run and written, because counts, stopwords and encoding all read it.
+vocabulary, encode and pad.  Counts, stopwords and vocabulary are written,
+because later steps and later runs read them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ..functions.rules import STOP_TAG
 from ..functions.text import concat_text
 from ..operators import corpus as K
 from ..operators import model as M
-from ..operators.classify import classify_models
+from ..operators.classify import LABELLED_COLUMNS, label_models
 from ..operators.cleaning import CleaningParams, clean_listings
 from ..operators.quantiles import price_bounds, trim_outliers
 from ..session import new_run_dir, work_dir
@@ -45,35 +45,43 @@ class TrainingParams:
     length: int = 150
 
 
-def training_pairs(inputs: Inputs, cleaned: DataFrame | None = None) -> DataFrame:
-    """Trimmed rows joined on (domain, code) to distinct cleaned descriptions; text is title + description.
+def flagged_listings(inputs: Inputs) -> DataFrame:
+    """All cleaned listings with their phone model, and whether they are ``labelled``."""
+    return label_models(cleaned_rows(inputs), inputs.rules) \
+        .select(*LABELLED_COLUMNS, "product_info", "labelled")
 
-    ``cleaned`` may be a stored copy of the cleaned listings; the labelled,
-    trimmed and description sides are then all derived from it.
+
+def training_pairs(flagged: DataFrame) -> DataFrame:
+    """Trimmed rows joined on (domain, code) to distinct cleaned descriptions.
+
+    ``flagged`` should be a stored copy of :func:`flagged_listings`; the labelled,
+    trimmed and description sides are all derived from it.
     """
-    cleaned = cleaned_rows(inputs) if cleaned is None else cleaned
-    labelled = classify_models(cleaned, inputs.rules)
+    labelled = flagged.where("labelled").select(*LABELLED_COLUMNS)
     trimmed = trim_outliers(labelled, price_bounds(labelled))
-    infos = cleaned.select(*KEY, "product_info").distinct()
-    return (trimmed.join(infos, KEY)
-            .select("product_domain", "product_code", "product_title", "product_info",
-                    concat_text(F.col("product_title"), F.col("product_info")).alias("text"),
-                    "product_price"))
+    # Dealt out by key, so that descriptions are shuffled once for both steps.
+    infos = flagged.select(*KEY, "product_info").repartition(*KEY).distinct()
+    return trimmed.join(infos, KEY).select(*KEY, "product_title", "product_info", "product_price")
+
+
+def split_pairs(flagged: DataFrame, params: TrainingParams = TrainingParams()) -> DataFrame:
+    return K.train_test_split(training_pairs(flagged), params.seed, params.test_share)
 
 
-def split_pairs(inputs: Inputs, params: TrainingParams = TrainingParams(),
-                cleaned: DataFrame | None = None) -> DataFrame:
-    return K.train_test_split(training_pairs(inputs, cleaned), params.seed, params.test_share)
+def with_text(rows: DataFrame) -> DataFrame:
+    """Add ``text``, the title followed directly by the description."""
+    return rows.withColumn("text", concat_text(F.col("product_title"), F.col("product_info")))
 
 
 class Corpus:
     """The pieces of one training-set build, each worked out once.
 
-    Pieces that later steps read again (cleaned listings, split pairs, exploded
-    tokens, counts, stopwords, vocabulary) are written to the ``stage`` folder
+    Pieces that later steps read again (cleaned listings, split pairs, counts,
+    stopwords, vocabulary) are written to the ``stage`` folder
     when first needed and read back.  Listings are thus read and cleaned once
     per build, and lineage stays short if an executor is lost.  ``pairs`` are
-    split pairs to use instead of those of the current listings.
+    split pairs to use instead of those of the current listings.  What a row's title
+    and description give (text and tokens) is worked out where it is needed, not stored.
     """
 
     def __init__(self, inputs: Inputs, params: TrainingParams = TrainingParams(), stage: str | None = None,
@@ -84,8 +92,9 @@ class Corpus:
         self.lexicon = inputs.table("morph_lexicon")
         self._pieces: dict[str, DataFrame] = {}
         if pairs is None:
-            pairs = split_pairs(inputs, params, self._kept_as("cleaned", lambda: cleaned_rows(inputs)))
-        self.rows = self._kept_as("pairs", lambda: K.with_text_id(pairs))
+            pairs = split_pairs(self._kept_as("cleaned", lambda: flagged_listings(inputs)), params)
+        self.rows = with_text(self._kept_as("pairs", lambda: pairs.select(
+            *KEY, "product_title", "product_info", "product_price", "split")))
 
     def _kept_as(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._pieces:
@@ -95,7 +104,7 @@ class Corpus:
         return self._pieces[name]
 
     def exploded(self) -> DataFrame:
-        return self._kept_as("exploded", lambda: K.exploded_lemmas(self.rows, self.lexicon))
+        return K.exploded_lemmas(self.rows, self.lexicon)
 
     def tokens(self) -> DataFrame:
         per_text = K.regroup(self.exploded(), "token", "tokens")
@@ -106,7 +115,7 @@ class Corpus:
         return K.tag_counts(self.rows, self.lexicon)
 
     def token_counts(self) -> DataFrame:
-        return self._kept_as("token_counts", lambda: K.weighted_counts(self.exploded(), self.rows, "train"))
+        return self._kept_as("token_counts", lambda: K.lemma_counts(self.rows, self.lexicon, "train"))
 
     def stopwords(self) -> DataFrame:
         return self._kept_as("stopwords", lambda: K.stopwords(
@@ -127,7 +136,7 @@ class Corpus:
             self.token_counts().join(self.stopwords().select("token"), "token", "left_anti"), self.params.vocab_cap))
 
     def dataset(self) -> DataFrame:
-        encoded = K.encode(self.kept(), self.vocabulary())
+        encoded = K.encode(self.exploded(), self.vocabulary(), self.stopwords())
         per_text = K.regroup(encoded, "id", "ids")
         return (K.attach_by_text(self.rows, per_text, "ids", "int")
                 .withColumn("ids", K.pad_left(F.col("ids"), self.params.length))
@@ -261,9 +270,8 @@ def _priced(inputs: Inputs, saved: str, rows: DataFrame) -> DataFrame:
     """Rows with a ``text``, encoded with the vocabulary and stopwords saved with a model, and its ``prediction``."""
     build = f"{saved}/training_set_build/v=00000001"
     rows = K.with_text_id(rows)
-    kept = K.exploded_lemmas(rows, inputs.table("morph_lexicon")) \
-        .join(inputs.spark.read.parquet(f"{build}/stopwords").select("token"), "token", "left_anti")
-    ids = K.regroup(K.encode(kept, inputs.spark.read.parquet(f"{build}/vocabulary")), "id", "ids")
+    vocabulary, stopwords = (inputs.spark.read.parquet(f"{build}/{name}") for name in ("vocabulary", "stopwords"))
+    ids = K.regroup(K.encode(K.exploded_lemmas(rows, inputs.table("morph_lexicon")), vocabulary, stopwords), "id", "ids")
     encoded = K.attach_by_text(rows, ids, "ids", "int").withColumn("ids", K.pad_left(F.col("ids"), TrainingParams.length))
     return M.predict(PipelineModel.load(f"{saved}/price_model"), encoded)
 
@@ -287,8 +295,10 @@ def run_price_listings_on_sale(spark: SparkSession, tables_dir: str, out_dir: st
     saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
     on_sale = inputs.table("listing_master").where(~F.col("product_state"))
     cleaned = clean_listings(on_sale, inputs.rules, CleaningParams(require_sold=False))
-    rows = classify_models(cleaned, inputs.rules, keep_columns=True) \
-        .withColumn("text", concat_text(F.col("product_title"), F.col("product_info")))
+    folder = new_run_dir(spark, "price_listings_on_sale")
+    label_models(cleaned, inputs.rules).where("labelled") \
+        .select(*KEY, "phone_model_name", "product_title", "product_info", "product_price").write.parquet(folder)
+    rows = with_text(spark.read.parquet(folder))
     return _priced(inputs, saved, rows).select(
         "product_domain", "product_code", "phone_model_name", "product_price", F.col("prediction").alias("predicted_price"))
 
@@ -313,7 +323,9 @@ def backtest_week(inputs: Inputs, rows: DataFrame, monday: dt.date, out: str) ->
         # No word is frequent enough yet, so the mean is all there is to learn.
         priced = test.join(corpus.rows.agg(F.avg(F.col("product_price").cast("double")).alias("prediction")))
     else:
-        M.fit(corpus.dataset()).write().save(f"{out}/price_model")
+        # Fitting reads the training set several times.
+        corpus.dataset().write.parquet(f"{out}/training_set")
+        M.fit(inputs.spark.read.parquet(f"{out}/training_set")).write().save(f"{out}/price_model")
         priced = _priced(inputs, out, test)
     priced.select(*KEY, "product_price", "prediction").write.parquet(f"{out}/test_predictions")
     errors = dict(map(tuple, M.test_metrics(inputs.spark.read.parquet(f"{out}/test_predictions"), corpus.rows).collect()))
@@ -329,10 +341,9 @@ def run_backtest_price_model(spark: SparkSession, tables_dir: str, n_weeks: int
     out = attempt_dir(out_or_new(spark, out_dir, "backtest_price_model"))
     inputs = Inputs(spark, tables_dir)
     day = F.to_date("product_date")
-    K.with_text_id(classify_models(cleaned_rows(inputs), inputs.rules, keep_columns=True)
-                   .withColumn("text", concat_text(F.col("product_title"), F.col("product_info")))) \
-        .withColumn("week_start", F.date_sub(day, F.weekday(day))).write.parquet(f"{out}/labelled")
-    rows = spark.read.parquet(f"{out}/labelled")
+    flagged_listings(inputs).where("labelled").withColumn("week_start", F.date_sub(day, F.weekday(day))) \
+        .write.parquet(f"{out}/labelled")
+    rows = with_text(spark.read.parquet(f"{out}/labelled"))
     weeks = [r[0] for r in rows.select("week_start").distinct().orderBy(F.desc("week_start")).limit(n_weeks).collect()]
     results = [(week, *backtest_week(inputs, rows, week, f"{out}/weeks/{week}")) for week in weeks]
     return spark.createDataFrame(results, "week_start date, n_train long, n_test long, rmse double, baseline_rmse double")

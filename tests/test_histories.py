@@ -47,3 +47,11 @@ def test_vocabulary_week_by_week(spark, odd_dir, scratch):
     H.run_extend_vocabulary_weekly(spark, odd_dir, "2026-06-23 00:00:00", 0, f"{scratch}/parts")
     got = H.run_extend_vocabulary_weekly(spark, odd_dir, last, 0, f"{scratch}/parts")
     assert normalise(got.collect()) == normalise(whole.collect()) and got.count() > 0
+
+
+def test_listings_are_cleaned_once_for_all_weeks(spark, odd_dir, scratch, monkeypatch):
+    calls = []
+    clean = H.flagged_listings
+    monkeypatch.setattr(H, "flagged_listings", lambda inputs: calls.append(1) or clean(inputs))
+    H.run_extend_vocabulary_weekly(spark, odd_dir, "2026-06-30 00:00:00", 2, scratch)
+    assert len(calls) == 1
