@@ -13,6 +13,8 @@ recomputation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,11 @@ def lemma_counts(rows: DataFrame, lexicon: DataFrame, split: str = "train") -> D
     """
     counts = rows.where(F.col("split") == F.lit(split)).select(F.explode(raw_tokens(F.col("text"))).alias("surface")) \
         .groupBy("surface").agg(F.count(F.lit(1)).alias("count"))
+    return counts_of_lemmas(counts, lexicon)
+
+
+def counts_of_lemmas(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Counts by ``surface`` added up for each lemma token."""
     return (counts.join(lemma_table(lexicon), "surface", "left")
             .groupBy(F.coalesce("lemma", "surface").alias("token")).agg(F.sum("count").alias("count")))
 
@@ -113,7 +120,11 @@ def tag_counts(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     title = pairs.select(F.explode(raw_tokens(F.col("product_title"))).alias("token"))
     info = pairs.select(F.explode(raw_tokens(F.col("product_info"))).alias("token"))
-    counts = title.unionByName(info).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    return tagged(title.unionByName(info).groupBy("token").agg(F.count(F.lit(1)).alias("count")), lexicon)
+
+
+def tagged(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Counts by unstemmed ``token``, each with its tag."""
     tags = tag_table(lexicon).withColumnRenamed("surface", "token")
     return (counts.join(tags, "token", "left")
             .select("token", F.coalesce(F.col("lex_tag"), script_tag(F.col("token"))).alias("tag"), "count"))
@@ -144,6 +155,39 @@ def pad_left(ids: Column, length: int) -> Column:
     return F.concat(pad, head)
 
 
+def surface_codes(codes: DataFrame, lexicon: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Ids by unstemmed ``surface`` from ids by lemma ``token``, in the columns ``names``; 1 for lemmas without an id.
+
+    Surfaces that are missing here are unknown.
+    """
+    lemmas = lemma_table(lexicon)
+    known = lemmas.join(codes, F.col("lemma") == F.col("token"), "left") \
+        .select("surface", *[F.coalesce(n, F.lit(1)).alias(n) for n in names])
+    return codes.withColumnRenamed("token", "surface").join(lemmas, "surface", "left_anti") \
+        .select("surface", *[F.coalesce(n, F.lit(1)).alias(n) for n in names]).unionByName(known)
+
+
+def encode_rows(rows: DataFrame, codes: DataFrame, names: Sequence[str], length: int) -> DataFrame:
+    """Replace ``text`` by the first ``length`` ids of its tokens, an array for each column ``names`` of ``codes``.
+
+    ``codes`` is a stored copy of :func:`surface_codes`; tokens with id 0 are left out, those that it lacks get 1.
+    Rows carry a stored ``row_id`` of their own, a number, so that tokens are put together again without comparing
+    texts.  A token travels as one number, with its position above its id.
+    """
+    keys = [c for c in rows.columns if c != "text"]
+    tokens = rows.repartition("row_id").select(*keys, F.posexplode_outer(raw_tokens(F.col("text"))).alias("pos", "surface"))
+
+    def placed(name: str) -> Column:
+        code = F.coalesce(F.col(name), F.lit(1))
+        return F.when(F.col("surface").isNotNull() & (code > 0), F.shiftleft(F.col("pos").cast("bigint"), 32) + code)
+
+    def ids(name: str) -> Column:
+        return F.transform(F.slice(F.sort_array(name), 1, length), lambda x: x.bitwiseAND(F.lit(2 ** 32 - 1)).cast("int"))
+    return tokens.join(codes, "surface", "left").select(*keys, *[placed(n).alias(n) for n in names]) \
+        .groupBy(*keys).agg(*[F.collect_list(n).alias(n) for n in names]) \
+        .select(*keys, *[ids(n).alias(n) for n in names])
+
+
 def encode(tokens: DataFrame, vocab: DataFrame, stop: DataFrame | None = None) -> DataFrame:
     """Per-token ids: vocabulary id, or 1 for unknown tokens.  Tokens of ``stop``, which has none of the vocabulary, are left out."""
     codes = vocab.select("token", "id")

@@ -3,33 +3,32 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-ALL_IDS = 2 ** 31 - 1
-"""The vocabulary is already capped where it is built, so the model drops none of its ids."""
-
-
 def id_terms(dataset: DataFrame) -> DataFrame:
     """Non-padding ids as string terms, the input of the bag-of-ids features."""
     return dataset.withColumn("terms", F.array_remove("ids", 0).cast("array<string>"))
 
 
-def price_pipeline(reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
-    """Bag of vocabulary ids -> ridge regression on price; fitting is distributed (L-BFGS)."""
+def price_pipeline(max_id: int, reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
+    """Bag of vocabulary ids, 1 to ``max_id`` -> ridge regression on price; fitting is distributed.
+
+    The ids are known, so the training set isn't read to find them.
+    """
     return Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=ALL_IDS, minDF=1.0),
+        CountVectorizerModel.from_vocabulary([str(i) for i in range(1, max_id + 1)], inputCol="terms", outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
                          regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter),
     ])
 
 
-def fit(train: DataFrame, **kwargs) -> PipelineModel:
+def fit(train: DataFrame, max_id: int, **kwargs) -> PipelineModel:
     data = id_terms(train).withColumn("label", F.col("product_price").cast("double"))
-    return price_pipeline(**kwargs).fit(data)
+    return price_pipeline(max_id, **kwargs).fit(data)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -78,8 +78,14 @@ def price_bounds(rows: DataFrame, group: str = GROUP, value: str = VALUE,
     The result has one row per group; groups are model labels from the rule
     table, so it is small enough to be broadcast back to the rows.
     """
-    q = exact_quantiles(rows, [group], [lower_q, upper_q], value)
-    return q.select(group, "n_rows",
+    return bounds_from_counts(value_counts(rows, [group], value), [group], lower_q, upper_q, decimals)
+
+
+def bounds_from_counts(counts: DataFrame, keys: Sequence[str],
+                       lower_q: float = 0.05, upper_q: float = 0.95, decimals: int = 4) -> DataFrame:
+    """:func:`price_bounds` per ``keys`` from a :func:`value_counts` table."""
+    q = quantiles_from_counts(counts, keys, [lower_q, upper_q])
+    return q.select(*keys, "n_rows",
                     F.round(F.col("q0"), decimals).alias("lower"),
                     F.round(F.col("q1"), decimals).alias("upper"))
 

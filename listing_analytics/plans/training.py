@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from ..operators import corpus as K
 from ..operators import model as M
 from ..operators.classify import LABELLED_COLUMNS, label_models
 from ..operators.cleaning import CleaningParams, clean_listings
-from ..operators.quantiles import price_bounds, trim_outliers
+from ..operators.quantiles import GROUP as MODEL
+from ..operators.quantiles import bounds_from_counts, price_bounds, trim_outliers, value_counts
 from ..session import new_run_dir, work_dir
 from ..sources.tables import SnapshotTable, list_subdirs, path_exists, write_marker
 from .context import Inputs, attempt_dir, out_or_new
@@ -34,6 +36,8 @@ from .prices import cleaned_rows
 KEY = ["product_domain", "product_code"]
 DATASET_COLUMNS = ["product_domain", "product_code", "split", "ids", "product_price"]
 SAVED = "_SAVED"
+BUILD = "training_set_build/v=00000001"
+"""Where a saved model keeps the pieces of its training set."""
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ class Corpus:
         if pairs is None:
             pairs = split_pairs(self._kept_as("cleaned", lambda: flagged_listings(inputs)), params)
         self.rows = with_text(self._kept_as("pairs", lambda: pairs.select(
-            *KEY, "product_title", "product_info", "product_price", "split")))
+            *KEY, "product_title", "product_info", "product_price", "split", F.monotonically_increasing_id().alias("row_id"))))
 
     def _kept_as(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._pieces:
@@ -136,11 +140,21 @@ class Corpus:
             self.token_counts().join(self.stopwords().select("token"), "token", "left_anti"), self.params.vocab_cap))
 
     def dataset(self) -> DataFrame:
-        encoded = K.encode(self.exploded(), self.vocabulary(), self.stopwords())
-        per_text = K.regroup(encoded, "id", "ids")
-        return (K.attach_by_text(self.rows, per_text, "ids", "int")
-                .withColumn("ids", K.pad_left(F.col("ids"), self.params.length))
-                .select(*DATASET_COLUMNS))
+        self.stopwords(), self.vocabulary()
+        codes = self._kept_as("codes", lambda: _codes(self.inputs, {"ids": self.stage}))
+        rows = self.rows.select("row_id", *KEY, "split", "product_price", "text")
+        return K.encode_rows(rows, codes, ["ids"], self.params.length) \
+            .withColumn("ids", K.pad_left(F.col("ids"), self.params.length)).select(*DATASET_COLUMNS)
+
+
+def _codes(inputs: Inputs, folders: dict[str, str]) -> DataFrame:
+    """Ids by surface, with a column for each folder that holds a vocabulary and its stopwords."""
+    read = inputs.spark.read.parquet
+    words = [part.select("token", F.lit(name).alias("name"), "id") for name, folder in folders.items() for part in
+             (read(f"{folder}/vocabulary"), read(f"{folder}/stopwords").withColumn("id", F.lit(0)))]
+    by_token = reduce(DataFrame.unionByName, words).groupBy("token") \
+        .agg(*[F.max(F.when(F.col("name") == F.lit(name), F.col("id"))).alias(name) for name in folders])
+    return K.surface_codes(by_token, inputs.table("morph_lexicon"), list(folders))
 
 
 def run_training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +251,8 @@ def save_price_model(spark: SparkSession, tables_dir: str, models: str) -> str:
     """
     saved = f"{models}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     data = spark.read.parquet(export_training_set(spark, tables_dir, saved))
-    M.fit(data.where(F.col("split") == F.lit("train"))).write().save(f"{saved}/price_model")
+    max_id = spark.read.parquet(f"{saved}/{BUILD}/vocabulary").count() + 1
+    M.fit(data.where(F.col("split") == F.lit("train")), max_id).write().save(f"{saved}/price_model")
     write_marker(spark, f"{saved}/{SAVED}")
     return saved
 
@@ -267,20 +282,16 @@ def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def _priced(inputs: Inputs, saved: str, rows: DataFrame) -> DataFrame:
-    """Rows with a ``text``, encoded with the vocabulary and stopwords saved with a model, and its ``prediction``."""
-    build = f"{saved}/training_set_build/v=00000001"
-    rows = K.with_text_id(rows)
-    vocabulary, stopwords = (inputs.spark.read.parquet(f"{build}/{name}") for name in ("vocabulary", "stopwords"))
-    ids = K.regroup(K.encode(K.exploded_lemmas(rows, inputs.table("morph_lexicon")), vocabulary, stopwords), "id", "ids")
-    encoded = K.attach_by_text(rows, ids, "ids", "int").withColumn("ids", K.pad_left(F.col("ids"), TrainingParams.length))
-    return M.predict(PipelineModel.load(f"{saved}/price_model"), encoded)
+    """Rows with a stored ``row_id`` and a ``text``, encoded as the saved training set was, and the model's ``prediction``."""
+    codes = inputs.spark.read.parquet(f"{saved}/{BUILD}/codes")
+    return M.predict(PipelineModel.load(f"{saved}/price_model"), K.encode_rows(rows, codes, ["ids"], TrainingParams.length))
 
 
 def run_predict_listing_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every listing that a training set of the current tables would hold (both splits) with the saved price model."""
     inputs = Inputs(spark, tables_dir)
     saved = saved_price_model(spark, tables_dir, models_folder(spark, tables_dir, out_dir))
-    return _priced(inputs, saved, Corpus(inputs).rows).select(
+    return _priced(inputs, saved, Corpus(inputs).rows.drop("product_title", "product_info")).select(
         "product_domain", "product_code", "split", "product_price", F.col("prediction").alias("predicted_price"))
 
 
@@ -297,38 +308,71 @@ def run_price_listings_on_sale(spark: SparkSession, tables_dir: str, out_dir: st
     cleaned = clean_listings(on_sale, inputs.rules, CleaningParams(require_sold=False))
     folder = new_run_dir(spark, "price_listings_on_sale")
     label_models(cleaned, inputs.rules).where("labelled") \
-        .select(*KEY, "phone_model_name", "product_title", "product_info", "product_price").write.parquet(folder)
-    rows = with_text(spark.read.parquet(folder))
+        .select(*KEY, "phone_model_name", "product_title", "product_info", "product_price",
+                F.monotonically_increasing_id().alias("row_id")).write.parquet(folder)
+    rows = with_text(spark.read.parquet(folder)).drop("product_title", "product_info")
     return _priced(inputs, saved, rows).select(
         "product_domain", "product_code", "phone_model_name", "product_price", F.col("prediction").alias("predicted_price"))
 
 
-def backtest_week(inputs: Inputs, rows: DataFrame, monday: dt.date, out: str) -> tuple[int, int, float | None, float | None]:
-    """Train on labelled ``rows`` from before ``monday`` and predict those of its week.
+def backtest_rows(rows: DataFrame, weeks: list[dt.date], out: str) -> DataFrame:
+    """Labelled ``rows`` that take part in a week's backtest: ``trains`` lists the weeks they train for, ``tests`` says
+    whether they lie within the bounds of their own.
+
+    A week's bounds come from earlier rows.  Prices are counted once for all weeks.
+    """
+    spark, price = rows.sparkSession, F.col("product_price").cast("double")
+    later = F.filter(F.array(*[F.lit(w) for w in weeks]), lambda w: w > F.col("week_start"))
+    counts = value_counts(rows, [MODEL, "week_start"]).withColumn("week", F.explode(later)) \
+        .groupBy("week", MODEL, "_v").agg(F.sum("_n").alias("_n"))
+    bounds_from_counts(counts, ["week", MODEL]).groupBy(F.col(MODEL).alias("_model")) \
+        .agg(F.collect_list(F.struct("week", "lower", "upper")).alias("_bounds")).write.parquet(f"{out}/bounds")
+    within = F.filter("_bounds", lambda b: (b.week >= F.col("week_start")) & (price >= b.lower) & (price <= b.upper)).week
+    return rows.join(spark.read.parquet(f"{out}/bounds"), F.col(MODEL).eqNullSafe(F.col("_model"))) \
+        .withColumn("_within", within).where(F.size("_within") > 0) \
+        .withColumn("trains", F.array_sort(F.filter("_within", lambda w: w > F.col("week_start")))) \
+        .withColumn("tests", F.array_contains("_within", F.col("week_start"))) \
+        .select("row_id", *KEY, "product_title", "product_info", "product_price", "week_start", "trains", "tests")
+
+
+def backtest_words(inputs: Inputs, rows: DataFrame, folders: dict[dt.date, str], out: str) -> None:
+    """Write the stopwords and vocabulary of each week, from the rows that train for it, to its folder.
+
+    Tokens are counted once for all weeks, by the weeks that their row trains for.
+    """
+    spark, params, lexicon = inputs.spark, TrainingParams(), inputs.table("morph_lexicon")
+    text = [F.struct(F.lit(whole).alias("whole"), F.col(c).alias("text"))
+            for whole, c in ((True, "text"), (False, "product_title"), (False, "product_info"))]
+    with_text(rows.where(F.size("trains") > 0)).select("trains", F.explode(F.array(*text)).alias("t")) \
+        .select("trains", "t.whole", F.explode(K.raw_tokens(F.col("t.text"))).alias("surface")) \
+        .groupBy("trains", "whole", "surface").agg(F.count("*").alias("count")).write.parquet(f"{out}/surface_counts")
+    counts = spark.read.parquet(f"{out}/surface_counts")
+    for week, folder in folders.items():
+        ours = counts.where(F.array_contains("trains", F.lit(week)))
+        tagged = K.tagged(ours.where("not whole").select(F.col("surface").alias("token"), "count"), lexicon)
+        K.counts_of_lemmas(ours.where("whole"), lexicon).write.parquet(f"{folder}/token_counts")
+        tokens = spark.read.parquet(f"{folder}/token_counts")
+        K.stopwords(tagged, tokens, inputs.rules.patterns(STOP_TAG), params.rare_max).write.parquet(f"{folder}/stopwords")
+        K.vocabulary(tokens.join(spark.read.parquet(f"{folder}/stopwords"), "token", "left_anti"), params.vocab_cap) \
+            .write.parquet(f"{folder}/vocabulary")
+
+
+def backtest_week(train: DataFrame, test: DataFrame, max_id: int, folder: str) -> tuple[int, int, float | None, float | None]:
+    """Train on rows with ``ids`` up to ``max_id`` and predict the others, keeping model and predictions in ``folder``.
 
     Returns the numbers of training and test rows, and the errors of the model and of the mean training price.
     """
-    first, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (monday, monday + dt.timedelta(days=7)))
-    past = rows.where(F.col("product_date") < first)
-    bounds = price_bounds(past)
-    corpus = Corpus(inputs, stage=f"{out}/training_set_build/v=00000001",
-                    pairs=trim_outliers(past, bounds).withColumn("split", F.lit("train")))
-    trim_outliers(rows.where((F.col("product_date") >= first) & (F.col("product_date") < end)), bounds) \
-        .join(corpus.rows.select(*KEY), KEY, "left_anti").write.parquet(f"{out}/test_rows")
-    test = inputs.spark.read.parquet(f"{out}/test_rows")
-    n_train, n_test = corpus.rows.count(), test.count()
+    n_train, n_test = train.count(), test.count()
     if not n_train or not n_test:
         return n_train, n_test, None, None
-    if corpus.vocabulary().isEmpty():
+    if max_id == 1:
         # No word is frequent enough yet, so the mean is all there is to learn.
-        priced = test.join(corpus.rows.agg(F.avg(F.col("product_price").cast("double")).alias("prediction")))
+        priced = test.join(train.agg(F.avg(F.col("product_price").cast("double")).alias("prediction")))
     else:
-        # Fitting reads the training set several times.
-        corpus.dataset().write.parquet(f"{out}/training_set")
-        M.fit(inputs.spark.read.parquet(f"{out}/training_set")).write().save(f"{out}/price_model")
-        priced = _priced(inputs, out, test)
-    priced.select(*KEY, "product_price", "prediction").write.parquet(f"{out}/test_predictions")
-    errors = dict(map(tuple, M.test_metrics(inputs.spark.read.parquet(f"{out}/test_predictions"), corpus.rows).collect()))
+        M.fit(train, max_id).write().save(f"{folder}/price_model")
+        priced = M.predict(PipelineModel.load(f"{folder}/price_model"), test)
+    priced.select(*KEY, "product_price", "prediction").write.parquet(f"{folder}/test_predictions")
+    errors = dict(map(tuple, M.test_metrics(train.sparkSession.read.parquet(f"{folder}/test_predictions"), train).collect()))
     return n_train, n_test, errors["rmse"], errors["baseline_rmse"]
 
 
@@ -336,14 +380,35 @@ def run_backtest_price_model(spark: SparkSession, tables_dir: str, n_weeks: int
     """Error of a price model trained on the past in each of the latest ``n_weeks`` weeks, beside the mean's.
 
     Weeks begin on Monday.  Bounds, stopwords, vocabulary and model of a week come from earlier rows only, and listings
-    that also train are not tested.  Models and test predictions are kept in a folder for each week.
+    that also train are not tested.  Models and test predictions are kept in a folder for each week.  The weeks share
+    most of their rows, so these are cleaned, counted and encoded once, with an id column for each week.
     """
     out = attempt_dir(out_or_new(spark, out_dir, "backtest_price_model"))
     inputs = Inputs(spark, tables_dir)
     day = F.to_date("product_date")
     flagged_listings(inputs).where("labelled").withColumn("week_start", F.date_sub(day, F.weekday(day))) \
-        .write.parquet(f"{out}/labelled")
-    rows = with_text(spark.read.parquet(f"{out}/labelled"))
-    weeks = [r[0] for r in rows.select("week_start").distinct().orderBy(F.desc("week_start")).limit(n_weeks).collect()]
-    results = [(week, *backtest_week(inputs, rows, week, f"{out}/weeks/{week}")) for week in weeks]
+        .withColumn("row_id", F.monotonically_increasing_id()).write.parquet(f"{out}/labelled")
+    labelled = spark.read.parquet(f"{out}/labelled")
+    weeks = [r[0] for r in labelled.select("week_start").distinct().orderBy(F.desc("week_start")).limit(n_weeks).collect()]
+    results = []
+    if weeks:
+        folders = {week: f"{out}/weeks/{week}" for week in weeks}
+        backtest_rows(labelled, weeks, out).write.parquet(f"{out}/rows")
+        rows = spark.read.parquet(f"{out}/rows")
+        backtest_words(inputs, rows, folders, out)
+        names = {week: f"ids_{week:%Y%m%d}" for week in weeks}
+        _codes(inputs, {names[week]: folder for week, folder in folders.items()}).write.parquet(f"{out}/codes")
+        texts = with_text(rows).select("row_id", *KEY, "product_price", "week_start", "trains", "tests", "text")
+        K.encode_rows(texts, spark.read.parquet(f"{out}/codes"), list(names.values()), TrainingParams.length) \
+            .write.parquet(f"{out}/encoded")
+        encoded = spark.read.parquet(f"{out}/encoded")
+        trained = encoded.where(F.size("trains") > 0).select(*KEY, F.explode("trains").alias("week_start"))
+        encoded.where("tests").join(trained, [*KEY, "week_start"], "left_anti").write.parquet(f"{out}/test_rows")
+        tested = spark.read.parquet(f"{out}/test_rows")
+        for week, folder in folders.items():
+            columns = [*KEY, "product_price", F.col(names[week]).alias("ids")]
+            results.append((week, *backtest_week(
+                encoded.where(F.array_contains("trains", F.lit(week))).select(*columns),
+                tested.where(F.col("week_start") == F.lit(week)).select(*columns),
+                spark.read.parquet(f"{folder}/vocabulary").count() + 1, folder)))
     return spark.createDataFrame(results, "week_start date, n_train long, n_test long, rmse double, baseline_rmse double")

@@ -215,3 +215,13 @@ def test_tokens_stopwords_vocabulary_padding(spark):
     arrays = spark.createDataFrame([([7, 8],), ([1, 2, 3, 4, 5],), ([],)], "ids array<int>")
     assert [r.p for r in arrays.select(K.pad_left(F.col("ids"), 4).alias("p")).collect()] == \
         [[0, 0, 7, 8], [1, 2, 3, 4], [0, 0, 0, 0]]
+
+
+def test_rows_are_encoded_by_surface(spark, scratch):
+    lexicon = spark.createDataFrame([("bb", "a", "Noun"), ("c", "x", "Noun")], "surface string, lemma string, tag string")
+    words = spark.createDataFrame([("a", 2, 3), ("b", 0, None), ("c", 5, 5)], "token string, old int, new int")
+    K.surface_codes(words, lexicon, ["old", "new"]).write.parquet(f"{scratch}/codes")
+    rows = spark.createDataFrame([(1, "a b bb z"), (2, "a b bb z"), (3, "c b"), (4, ""), (5, None)], "row_id long, text string")
+    got = {r.row_id: (r.old, r.new) for r in K.encode_rows(rows, spark.read.parquet(f"{scratch}/codes"), ["old", "new"], 3).collect()}
+    # "b" is left out of the old ids only; "c" stands for "x", which has no id.
+    assert got == {1: ([2, 2, 1], [3, 1, 3]), 2: ([2, 2, 1], [3, 1, 3]), 3: ([1], [1, 1]), 4: ([], []), 5: ([], [])}

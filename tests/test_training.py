@@ -126,6 +126,17 @@ def test_backtest_ignores_what_comes_later(spark, sf001, scratch):
     assert again[:3] == early[:3] and again.rmse == pytest.approx(early.rmse, rel=1e-3)
 
 
+def test_backtest_reads_texts_once_for_all_weeks(spark, sf001, monkeypatch):
+    split_texts, tokens = [], training.K.raw_tokens
+    monkeypatch.setattr(training.K, "raw_tokens", lambda text: split_texts.append(text) or tokens(text))
+    counts = []
+    for n_weeks in 1, 3:
+        split_texts.clear()
+        assert training.run_backtest_price_model(spark, sf001, n_weeks=n_weeks).count() == n_weeks
+        counts.append(len(split_texts))
+    assert counts[0] == counts[1]
+
+
 def test_backtest_of_a_few_rows(spark, odd_dir, scratch):
     inputs = Inputs(spark, odd_dir)
     for name in ("model_rules", "morph_lexicon"):
