@@ -27,12 +27,14 @@ from ..operators import conform as C
 from ..operators.classify import LABELLED_COLUMNS, classify_models
 from ..operators.cleaning import clean_listings
 from ..operators.quantiles import price_bounds, trim_outliers
+from ..session import new_run_dir
 from ..sources import payloads as P
 from ..sources.tables import (LISTING_COLUMNS, insert_new, list_subdirs, path_exists, read_folders, read_text, schema_of,
                               write_marker, write_text)
 from .context import Inputs, as_of_or_default, out_or_new
-from .ingest import new_feed_rows, new_html_rows, new_json_rows
+from .ingest import html_rows_of, join_descriptions, json_rows_of, new_described_rows
 
+END_OF_DAY = "23:59:59.999999"
 SOLD_FEED_DAYS = 14
 """How long after its date a feed product can be marked sold by the sold feed."""
 SYNC_DAYS = 21
@@ -52,6 +54,65 @@ def _with(name: str, **types: T.DataType) -> T.StructType:
     return T.StructType([*schema_of(name).fields, *(T.StructField(k, v) for k, v in types.items())])
 
 
+class DailyPayloads:
+    """What the payloads fetched until ``until`` hold for the runs from ``first``'s day on, parsed once for all of them.
+
+    Ids that are stored when a payload would be parsed stay stored, so their pages are left out.  A run takes what was fetched
+    until its ``as_of``.
+    """
+
+    def __init__(self, tables: DailyTables, first: str, until: str):
+        self.tables, self.first = tables, first
+        self.pages = self._until(tables.inputs.table("fetched_pages"), until)
+        self.folder = new_run_dir(tables.spark, "daily_payloads")
+        self._pieces: dict[str, DataFrame] = {}
+
+    @staticmethod
+    def _until(rows: DataFrame, as_of: str) -> DataFrame:
+        return rows.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+
+    def _kept_as(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._pieces:
+            build().write.parquet(f"{self.folder}/{name}")
+            self._pieces[name] = self.tables.spark.read.parquet(f"{self.folder}/{name}")
+        return self._pieces[name]
+
+    def new_rows(self, source: str, as_of: str) -> DataFrame:
+        """Rows of the latest detail page of each id of ``source`` (``json`` or ``html``) that no earlier day stored."""
+        domain, search, details = {"json": (DOMAIN_JSON, P.json_search_rows, json_rows_of),
+                                   "html": (DOMAIN_HTML, lambda p: P.html_link_rows(P.pages_of(p, DOMAIN_HTML, "search")),
+                                            html_rows_of)}[source]
+        seen = self.tables.seen(domain, source)
+        ids = self._kept_as(f"{source}_ids", lambda: insert_new(
+            P.dated(self.pages, search).groupBy("product_code").agg(F.min("fetched_at").alias("fetched_at")), seen, ["product_code"]))
+
+        def latest(pages: DataFrame, *keys: Column) -> DataFrame:
+            return pages.groupBy("product_code", *keys).agg(F.max(F.struct("fetched_at", "payload_id")).alias("m")) \
+                .select("product_code", "m.*")
+        # The latest page of each day, or until the first one's end, is all that a run can ask for.
+        day = F.greatest(F.to_date("fetched_at"), F.lit(self.first[:10]).cast("date")).alias("day")
+        chosen = self._kept_as(f"{source}_pages", lambda: latest(
+            P.pages_of(self.pages, domain, "detail").join(ids.select("product_code"), "product_code", "left_semi"), day))
+        rows = self._kept_as(f"{source}_rows", lambda: details(
+            P.pages_of(self.pages, domain, "detail").join(chosen.select("payload_id"), "payload_id", "left_semi")))
+        new = insert_new(self._until(ids, as_of).select("product_code"), seen, ["product_code"])
+        return rows.join(latest(self._until(chosen, as_of).join(new, "product_code", "left_semi")).select("payload_id"),
+                         "payload_id", "left_semi").drop("payload_id")
+
+    def new_feed_rows(self, as_of: str) -> DataFrame:
+        stored = self.tables.feed_products()
+        descriptions = self._kept_as("descriptions", lambda: P.dated(insert_new(
+            P.pages_of(self.pages, DOMAIN_FEED, "description").where("product_code is not null"), stored, ["product_code"])
+            .select(*self.pages.columns), P.html_meta_description))
+        items = self._kept_as("feed_items", lambda: P.dated(self.pages, lambda p: P.json_category_feed(p, self.first)))
+        items = self._until(items, as_of).where(F.col("product_date") >= P.since(as_of, P.FEED_DAYS)).drop("fetched_at")
+        return new_described_rows(join_descriptions(self._until(descriptions, as_of), items), stored)
+
+    def sold_feed_ids(self, as_of: str) -> DataFrame:
+        rows = self._kept_as("sold_items", lambda: P.dated(self.pages, P.sold_feed_rows))
+        return self._until(rows, as_of).where(F.col("product_date") >= P.since(as_of, P.SOLD_FEED_DAYS)).select("product_code")
+
+
 class DailyTables:
     """All tables as the recorded days left them, and the steps of the next day."""
 
@@ -121,7 +182,15 @@ class DailyTables:
         write_marker(self.spark, f"{folder}/_DONE")
         return folder
 
-    def run_day(self, as_of: str) -> None:
+    def run_days(self, first: dt.date, last: dt.date) -> None:
+        """Run each day that isn't finished, in order; payloads are parsed once for all of them."""
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        ends = [f"{day} {END_OF_DAY}" for day in days if str(day) not in {d["day"] for d in self.days}]
+        payloads = DailyPayloads(self, ends[0], ends[-1]) if ends else None
+        for as_of in ends:
+            self.run_day(as_of, payloads)
+
+    def run_day(self, as_of: str, payloads: DailyPayloads | None = None) -> None:
         """Ingest all sources, merge them into the canonical table, carry sold states, label and trim."""
         day = as_of[:10]
         if any(d["day"] == day for d in self.days):
@@ -130,9 +199,9 @@ class DailyTables:
             raise ValueError(f"{day} was never run, and {self.days[-1]['day']} is already finished")
         first = not self.days
         first_as_of = self.first_as_of or as_of
-        pages = self.inputs.table("fetched_pages").where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-        json_rows = self._step(day, "json", lambda: new_json_rows(pages, self.seen(DOMAIN_JSON, "json")))
-        html_rows = self._step(day, "html", lambda: new_html_rows(pages, self.seen(DOMAIN_HTML, "html")))
+        payloads = payloads or DailyPayloads(self, as_of, as_of)
+        json_rows = self._step(day, "json", lambda: payloads.new_rows("json", as_of))
+        html_rows = self._step(day, "html", lambda: payloads.new_rows("html", as_of))
 
         def open_rows(base: DataFrame, is_open: Callable[[str], Column], step: str, schema: T.StructType) -> DataFrame:
             return base.where(is_open(first_as_of)) if first else \
@@ -142,9 +211,9 @@ class DailyTables:
         master_schema = _with("listing_master", added_on=T.DateType(), settled=T.BooleanType())
 
         def feed() -> DataFrame:
-            new = new_feed_rows(pages, self.feed_products(), as_of)
+            new = payloads.new_feed_rows(as_of)
             rows = open_rows(self.inputs.table("feed_products"), _open_product, "feed", feed_schema).unionByName(new)
-            return C.update_feed_sold_state(rows, P.json_sold_feed_ids(pages, as_of), as_of, SOLD_FEED_DAYS) \
+            return C.update_feed_sold_state(rows, payloads.sold_feed_ids(as_of), as_of, SOLD_FEED_DAYS) \
                 .withColumn("settled", ~_open_product(as_of))
 
         feed_rows = self._step(day, "feed", feed)
@@ -218,7 +287,5 @@ def run_catch_up_daily_runs(spark: SparkSession, tables_dir: str, first_day: str
     last = dt.date.fromisoformat(last_day) if last_day else latest and latest.date()
     if last:
         day = dt.date.fromisoformat(first_day) if first_day else last - dt.timedelta(days=6)
-        while day <= last:
-            tables.run_day(f"{day} 23:59:59.999999")
-            day += dt.timedelta(days=1)
+        tables.run_days(day, last)
     return tables.listing_master().select(*LISTING_COLUMNS, "added_on")

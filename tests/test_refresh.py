@@ -72,3 +72,14 @@ def test_days_build_on_each_other(spark, odd_dir, scratch, monkeypatch):
         == normalise(trimmed.collect())
     with pytest.raises(ValueError):
         refresh.run_catch_up_daily_runs(spark, odd_dir, "2026-06-01", "2026-06-01", out_dir=scratch)
+
+
+def test_payloads_are_parsed_once_for_all_days(spark, odd_dir, monkeypatch):
+    parsed, parse = [], refresh.P._parsed
+    monkeypatch.setattr(refresh.P, "_parsed", lambda pages: parsed.append(pages) or parse(pages))
+    counts = []
+    for last in DAYS[:2]:
+        parsed.clear()
+        refresh.run_catch_up_daily_runs(spark, odd_dir, DAYS[0], last)
+        counts.append(len(parsed))
+    assert counts[0] == counts[1] > 0
