@@ -225,3 +225,10 @@ def test_rows_are_encoded_by_surface(spark, scratch):
     got = {r.row_id: (r.old, r.new) for r in K.encode_rows(rows, spark.read.parquet(f"{scratch}/codes"), ["old", "new"], 3).collect()}
     # "b" is left out of the old ids only; "c" stands for "x", which has no id.
     assert got == {1: ([2, 2, 1], [3, 1, 3]), 2: ([2, 2, 1], [3, 1, 3]), 3: ([1], [1, 1]), 4: ([], []), 5: ([], [])}
+
+
+def test_dropped_characters_leave_one_space_for_each_run(spark):
+    row = spark.createDataFrame([("가12나  다",)], "t string").select(
+        X.keep_characters(F.col("t"), X.INFO_KEEP).alias("each"),
+        X.keep_characters(F.col("t"), X.INFO_KEEP, each=False).alias("runs")).first()
+    assert tuple(row) == ("가  나  다", "가 나 다")
