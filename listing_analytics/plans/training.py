@@ -282,8 +282,10 @@ def run_fit_price_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def _priced(inputs: Inputs, saved: str, rows: DataFrame) -> DataFrame:
-    """Rows with a stored ``row_id`` and a ``text``, encoded as the saved training set was, and the model's ``prediction``."""
-    codes = inputs.spark.read.parquet(f"{saved}/{BUILD}/codes")
+    """Rows with a stored ``row_id`` and a ``text``, encoded with the vocabulary and stopwords saved with a model, and its ``prediction``."""
+    folder = new_run_dir(inputs.spark, "saved_codes")
+    _codes(inputs, {"ids": f"{saved}/{BUILD}"}).write.parquet(folder)
+    codes = inputs.spark.read.parquet(folder)
     return M.predict(PipelineModel.load(f"{saved}/price_model"), K.encode_rows(rows, codes, ["ids"], TrainingParams.length))
 
 
